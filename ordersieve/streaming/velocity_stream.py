@@ -1,0 +1,86 @@
+"""The velocity rule over a stream, with per-user state in the state store.
+
+``applyInPandasWithState`` keeps (anchor, count) per user between
+micro-batches and across restarts (the checkpoint holds the state). Rows of
+one micro-batch are ordered by request_id (arrival order) before the rule is
+applied, so the result does not depend on how the stream is cut. A user with
+no state yet starts from the saved counters carried on its rows, if any.
+
+With ``evict_after_seconds`` the state of a user expires once event time (the
+watermark on ``ts``) passes the last order by that much; rows behind the
+watermark are then dropped by Spark, the price of bounded state.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
+
+STATE_SCHEMA = "anchor_us long, count long, last_us long"
+
+
+def _rule_fn(window_us: int, max_orders: int, out_cols: list[str], evict_us: int | None):
+    def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id", kind="stable")
+        has, anchor, count, last = False, 0, 0, None
+        if state.exists:
+            anchor, count, last = state.get
+            has = True
+        else:
+            saved = pdf["s_anchor_us"].dropna()
+            if len(saved):
+                anchor = int(saved.iloc[0])
+                count = int(pdf["s_count"].dropna().iloc[0])
+                has = True
+        anchors, counts, verdicts = [], [], []
+        skips = pdf["_skip"].tolist() if "_skip" in pdf.columns else [False] * len(pdf)
+        for t, skip in zip(pdf["_t"].tolist(), skips):
+            if skip:
+                anchors.append(None)
+                counts.append(None)
+                verdicts.append(None)
+                continue
+            if not has or t - anchor >= window_us:
+                has, anchor, count = True, t, 1
+                verdicts.append("OK")
+            elif count < max_orders:
+                count += 1
+                verdicts.append("OK")
+            else:
+                verdicts.append("HIGH_VELOCITY")
+            anchors.append(anchor)
+            counts.append(count)
+            last = t if last is None else max(last, t)
+        if has:
+            state.update((anchor, count, last if last is not None else anchor))
+        if evict_us is not None and has:
+            state.setTimeoutTimestamp(int(((last if last is not None else anchor) + evict_us) // 1000))
+        yield pdf.assign(_anchor_us=anchors, _count=counts, _verdict=verdicts)[out_cols]
+    return fn
+
+
+def velocity_stream(rows: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING,
+                    evict_after_seconds: float | None = None) -> DataFrame:
+    """Streaming rows (request_id, user_id, _t epoch us, s_anchor_us, s_count, ...) -> verdicts.
+
+    Output adds _anchor_us, _count and _verdict to the input columns. Rows
+    with ``_skip`` true (blocked by an earlier rule) pass through with a null
+    verdict and leave the state unchanged.
+    """
+    from pyspark.sql import types as T
+
+    out_schema = T.StructType(rows.schema.fields + [
+        T.StructField("_anchor_us", T.LongType()), T.StructField("_count", T.LongType()),
+        T.StructField("_verdict", T.StringType())])
+    out_cols = [f.name for f in out_schema.fields]
+    evict_us = None if evict_after_seconds is None else int(evict_after_seconds * 1_000_000)
+    timeout = GroupStateTimeout.NoTimeout if evict_us is None else GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("user_id").applyInPandasWithState(
+        _rule_fn(cfg.window_us, cfg.max_orders, out_cols, evict_us),
+        out_schema, STATE_SCHEMA, "append", timeout)
