@@ -251,7 +251,7 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
         [], "user_id string, s_anchor_us long, s_count long")
 
     # Phases 1 and 2 run on hot users only.
-    hot_rows = keyed.where(F.col("_hot")).select("user_id", "_bucket", *sort_cols)
+    hot_rows = keyed.where(F.col("_hot")).select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
     summaries = (hot_rows.repartition("user_id", "_bucket")
                  .sortWithinPartitions("user_id", "_bucket", *sort_cols)
                  .mapInPandas(_summaries_fn(W, M), _SUMMARY_SCHEMA))
