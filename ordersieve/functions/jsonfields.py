@@ -9,7 +9,9 @@ every failing field and normalisation can apply per-type defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON number written as text: sign, digits, optional fraction and exponent.
@@ -71,3 +73,22 @@ def amount_value(obj: Column, name: str, k: Column) -> Column:
 
 def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def decode_once(raw: DataFrame, text_col: str, fields: tuple[str, ...],
+                build: Callable[[Column, dict[str, Column]], Column]) -> DataFrame:
+    """Parse ``text_col`` once per row and expand ``build``'s struct into columns.
+
+    The parse and the per-field kinds are bound as lambda variables of
+    ``transform`` and the result is expanded with ``inline`` (a generator), so
+    later filters on decoded columns cannot be pushed below the parse and
+    re-evaluate it once per reference.
+    """
+    def with_kinds(o: Column) -> Column:
+        return F.struct(o.alias("obj"), *[kind(o, f).alias(f"k_{f}") for f in fields])
+
+    def finish(s: Column) -> Column:
+        return build(s["obj"], {f: s[f"k_{f}"] for f in fields})
+
+    staged = F.transform(F.transform(F.array(parse_object(F.col(text_col))), with_kinds), finish)
+    return raw.select(*raw.columns, F.inline(staged))

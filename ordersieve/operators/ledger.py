@@ -25,21 +25,20 @@ def decode_screened(feed: DataFrame) -> DataFrame:
 
     Adds malformed, the string fields (null unless a JSON string), amount
     (JSON number or decimal text), timestamp_text, and private per-field kinds
-    used by normalisation.
+    and texts used by normalisation.
     """
-    staged = feed.withColumn("_obj", J.parse_object(F.col("value")))
-    staged = staged.withColumns({f"_k_{f}": J.kind(F.col("_obj"), f) for f in _FIELDS})
-    o = F.col("_obj")
-    k = {f: F.col(f"_k_{f}") for f in _FIELDS}
-    return staged.withColumns({
-        "malformed": o.isNull(),
-        **{f: J.string_value(o, f, k[f]) for f in ("order_id", "user_id", "country_code", "product",
-                                                   "status", "reason")},
-        "amount": J.amount_value(o, "amount", k["amount"]),
-        "timestamp_text": J.string_value(o, "timestamp", k["timestamp"]),
-        **{f"_t_{f}": J.text_value(o, f, k[f]) for f in ("order_id", "user_id", "country_code", "product",
-                                                        "status", "reason")},
-    })
+    def build(o: Column, k: dict[str, Column]) -> Column:
+        text_fields = ("order_id", "user_id", "country_code", "product", "status", "reason")
+        return F.struct(
+            o.isNull().alias("malformed"),
+            *[J.string_value(o, f, k[f]).alias(f) for f in text_fields],
+            J.amount_value(o, "amount", k["amount"]).alias("amount"),
+            J.string_value(o, "timestamp", k["timestamp"]).alias("timestamp_text"),
+            *[J.text_value(o, f, k[f]).alias(f"_t_{f}") for f in text_fields],
+            *[k[f].alias(f"_k_{f}") for f in _FIELDS],
+        )
+
+    return J.decode_once(feed, "value", _FIELDS, build)
 
 
 def _kind(f: str) -> Column:

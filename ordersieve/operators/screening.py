@@ -29,10 +29,11 @@ def apply_rules(flagged: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
     pre_reason = F.when(F.col("is_risk"), F.lit(RISK_COUNTRY))
     if cfg.max_amount is not None:
         pre_reason = pre_reason.when(F.col("amount") > F.lit(float(cfg.max_amount)), F.lit(SUSPICIOUS_AMOUNT))
-    staged = flagged.withColumn("_pre", pre_reason)
+    # Both branches below read the flagged orders; decode them once.
+    staged = flagged.withColumn("_pre", pre_reason).checkpoint(eager=True)
     early = staged.where(F.col("_pre").isNotNull()).withColumn("reason", F.col("_pre"))
     rest = staged.where(F.col("_pre").isNull())
-    checked = anchored_velocity(rest, cfg, saved=saved, order=order).withColumn("reason", F.col("verdict"))
+    checked = anchored_velocity(rest, cfg, saved=saved, order=order, materialize=False).withColumn("reason", F.col("verdict"))
     cols = [*flagged.columns, "reason"]
     both = early.select(*cols).unionByName(checked.select(*cols))
     return both.withColumn(

@@ -63,32 +63,32 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
     Typed fields hold the key's value when it is of the right JSON type, else
     null; amount reads a JSON number or decimal text.
     """
-    obj = J.parse_object(F.col(body_col))
-    kinds = {f: J.kind(F.col("_obj"), f) for f in (*ORDER_TEXT_FIELDS, "country_code", "amount")}
-    staged = raw.withColumn("_obj", obj).withColumns({f"_k_{f}": k for f, k in kinds.items()})
-    o = F.col("_obj")
-    k = {f: F.col(f"_k_{f}") for f in kinds}
-    cc = J.string_value(o, "country_code", k["country_code"])
-    cc_err = (
-        _string_field_error(k["country_code"], "country_code")
-        .when(F.length(cc) < 2, _error("country_code", "string_too_short", "String should have at least 2 characters"))
-        .when(F.length(cc) > 2, _error("country_code", "string_too_long", "String should have at most 2 characters"))
-    )
-    field_errors = F.array_compact(F.array(
-        _string_field_error(k["order_id"], "order_id"),
-        _string_field_error(k["user_id"], "user_id"),
-        cc_err,
-        _string_field_error(k["product"], "product"),
-        _amount_error(o, k["amount"], strict),
-    ))
-    errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))).otherwise(field_errors)
-    return staged.select(
-        *[c for c in raw.columns],
-        o.isNull().alias("malformed"),
-        *[J.string_value(o, f, k[f]).alias(f) for f in ("order_id", "user_id", "country_code", "product")],
-        J.amount_value(o, "amount", k["amount"]).alias("amount"),
-        errors.alias("errors"),
-    )
+    def build(o: Column, k: dict[str, Column]) -> Column:
+        cc = J.string_value(o, "country_code", k["country_code"])
+        cc_err = (
+            _string_field_error(k["country_code"], "country_code")
+            .when(F.length(cc) < 2, _error("country_code", "string_too_short",
+                                           "String should have at least 2 characters"))
+            .when(F.length(cc) > 2, _error("country_code", "string_too_long",
+                                           "String should have at most 2 characters"))
+        )
+        field_errors = F.array_compact(F.array(
+            _string_field_error(k["order_id"], "order_id"),
+            _string_field_error(k["user_id"], "user_id"),
+            cc_err,
+            _string_field_error(k["product"], "product"),
+            _amount_error(o, k["amount"], strict),
+        ))
+        errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))) \
+            .otherwise(field_errors)
+        return F.struct(
+            o.isNull().alias("malformed"),
+            *[J.string_value(o, f, k[f]).alias(f) for f in ("order_id", "user_id", "country_code", "product")],
+            J.amount_value(o, "amount", k["amount"]).alias("amount"),
+            errors.alias("errors"),
+        )
+
+    return J.decode_once(raw, body_col, (*ORDER_TEXT_FIELDS, "country_code", "amount"), build)
 
 
 def validate_orders(intake: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,34 +112,33 @@ def order_receipts(accepted: DataFrame) -> DataFrame:
 
 def decode_risk_updates(raw: DataFrame) -> DataFrame:
     """Typed risk-list change requests with an ``errors`` array."""
-    obj = J.parse_object(F.col("body"))
-    staged = raw.withColumn("_obj", obj).withColumns({
-        "_k_cc": J.kind(F.col("_obj"), "country_code"),
-        "_k_risk": J.kind(F.col("_obj"), "is_risk"),
-    })
-    o, kc, kr = F.col("_obj"), F.col("_k_cc"), F.col("_k_risk")
-    cc = J.string_value(o, "country_code", kc)
-    word = F.lower(F.try_variant_get(o, "$.is_risk", "string"))
-    num = F.try_variant_get(o, "$.is_risk", "double")
-    is_risk = (
-        F.when(kr == "BOOLEAN", F.try_variant_get(o, "$.is_risk", "boolean"))
-        .when(J.is_number_kind(kr) & num.isin(0.0, 1.0), num == 1.0)
-        .when((kr == "STRING") & word.isin(*TRUE_WORDS), F.lit(True))
-        .when((kr == "STRING") & word.isin(*FALSE_WORDS), F.lit(False))
-    )
-    cc_err = (
-        _string_field_error(kc, "country_code")
-        .when(F.length(cc) < 2, _error("country_code", "string_too_short", "String should have at least 2 characters"))
-        .when(F.length(cc) > 2, _error("country_code", "string_too_long", "String should have at most 2 characters"))
-    )
-    risk_err = (
-        F.when(kr == "absent", _error("is_risk", "missing", "Field required"))
-        .when(is_risk.isNull(), _error("is_risk", "bool_parsing", "Input should be a valid boolean"))
-    )
-    errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))) \
-        .otherwise(F.array_compact(F.array(cc_err, risk_err)))
-    return staged.select(*raw.columns, cc.alias("country_code"), is_risk.alias("is_risk"),
-                         errors.alias("errors"))
+    def build(o: Column, k: dict[str, Column]) -> Column:
+        kc, kr = k["country_code"], k["is_risk"]
+        cc = J.string_value(o, "country_code", kc)
+        word = F.lower(F.try_variant_get(o, "$.is_risk", "string"))
+        num = F.try_variant_get(o, "$.is_risk", "double")
+        is_risk = (
+            F.when(kr == "BOOLEAN", F.try_variant_get(o, "$.is_risk", "boolean"))
+            .when(J.is_number_kind(kr) & num.isin(0.0, 1.0), num == 1.0)
+            .when((kr == "STRING") & word.isin(*TRUE_WORDS), F.lit(True))
+            .when((kr == "STRING") & word.isin(*FALSE_WORDS), F.lit(False))
+        )
+        cc_err = (
+            _string_field_error(kc, "country_code")
+            .when(F.length(cc) < 2, _error("country_code", "string_too_short",
+                                           "String should have at least 2 characters"))
+            .when(F.length(cc) > 2, _error("country_code", "string_too_long",
+                                           "String should have at most 2 characters"))
+        )
+        risk_err = (
+            F.when(kr == "absent", _error("is_risk", "missing", "Field required"))
+            .when(is_risk.isNull(), _error("is_risk", "bool_parsing", "Input should be a valid boolean"))
+        )
+        errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))) \
+            .otherwise(F.array_compact(F.array(cc_err, risk_err)))
+        return F.struct(cc.alias("country_code"), is_risk.alias("is_risk"), errors.alias("errors"))
+
+    return J.decode_once(raw, "body", ("country_code", "is_risk"), build)
 
 
 def validate_risk_updates(updates: DataFrame) -> DataFrame:

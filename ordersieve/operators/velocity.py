@@ -220,54 +220,65 @@ def _scan_fn(window_us: int, max_orders: int, out_cols: list[str]):
 
 def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
                       order: str = "time", saved: DataFrame | None = None,
-                      time_col: str = "ts") -> DataFrame:
+                      time_col: str = "ts", materialize: bool = True) -> DataFrame:
     """Apply the rule; adds ``anchor`` (timestamp), ``velocity_count`` and ``verdict``.
 
     ``orders`` needs request_id, user_id and ``time_col``; other columns pass
     through. ``order`` is "time" (by time, then request_id) or "arrival" (by
     request_id only, times may go backwards). ``saved`` holds parsed saved
-    state (user_id, s_anchor_us, s_count).
+    state (user_id, s_anchor_us, s_count). ``materialize`` checkpoints the
+    input once (to ``spark.checkpoint.dir``) because several passes read it.
     """
     W, M = cfg.window_us, cfg.max_orders
+    spark = orders.sparkSession
     base = orders.withColumn("_t", F.unix_micros(F.col(time_col)))
+    if materialize:
+        # Several passes read the input; a reliable checkpoint decodes it once.
+        base = base.checkpoint(eager=True)
     key = F.col("_t") if order == "time" else F.col("request_id")
     sort_cols = ["_t", "request_id"] if order == "time" else ["request_id"]
 
     stats = base.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(key).alias("_kmin"), F.max(key).alias("_kmax"))
-    hot = (stats.where(F.col("_n") > cfg.hot_user_rows)
-           .orderBy(F.desc("_n"), "user_id").limit(cfg.max_hot_users)
-           .select("user_id", "_kmin",
-                   F.greatest(F.lit(1), F.ceil((F.col("_kmax") - F.col("_kmin") + 1)
-                                               * F.lit(cfg.hot_user_rows) / F.col("_n"))).alias("_width"),
-                   F.lit(True).alias("_hot")))
-    # The hot list is bounded by max_hot_users rows, so broadcasting it is safe.
-    keyed = base.join(F.broadcast(hot), "user_id", "left").withColumn(
-        "_bucket",
-        F.when(F.col("_hot"), F.floor((key - F.col("_kmin")) / F.col("_width"))).otherwise(F.lit(0)).cast("long"))
-    keyed = keyed.drop("_kmin", "_width")
-
-    saved_df = saved if saved is not None else orders.sparkSession.createDataFrame(
+    # At most max_hot_users rows reach the driver: the list of users to split.
+    hot_rows_list = (stats.where(F.col("_n") > cfg.hot_user_rows)
+                     .orderBy(F.desc("_n"), "user_id").limit(cfg.max_hot_users).collect())
+    saved_df = saved if saved is not None else spark.createDataFrame(
         [], "user_id string, s_anchor_us long, s_count long")
-
-    # Phases 1 and 2 run on hot users only.
-    hot_rows = keyed.where(F.col("_hot")).select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
-    summaries = (hot_rows.repartition("user_id", "_bucket")
-                 .sortWithinPartitions("user_id", "_bucket", *sort_cols)
-                 .mapInPandas(_summaries_fn(W, M), _SUMMARY_SCHEMA))
-    hot_saved = saved_df.join(F.broadcast(hot.select("user_id")), "user_id", "left_semi")
-    composed = (summaries.join(hot_saved, "user_id", "left")
-                .groupBy("user_id")
-                .applyInPandas(_compose_fn(M), _ENTRY_SCHEMA))
-
-    # Virtual rows carry the state entering a chunk: composed entries for hot
-    # chunks, saved counters for everyone else (their single chunk 0).
-    cold_saved = saved_df.join(F.broadcast(hot.select("user_id")), "user_id", "left_anti").select(
-        "user_id", F.lit(0).cast("long").alias("_bucket"),
-        F.col("s_anchor_us").alias("_v_anchor"), F.col("s_count").alias("_v_count"))
-    entries = composed.select("user_id", "_bucket", F.col("entry_anchor").alias("_v_anchor"),
-                              F.col("entry_count").alias("_v_count")).unionByName(cold_saved)
-    real = keyed.drop("_hot").withColumns({
+    cold_cols = ["user_id", F.lit(0).cast("long").alias("_bucket"),
+                 F.col("s_anchor_us").alias("_v_anchor"), F.col("s_count").alias("_v_count")]
+
+    if hot_rows_list:
+        hot = spark.createDataFrame(
+            [(r["user_id"], int(r["_kmin"]),
+              max(1, -(-(int(r["_kmax"]) - int(r["_kmin"]) + 1) * cfg.hot_user_rows // int(r["_n"]))))
+             for r in hot_rows_list],
+            "user_id string, _kmin long, _width long").withColumn("_hot", F.lit(True))
+        keyed = base.join(F.broadcast(hot), "user_id", "left").withColumn(
+            "_bucket", F.when(F.col("_hot"), F.floor((key - F.col("_kmin")) / F.col("_width")))
+            .otherwise(F.lit(0)).cast("long")).drop("_kmin", "_width")
+
+        # Phases 1 and 2 run on hot users only.
+        hot_input = keyed.where(F.col("_hot")).select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
+        summaries = (hot_input.repartition("user_id", "_bucket")
+                     .sortWithinPartitions("user_id", "_bucket", *sort_cols)
+                     .mapInPandas(_summaries_fn(W, M), _SUMMARY_SCHEMA))
+        hot_ids = F.broadcast(hot.select("user_id"))
+        hot_saved = saved_df.join(hot_ids, "user_id", "left_semi")
+        composed = (summaries.join(hot_saved, "user_id", "left")
+                    .groupBy("user_id")
+                    .applyInPandas(_compose_fn(M), _ENTRY_SCHEMA))
+        # Virtual rows carry the state entering a chunk: composed entries for hot
+        # chunks, saved counters for everyone else (their single chunk 0).
+        entries = composed.select("user_id", "_bucket", F.col("entry_anchor").alias("_v_anchor"),
+                                  F.col("entry_count").alias("_v_count")).unionByName(
+            saved_df.join(hot_ids, "user_id", "left_anti").select(*cold_cols))
+        keyed = keyed.drop("_hot")
+    else:
+        keyed = base.withColumn("_bucket", F.lit(0).cast("long"))
+        entries = saved_df.select(*cold_cols)
+
+    real = keyed.withColumns({
         "_virtual": F.lit(False), "_v_anchor": F.lit(None).cast("long"), "_v_count": F.lit(None).cast("long")})
     virtual = entries.withColumn("_virtual", F.lit(True))
     stream = real.unionByName(virtual, allowMissingColumns=True)
