@@ -61,7 +61,7 @@ def rank_within_key(df: DataFrame, keys: list[str], order: list[str], rank_col:
     staged = (df.repartitionByRange(*keys, *order)
               .sortWithinPartitions(*keys, *order)
               .withColumn("_pid", F.spark_partition_id()))
-    out_schema = T.StructType(staged.schema.fields + [
+    out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in staged.schema.fields] + [
         T.StructField("_lr", T.LongType()), T.StructField("_boundary", T.BooleanType()),
         T.StructField("_bn", T.LongType())])
     out_cols = [f.name for f in out_schema.fields]

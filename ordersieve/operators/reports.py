@@ -111,7 +111,7 @@ def refresh_summary(ledger: DataFrame) -> DataFrame:
 
     def groups(col: str):
         distinct = F.count_distinct(F.when(appr, F.col(col)))
-        has_null = F.max(F.when(appr & F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0)))
+        has_null = F.coalesce(F.max(F.when(appr & F.col(col).isNull(), F.lit(1))), F.lit(0))
         return (distinct + has_null).cast("long")
 
     return ledger.agg(groups("country_code").alias("countries"), groups("product").alias("products"),

@@ -283,7 +283,7 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
     virtual = entries.withColumn("_virtual", F.lit(True))
     stream = real.unionByName(virtual, allowMissingColumns=True)
 
-    out_fields = [f for f in real.schema.fields]
+    out_fields = [T.StructField(f.name, f.dataType, True) for f in real.schema.fields]
     out_schema = T.StructType(out_fields + [
         T.StructField("_anchor_us", T.LongType()), T.StructField("_count", T.LongType()),
         T.StructField("_verdict", T.StringType())])
