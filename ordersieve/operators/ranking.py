@@ -25,7 +25,8 @@ def _local_rank_fn(keys: list[str], out_cols: list[str]):
         for pdf in batches:
             if pid is None and len(pdf):
                 pid = int(pdf["_pid"].iloc[0])
-            kvals = list(zip(*[pdf[k].tolist() for k in keys])) if len(pdf) else []
+            cols = [pdf[k].astype(object).where(pdf[k].notna(), None).tolist() for k in keys]
+            kvals = list(zip(*cols)) if len(pdf) else []
             ranks = [0] * len(kvals)
             for i, kv in enumerate(kvals):
                 if not seen:
