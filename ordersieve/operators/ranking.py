@@ -2,82 +2,45 @@
 
 A window partitioned by a low-cardinality key (a country) or a hot key (a
 bot's minute) would put all of that key's rows into one task. Instead rows
-are range-partitioned on (key, order) so a large key spans several
-partitions; each partition numbers its rows locally, reports the row counts
-of its first and last keys, and those few boundary counts (at most two per
-partition) become offsets that are broadcast back.
+are range-partitioned on (key, order) and sorted within partitions, so a
+large key spans several partitions in order. Each row's position inside its
+partition comes from ``monotonically_increasing_id`` (partition id in the
+high bits, row index in the low bits). A small table per (partition, key)
+holds the key's first index there and the number of its rows in earlier
+partitions; rank = index - first index + 1 + earlier rows. Everything stays
+in the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ordersieve.session import materialize as write_once
 
-def _local_rank_fn(keys: list[str], out_cols: list[str]):
-    def number(batches):
-        pid = None
-        first_key, first_n = None, 0
-        last_key, last_n = None, 0
-        seen = False
-        for pdf in batches:
-            if pid is None and len(pdf):
-                pid = int(pdf["_pid"].iloc[0])
-            cols = [pdf[k].astype(object).where(pdf[k].notna(), None).tolist() for k in keys]
-            kvals = list(zip(*cols)) if len(pdf) else []
-            ranks = [0] * len(kvals)
-            for i, kv in enumerate(kvals):
-                if not seen:
-                    first_key, seen = kv, True
-                    last_key, last_n = kv, 0
-                if kv != last_key:
-                    if last_key == first_key:
-                        first_n = last_n
-                    last_key, last_n = kv, 0
-                last_n += 1
-                ranks[i] = last_n
-            if len(pdf):
-                res = pdf.assign(_lr=ranks, _boundary=False, _bn=0)
-                yield res[out_cols]
-        if seen:
-            if last_key == first_key:
-                first_n = last_n
-            rows = [(first_key, first_n)]
-            if last_key != first_key:
-                rows.append((last_key, last_n))
-            recs = []
-            for kv, n in rows:
-                rec = {c: None for c in out_cols}
-                rec.update(dict(zip(keys, kv)))
-                rec.update({"_pid": pid, "_lr": 0, "_boundary": True, "_bn": n})
-                recs.append(rec)
-            yield pd.DataFrame(recs, columns=out_cols)
-    return number
 
+def rank_within_key(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank",
+                    materialize: bool = True) -> DataFrame:
+    """Add ``rank_col``: the row's 1-based position within its key by ``order``.
 
-def rank_within_key(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col``: the row's 1-based position within its key by ``order``."""
-    staged = (df.repartitionByRange(*keys, *order)
+    ``order`` must break ties (end with a unique column) for ranks to be unique.
+    ``materialize`` writes the input once to the work folder first, because range partitioning
+    reads it once to sample boundaries and again to move the rows.
+    """
+    src = write_once(df, "rank-input") if materialize else df
+    staged = (src.repartitionByRange(*keys, *order)
               .sortWithinPartitions(*keys, *order)
-              .withColumn("_pid", F.spark_partition_id()))
-    out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in staged.schema.fields] + [
-        T.StructField("_lr", T.LongType()), T.StructField("_boundary", T.BooleanType()),
-        T.StructField("_bn", T.LongType())])
-    out_cols = [f.name for f in out_schema.fields]
-    local = staged.mapInPandas(_local_rank_fn(keys, out_cols), out_schema)
-
-    bounds = local.where("_boundary").select("_pid", *keys, "_bn")
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounds.select("_pid", *[F.col(k).alias(f"_o_{k}") for k in keys],
-                            F.coalesce(F.sum("_bn").over(w), F.lit(0)).alias("_offset"))
-    # At most two boundary rows per partition: a size bounded by the partition count.
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id()))
+    per_part = staged.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        F.col("_pid").alias("_o_pid"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     cond = F.col("_pid") == F.col("_o_pid")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    offsets = offsets.withColumnRenamed("_pid", "_o_pid")
-    rows = local.where(~F.col("_boundary"))
-    joined = rows.join(F.broadcast(offsets), cond, "left")
-    return joined.select(*df.columns,
-                         (F.col("_lr") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias(rank_col))
+    ranked = staged.join(offsets, cond, "inner")
+    return ranked.select(
+        *df.columns,
+        (F.col("_idx") - F.col("_first") + F.lit(1) + F.col("_before")).cast("long").alias(rank_col))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
 from ordersieve.operators import risk as R
 from ordersieve.operators.velocity import anchored_velocity
+from ordersieve.session import materialize
 
 RISK_COUNTRY = "RISK_COUNTRY"
 SUSPICIOUS_AMOUNT = "SUSPICIOUS_AMOUNT"
@@ -30,7 +31,7 @@ def apply_rules(flagged: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
     if cfg.max_amount is not None:
         pre_reason = pre_reason.when(F.col("amount") > F.lit(float(cfg.max_amount)), F.lit(SUSPICIOUS_AMOUNT))
     # Both branches below read the flagged orders; decode them once.
-    staged = flagged.withColumn("_pre", pre_reason).checkpoint(eager=True)
+    staged = materialize(flagged.withColumn("_pre", pre_reason), "screening-input")
     early = staged.where(F.col("_pre").isNotNull()).withColumn("reason", F.col("_pre"))
     rest = staged.where(F.col("_pre").isNull())
     checked = anchored_velocity(rest, cfg, saved=saved, order=order, materialize=False).withColumn("reason", F.col("verdict"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
+from ordersieve.session import materialize as write_once
 
 OK = "OK"
 HIGH_VELOCITY = "HIGH_VELOCITY"
@@ -226,15 +227,15 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
     ``orders`` needs request_id, user_id and ``time_col``; other columns pass
     through. ``order`` is "time" (by time, then request_id) or "arrival" (by
     request_id only, times may go backwards). ``saved`` holds parsed saved
-    state (user_id, s_anchor_us, s_count). ``materialize`` checkpoints the
-    input once (to ``spark.checkpoint.dir``) because several passes read it.
+    state (user_id, s_anchor_us, s_count). With ``materialize`` the input is
+    written once under ``spark.checkpoint.dir`` because several passes read it.
     """
     W, M = cfg.window_us, cfg.max_orders
     spark = orders.sparkSession
     base = orders.withColumn("_t", F.unix_micros(F.col(time_col)))
     if materialize:
-        # Several passes read the input; a reliable checkpoint decodes it once.
-        base = base.checkpoint(eager=True)
+        # Several passes read the input; write it once to the shared work folder.
+        base = write_once(base, "velocity-input")
     key = F.col("_t") if order == "time" else F.col("request_id")
     sort_cols = ["_t", "request_id"] if order == "time" else ["request_id"]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators import validation as V
 from ordersieve.plans.messages import publish_accepted_orders
+from ordersieve.session import materialize
 
 
 def intake_outcomes(decoded: DataFrame) -> DataFrame:
@@ -22,12 +23,15 @@ def intake_outcomes(decoded: DataFrame) -> DataFrame:
 def intake_orders(intake: DataFrame, publish_path: str | None = None,
                   quarantine_path: str | None = None, strict: bool = False) -> DataFrame:
     """Validate every message; publish accepted ones; quarantine rejects with their error rows."""
-    decoded = V.decode_orders(intake, strict=strict)
+    # Three outputs read the decoded messages; decode them once.
+    decoded = materialize(V.decode_orders(intake, strict=strict).drop("body"), "intake-decoded")
     if publish_path is not None:
         accepted = decoded.where(F.size("errors") == 0).select(
             "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
         publish_accepted_orders(accepted, publish_path)
     if quarantine_path is not None:
-        (decoded.where(F.size("errors") > 0).select("request_id", "body", "created_at", "errors")
+        rejected = decoded.where(F.size("errors") > 0).select("request_id", "errors")
+        (intake.join(rejected, "request_id")
+         .select("request_id", "body", "created_at", "errors")
          .write.mode("overwrite").parquet(quarantine_path))
     return intake_outcomes(decoded)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators import reports as RP
+from ordersieve.session import materialize
 from ordersieve.sources import snapshots as S
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def compute_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 
 def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = None) -> DataFrame:
     """Pin one ledger version, compute the reports and publish them; returns the manifest."""
-    pinned = ledger.checkpoint(eager=True)
+    pinned = materialize(ledger, "ledger-version")
     return S.publish_snapshots(compute_reports(pinned), snapshot_root, version)
 
 
