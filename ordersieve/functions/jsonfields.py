@@ -76,19 +76,17 @@ def is_finite(x: Column) -> Column:
 
 
 def decode_once(raw: DataFrame, text_col: str, fields: tuple[str, ...],
-                build: Callable[[Column, dict[str, Column]], Column]) -> DataFrame:
-    """Parse ``text_col`` once per row and expand ``build``'s struct into columns.
+                build: Callable[[Column, dict[str, Column]], dict[str, Column]]) -> DataFrame:
+    """Parse ``text_col`` once per row and add the columns ``build`` returns.
 
-    The parse and the per-field kinds are bound as lambda variables of
-    ``transform`` and the result is expanded with ``inline`` (a generator), so
+    The parsed VARIANT and the per-field kinds are produced by generators
+    (``inline`` of a one-element array), which materialise them as columns:
     later filters on decoded columns cannot be pushed below the parse and
-    re-evaluate it once per reference.
+    re-run it per reference. ``build``'s columns are plain projections, so
+    columns a query does not use are pruned and the rest are code-generated.
     """
-    def with_kinds(o: Column) -> Column:
-        return F.struct(o.alias("obj"), *[kind(o, f).alias(f"k_{f}") for f in fields])
-
-    def finish(s: Column) -> Column:
-        return build(s["obj"], {f: s[f"k_{f}"] for f in fields})
-
-    staged = F.transform(F.transform(F.array(parse_object(F.col(text_col))), with_kinds), finish)
-    return raw.select(*raw.columns, F.inline(staged))
+    parsed = raw.select(*raw.columns, F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias("_obj")))))
+    kinds = F.struct(*[kind(F.col("_obj"), f).alias(f"_k_{f}") for f in fields])
+    typed = parsed.select(*raw.columns, "_obj", F.inline(F.array(kinds)))
+    built = build(F.col("_obj"), {f: F.col(f"_k_{f}") for f in fields})
+    return typed.select(*raw.columns, *[c.alias(n) for n, c in built.items()])

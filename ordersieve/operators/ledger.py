@@ -27,16 +27,16 @@ def decode_screened(feed: DataFrame) -> DataFrame:
     (JSON number or decimal text), timestamp_text, and private per-field kinds
     and texts used by normalisation.
     """
-    def build(o: Column, k: dict[str, Column]) -> Column:
+    def build(o: Column, k: dict[str, Column]) -> dict[str, Column]:
         text_fields = ("order_id", "user_id", "country_code", "product", "status", "reason")
-        return F.struct(
-            o.isNull().alias("malformed"),
-            *[J.string_value(o, f, k[f]).alias(f) for f in text_fields],
-            J.amount_value(o, "amount", k["amount"]).alias("amount"),
-            J.string_value(o, "timestamp", k["timestamp"]).alias("timestamp_text"),
-            *[J.text_value(o, f, k[f]).alias(f"_t_{f}") for f in text_fields],
-            *[k[f].alias(f"_k_{f}") for f in _FIELDS],
-        )
+        return {
+            "malformed": o.isNull(),
+            **{f: J.string_value(o, f, k[f]) for f in text_fields},
+            "amount": J.amount_value(o, "amount", k["amount"]),
+            "timestamp_text": J.string_value(o, "timestamp", k["timestamp"]),
+            **{f"_t_{f}": J.text_value(o, f, k[f]) for f in text_fields},
+            **{f"_k_{f}": k[f] for f in _FIELDS},
+        }
 
     return J.decode_once(feed, "value", _FIELDS, build)
 

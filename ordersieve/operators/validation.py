@@ -20,6 +20,7 @@ from ordersieve.functions import jsonfields as J
 
 ORDER_TEXT_FIELDS = ("order_id", "user_id", "product")
 ORDER_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount")
+ERRORS_TYPE = "array<struct<loc:array<string>,msg:string,type:string>>"
 TRUE_WORDS = ("true", "1", "yes", "on", "t", "y")
 FALSE_WORDS = ("false", "0", "no", "off", "f", "n")
 
@@ -63,7 +64,7 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
     Typed fields hold the key's value when it is of the right JSON type, else
     null; amount reads a JSON number or decimal text.
     """
-    def build(o: Column, k: dict[str, Column]) -> Column:
+    def build(o: Column, k: dict[str, Column]) -> dict[str, Column]:
         cc = J.string_value(o, "country_code", k["country_code"])
         cc_err = (
             _string_field_error(k["country_code"], "country_code")
@@ -79,14 +80,23 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
             _string_field_error(k["product"], "product"),
             _amount_error(o, k["amount"], strict),
         ))
-        errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))) \
-            .otherwise(field_errors)
-        return F.struct(
-            o.isNull().alias("malformed"),
-            *[J.string_value(o, f, k[f]).alias(f) for f in ("order_id", "user_id", "country_code", "product")],
-            J.amount_value(o, "amount", k["amount"]).alias("amount"),
-            errors.alias("errors"),
-        )
+        amount = J.amount_value(o, "amount", k["amount"])
+        amount_kind_ok = J.is_number_kind(k["amount"])
+        if not strict:
+            amount_kind_ok = amount_kind_ok | (k["amount"] == "STRING")
+        accepted = (o.isNotNull() & (k["order_id"] == "STRING") & (k["user_id"] == "STRING")
+                    & (k["product"] == "STRING") & (k["country_code"] == "STRING") & (F.length(cc) == 2)
+                    & amount_kind_ok & J.is_finite(amount) & (amount > 0))
+        errors = (F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object")))
+                  .when(accepted, F.array().cast(ERRORS_TYPE))
+                  .otherwise(field_errors))
+        return {
+            "malformed": o.isNull(),
+            **{f: J.string_value(o, f, k[f]) for f in ("order_id", "user_id", "country_code", "product")},
+            "amount": amount,
+            "accepted": F.coalesce(accepted, F.lit(False)),
+            "errors": errors,
+        }
 
     return J.decode_once(raw, body_col, (*ORDER_TEXT_FIELDS, "country_code", "amount"), build)
 
@@ -94,14 +104,14 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
 def validate_orders(intake: DataFrame, strict: bool = False) -> DataFrame:
     """Accepted order messages as typed orders: request_id, ts, order fields."""
     decoded = decode_orders(intake, strict=strict)
-    return decoded.where(F.size("errors") == 0).select(
+    return decoded.where(F.col("accepted")).select(
         "request_id", F.col("created_at").alias("ts"), *ORDER_COLUMNS)
 
 
 def order_rejections(intake: DataFrame, strict: bool = False) -> DataFrame:
     """One row per failing check of each rejected message: request_id, loc, msg, type."""
     decoded = decode_orders(intake, strict=strict)
-    return (decoded.where(F.size("errors") > 0)
+    return (decoded.where(~F.col("accepted"))
             .select("request_id", F.inline("errors")))
 
 
@@ -112,7 +122,7 @@ def order_receipts(accepted: DataFrame) -> DataFrame:
 
 def decode_risk_updates(raw: DataFrame) -> DataFrame:
     """Typed risk-list change requests with an ``errors`` array."""
-    def build(o: Column, k: dict[str, Column]) -> Column:
+    def build(o: Column, k: dict[str, Column]) -> dict[str, Column]:
         kc, kr = k["country_code"], k["is_risk"]
         cc = J.string_value(o, "country_code", kc)
         word = F.lower(F.try_variant_get(o, "$.is_risk", "string"))
@@ -136,7 +146,7 @@ def decode_risk_updates(raw: DataFrame) -> DataFrame:
         )
         errors = F.when(o.isNull(), F.array(_error(None, "json_invalid", "Invalid JSON object"))) \
             .otherwise(F.array_compact(F.array(cc_err, risk_err)))
-        return F.struct(cc.alias("country_code"), is_risk.alias("is_risk"), errors.alias("errors"))
+        return {"country_code": cc, "is_risk": is_risk, "errors": errors}
 
     return J.decode_once(raw, "body", ("country_code", "is_risk"), build)
 
