@@ -19,13 +19,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Large inputs arrive in thousands of splits and are left alone; a small
+    file (one row group) would otherwise leave the CPU-heavy JSON decoding to
+    a single task. The round-robin shuffle then moves only that small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order messages: request_id, created_at, topic_partition, msg_key, body."""
-    return read_table(spark, data_dir, "order_intake").select(
+    return spread_small_input(read_table(spark, data_dir, "order_intake")).select(
         F.col("request_id").cast("bigint"),
         F.col("created_at").cast("timestamp"),
         F.col("topic_partition").cast("int"),
@@ -36,7 +49,7 @@ def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened records: msg_offset, msg_partition, msg_key, published_at, value."""
-    return read_table(spark, data_dir, "screened_feed").select(
+    return spread_small_input(read_table(spark, data_dir, "screened_feed")).select(
         F.col("msg_offset").cast("bigint"),
         F.col("msg_partition").cast("int"),
         F.col("msg_key").cast("string"),
