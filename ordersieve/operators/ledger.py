@@ -101,14 +101,19 @@ def base_rows(stored_text: DataFrame) -> DataFrame:
 
 
 def upsert(base: DataFrame, records: DataFrame, version_col: str = "msg_offset") -> DataFrame:
-    """Latest row per order_id: records by greatest ``version_col`` beat base rows."""
-    b = base.select(*LEDGER_COLUMNS, F.struct(F.lit(0).alias("src"), F.lit(0).cast("long").alias("v")).alias("_ver"))
-    r = records.select(*LEDGER_COLUMNS,
-                       F.struct(F.lit(1).alias("src"), F.col(version_col).cast("long").alias("v")).alias("_ver"))
-    rows = b.unionByName(r)
-    latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*[c for c in LEDGER_COLUMNS if c != "order_id"]), F.col("_ver")).alias("_row"))
-    return latest.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in LEDGER_COLUMNS if c != "order_id"])
+    """Latest row per order_id: the record with the greatest ``version_col`` replaces the base row.
+
+    Only the incoming records are reduced per key (``max_by``, a partial
+    aggregate, so a hot key is combined map-side). Base rows are kept by an
+    anti-join against the updated keys, so when a batch is small its key set
+    is broadcast at run time and the large ledger is never shuffled.
+    """
+    cols = [c for c in LEDGER_COLUMNS if c != "order_id"]
+    latest = records.groupBy("order_id").agg(
+        F.max_by(F.struct(*cols), F.col(version_col).cast("long")).alias("_row"))
+    latest = latest.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    kept = base.select(*LEDGER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti")
+    return kept.unionByName(latest)
 
 
 def upsert_orders(stored_text: DataFrame, feed: DataFrame, approved_only: bool = False) -> DataFrame:
