@@ -304,7 +304,8 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
 def velocity_check(nonrisky: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING,
                    saved: DataFrame | None = None, order: str = "time") -> DataFrame:
     """Per input order: request_id, user_id, ts, anchor, verdict."""
-    return anchored_velocity(nonrisky, cfg, order=order, saved=saved).select(
+    slim = nonrisky.select("request_id", "user_id", "ts")
+    return anchored_velocity(slim, cfg, order=order, saved=saved).select(
         "request_id", "user_id", "ts", "anchor", "verdict")
 
 

@@ -408,7 +408,7 @@ def resume_screening(spark: SparkSession, d: str) -> DataFrame:
 
 def velocity_state_after(spark: SparkSession, d: str) -> DataFrame:
     saved = _saved(spark, d)
-    scored = VE.anchored_velocity(_nonrisky(spark, d), saved=saved)
+    scored = VE.anchored_velocity(_nonrisky(spark, d).select("request_id", "user_id", "ts"), saved=saved)
     return VE.final_state(scored, saved)
 
 
