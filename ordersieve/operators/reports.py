@@ -196,6 +196,25 @@ def kpi_tiles(ledger: DataFrame) -> DataFrame:
     return tiles.select("kpi", "value", band.alias("band"))
 
 
+def rejection_summary(rejections: DataFrame, intake: DataFrame) -> DataFrame:
+    """Rejected intake messages per UTC day, field and error type.
+
+    ``rejections`` are order_rejections rows (request_id, loc, msg, type);
+    ``intake`` supplies each message's created_at. field is the last part of
+    loc ("body" for an unreadable message).
+    """
+    days = intake.select("request_id", F.to_date(F.col("created_at")).alias("day"))
+    return (rejections.join(days, "request_id")
+            .groupBy("day", F.element_at("loc", -1).alias("field"), "type")
+            .agg(F.count(F.lit(1)).alias("rejections"), F.count_distinct("request_id").alias("messages")))
+
+
+def screening_summary(screened: DataFrame) -> DataFrame:
+    """Verdicts per UTC day and reason, with the amount they carry (exact, to cents)."""
+    return (screened.groupBy(F.to_date(F.col("ts")).alias("day"), "status", "reason")
+            .agg(F.count(F.lit(1)).alias("orders"), rounded_total(F.col("amount")).alias("total_amount")))
+
+
 def encode_records(ledger: DataFrame) -> DataFrame:
     """Each ledger row as a JSON object; nulls written as null, time as ISO UTC."""
     amount = F.when(finite_amount(F.col("amount")).isNotNull(), F.col("amount"))

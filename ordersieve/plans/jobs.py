@@ -134,6 +134,15 @@ def order_rejections(spark: SparkSession, d: str) -> DataFrame:
     return V.order_rejections(TB.order_intake(spark, d))
 
 
+def rejection_summary(spark: SparkSession, d: str) -> DataFrame:
+    intake = TB.order_intake(spark, d)
+    return RP.rejection_summary(V.order_rejections(intake), intake)
+
+
+def screening_summary(spark: SparkSession, d: str) -> DataFrame:
+    return RP.screening_summary(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))
+
+
 def order_receipts(spark: SparkSession, d: str) -> DataFrame:
     return V.order_receipts(_accepted(spark, d))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.timestamps import to_iso_utc
 from ordersieve.operators.ranking import rank_within_key
+from ordersieve.sources.streams import write_messages
 
 
 def accepted_messages(accepted: DataFrame) -> DataFrame:
@@ -40,8 +41,10 @@ def screened_messages(screened: DataFrame) -> DataFrame:
     return screened.select("request_id", F.col("country_code").alias("key"), value.alias("value"))
 
 
-def publish_screened(screened: DataFrame, out_path: str | None = None) -> DataFrame:
+def publish_screened(screened: DataFrame, out_path: str | None = None, transport: str = "files",
+                     kafka_options: dict | None = None) -> DataFrame:
+    """Append every verdict, blocked ones too, to the screened topic or folder."""
     msgs = screened_messages(screened)
     if out_path is not None:
-        msgs.write.mode("append").parquet(out_path)
+        write_messages(msgs, out_path, transport=transport, kafka_options=kafka_options)
     return msgs

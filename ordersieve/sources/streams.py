@@ -51,3 +51,16 @@ def run_to_completion(query) -> None:
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(str(exc))
+
+
+def write_messages(messages: DataFrame, target: str, *, transport: str = "files",
+                   kafka_options: dict | None = None, mode: str = "append") -> None:
+    """Write (key, value, ...) messages to a topic (Kafka) or a Parquet folder.
+
+    For Kafka, ``target`` is the topic name and only key and value are sent.
+    """
+    if transport == "kafka":
+        (messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+         .write.format("kafka").options(**(kafka_options or {})).option("topic", target).save())
+        return
+    messages.write.mode(mode).parquet(target)

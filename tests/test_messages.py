@@ -73,3 +73,21 @@ def test_as_of_lookup_matches_rules(spark, sf001):
         else:
             exp = (seeded.get(o["country_code"]) is True, None)
         assert got[o["request_id"]] == exp
+
+
+def test_rejection_and_screening_summaries(spark, sf001):
+    from collections import Counter
+
+    intake = [r.asDict() for r in spark.read.parquet(f"{sf001}/order_intake.parquet").collect()]
+    exp = Counter()
+    for r in intake:
+        for loc, t in B.order_errors(r["body"]):
+            exp[(r["created_at"].date(), loc[-1], t)] += 1
+    got = {(r.day, r.field, r.type): r.rejections for r in jobs.rejection_summary(spark, sf001).collect()}
+    assert got == dict(exp)
+    flags = [tuple(r) for r in spark.read.parquet(f"{sf001}/risk_flags.parquet").collect()]
+    accepted = B.validate(intake)
+    reasons = B.screen(accepted, B.seed(flags))
+    counts = Counter((o["ts"].date(), reasons[o["request_id"]]) for o in accepted)
+    got = {(r.day, r.reason): r.orders for r in jobs.screening_summary(spark, sf001).collect()}
+    assert got == dict(counts)
