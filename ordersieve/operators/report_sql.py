@@ -66,7 +66,7 @@ FROM ({RECENT_ORDERS_SQL}) WHERE {_FINITE}"""
 
 STATUS_SHARE_SQL = """
 SELECT status, count(*) AS total_orders,
-       100.0 * count(*) / sum(count(*)) OVER () AS percent
+       CAST(100.0 * count(*) / sum(count(*)) OVER () AS DOUBLE) AS percent
 FROM order_ledger GROUP BY status"""
 
 LABELLED_STATUS_SHARE_SQL = f"""
