@@ -10,7 +10,8 @@ Each anchor depends on the previous one, so no SQL window frame computes it.
 The rule runs as a sequential scan inside Arrow-batched ``mapInPandas`` tasks
 over data hash-partitioned by user and sorted. A user with more orders than
 ``hot_user_rows`` (one bot may hold a large share of all orders) is cut into
-chunks of roughly that many orders so no task holds the whole user:
+chunks of roughly that many orders (range partitioning on user and order, so
+chunk sizes follow counts, not time) and no task holds the whole user:
 
 1. per chunk, a summary maps every possible entry state to the chunk's exit
    state (a handful of intervals, because windows chains converge);
@@ -236,11 +237,9 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
     if materialize:
         # Several passes read the input; write it once to the shared work folder.
         base = write_once(base, "velocity-input")
-    key = F.col("_t") if order == "time" else F.col("request_id")
     sort_cols = ["_t", "request_id"] if order == "time" else ["request_id"]
 
-    stats = base.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(key).alias("_kmin"), F.max(key).alias("_kmax"))
+    stats = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     # At most max_hot_users rows reach the driver: the list of users to split.
     hot_rows_list = (stats.where(F.col("_n") > cfg.hot_user_rows)
                      .orderBy(F.desc("_n"), "user_id").limit(cfg.max_hot_users).collect())
@@ -250,21 +249,28 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
                  F.col("s_anchor_us").alias("_v_anchor"), F.col("s_count").alias("_v_count")]
 
     if hot_rows_list:
-        hot = spark.createDataFrame(
-            [(r["user_id"], int(r["_kmin"]),
-              max(1, -(-(int(r["_kmax"]) - int(r["_kmin"]) + 1) * cfg.hot_user_rows // int(r["_n"]))))
-             for r in hot_rows_list],
-            "user_id string, _kmin long, _width long").withColumn("_hot", F.lit(True))
-        keyed = base.join(F.broadcast(hot), "user_id", "left").withColumn(
-            "_bucket", F.when(F.col("_hot"), F.floor((key - F.col("_kmin")) / F.col("_width")))
-            .otherwise(F.lit(0)).cast("long")).drop("_kmin", "_width")
+        hot = spark.createDataFrame([(r["user_id"],) for r in hot_rows_list], "user_id string")
+        hot_ids = F.broadcast(hot)
+        # Cut hot users by count, not by time: range partitioning samples the
+        # rows so each partition (a chunk) holds about hot_user_rows orders,
+        # whatever bursts the user has. The assignment is written once so
+        # every pass sees the same chunks.
+        hot_total = sum(int(r["_n"]) for r in hot_rows_list)
+        parts = max(1, -(-hot_total // cfg.hot_user_rows))
+        hot_keyed = write_once(
+            base.join(hot_ids, "user_id", "left_semi")
+            .repartitionByRange(parts, "user_id", *sort_cols)
+            .withColumn("_bucket", F.spark_partition_id().cast("long")),
+            "velocity-hot-chunks").withColumn("_hot", F.lit(True))
+        cold_keyed = base.join(hot_ids, "user_id", "left_anti").withColumns(
+            {"_bucket": F.lit(0).cast("long"), "_hot": F.lit(False)})
+        keyed = hot_keyed.unionByName(cold_keyed)
 
         # Phases 1 and 2 run on hot users only.
-        hot_input = keyed.where(F.col("_hot")).select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
+        hot_input = hot_keyed.select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
         summaries = (hot_input.repartition("user_id", "_bucket")
                      .sortWithinPartitions("user_id", "_bucket", *sort_cols)
                      .mapInPandas(_summaries_fn(W, M), _SUMMARY_SCHEMA))
-        hot_ids = F.broadcast(hot.select("user_id"))
         hot_saved = saved_df.join(hot_ids, "user_id", "left_semi")
         composed = (summaries.join(hot_saved, "user_id", "left")
                     .groupBy("user_id")

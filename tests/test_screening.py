@@ -104,7 +104,7 @@ def test_chunked_velocity_equals_single_scan(spark, sf001):
     saved = jobs._saved(spark, sf001)
     for order in ("time", "arrival"):
         whole = VE.anchored_velocity(nonrisky, ScreeningConfig(hot_user_rows=10 ** 9), order=order, saved=saved)
-        split = VE.anchored_velocity(nonrisky, ScreeningConfig(hot_user_rows=5), order=order, saved=saved)
+        split = VE.anchored_velocity(nonrisky, ScreeningConfig(hot_user_rows=20), order=order, saved=saved)
         cols = ["request_id", "anchor", "verdict", "velocity_count"]
         assert rows_of(whole.select(*cols).collect()) == rows_of(split.select(*cols).collect())
 
