@@ -165,3 +165,28 @@ def test_chunk_summaries_compose_to_sequential_scan(times, cuts, sort, entry):
     if i < len(times):
         chunks.append(times[i:])
     assert _compose(chunks, 60, 3, entry) == _sequential(times, 60, 3, entry)
+
+
+def test_a_user_with_a_third_of_all_orders(spark):
+    """Made-up orders: one bot sends a third of them in bursts; the rest are spread over 300 users."""
+    import random
+
+    rnd = random.Random(7)
+    rows, rid = [], 0
+    t = 0.0
+    for _ in range(3000):
+        t += rnd.choice([0.5, 1, 5, 20, 61, 300])
+        rid += 1
+        rows.append((rid, "bot", at(t)))
+    for _ in range(6000):
+        rid += 1
+        rows.append((rid, f"u{rnd.randrange(300)}", at(rnd.uniform(0, 40_000))))
+    rnd.shuffle(rows)
+    orders = spark.createDataFrame(rows, "request_id long, user_id string, ts timestamp")
+    # The bot's saved window opens after its first order; another user starts at its limit.
+    saved_rows = [("bot", B.to_us(at(10)), 2), ("u1", B.to_us(at(-5)), 3)]
+    saved = spark.createDataFrame(saved_rows, "user_id string, s_anchor_us long, s_count long")
+    expected, _ = B.velocity([{"request_id": r, "user_id": u, "ts": ts} for r, u, ts in rows],
+                             saved={u: (a, c) for u, a, c in saved_rows})
+    got = VE.anchored_velocity(orders, ScreeningConfig(hot_user_rows=400), saved=saved)
+    assert {r.request_id: (B.to_us(r.anchor), r.verdict) for r in got.collect()} == expected
