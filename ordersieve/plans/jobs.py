@@ -68,91 +68,114 @@ def _nonrisky(spark: SparkSession, d: str) -> DataFrame:
 # Snapshots and dashboard ------------------------------------------------------
 
 def publish_snapshots(spark: SparkSession, d: str) -> DataFrame:
+    """Refresh once: the four dashboard reports from one ledger version, published as a new version.
+
+    Returns the rows written per report.
+    """
     return RF.refresh_once(_ledger(spark, d), new_work_dir(spark, "snapshots"))
 
 
 def read_snapshot(spark: SparkSession, d: str, name: str = "analytics_by_country") -> DataFrame:
+    """Publish one refresh, then read the named report from the newest complete snapshot version."""
     root = new_work_dir(spark, "snapshots")
     RF.refresh_once(_ledger(spark, d), root)
     return SN.read_snapshot(spark, root, name)
 
 
 def refresh_reports(spark: SparkSession, d: str) -> DataFrame:
+    """One refresh cycle; returns every published snapshot row as JSON, timestamps as ISO UTC text."""
     root = new_work_dir(spark, "snapshots")
     RF.refresh_once(_ledger(spark, d), root)
     return SN.snapshot_rows(spark, root)
 
 
 def encode_records(spark: SparkSession, d: str) -> DataFrame:
+    """Each ledger row as a JSON message (nulls kept, non-finite amounts as null, ISO UTC time)."""
     return RP.encode_records(_ledger(spark, d))
 
 
 def iso_timestamps(spark: SparkSession, d: str) -> DataFrame:
+    """The ledger's mixed timestamp texts read as instants and written back as ISO-8601 UTC."""
     ensure_utc(spark)
     return RP.iso_timestamps(TB.stored_ledger(spark, d))
 
 
 def display_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Country and status display labels for each ledger row."""
     return RP.display_labels(_ledger(spark, d))
 
 
 def threshold_bands(spark: SparkSession, d: str) -> DataFrame:
+    """Colour band of each ledger amount: below 100, 100 up to 500, 500 and above."""
     return RP.threshold_bands(_ledger(spark, d))
 
 
 def kpi_tiles(spark: SparkSession, d: str) -> DataFrame:
+    """The three KPI tiles (approved revenue, total orders, average ticket) with bands, from one ledger version."""
     return RP.kpi_tiles(materialize(_ledger(spark, d), "ledger-version"))
 
 
 def labelled_country_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """Approved revenue per country with the country's display label."""
     return RP.labelled_country_revenue(_ledger(spark, d))
 
 
 def labelled_status_share(spark: SparkSession, d: str) -> DataFrame:
+    """Order count and share per status with the chart's status labels."""
     return RP.labelled_status_share(_ledger(spark, d))
 
 
 def approx_distinct_users_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per country."""
     return RP.approx_distinct_users_by_country(_ledger(spark, d))
 
 
 def approx_amount_quantiles_by_product(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate p50/p90/p99 of approved amounts per product, to spot odd prices."""
     return RP.approx_amount_quantiles_by_product(_ledger(spark, d))
 
 
 def recent_orders_panel(spark: SparkSession, d: str) -> DataFrame:
+    """The ten latest orders with labels and amount bands, as the dashboard shows them."""
     return RP.recent_orders_panel(_ledger(spark, d))
 
 
 # Intake -----------------------------------------------------------------------
 
 def validate_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Raw order messages that pass the order schema, as typed orders."""
     return _accepted(spark, d)
 
 
 def order_rejections(spark: SparkSession, d: str) -> DataFrame:
+    """One row per failing field check of each rejected order message."""
     return V.order_rejections(TB.order_intake(spark, d))
 
 
 def rejection_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected intake messages per UTC day, field and error type."""
     intake = TB.order_intake(spark, d)
     return RP.rejection_summary(V.order_rejections(intake), intake)
 
 
 def screening_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Screening verdicts per UTC day and reason, with the amounts they carry."""
     return RP.screening_summary(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))
 
 
 def order_receipts(spark: SparkSession, d: str) -> DataFrame:
+    """A queued receipt per accepted order message."""
     return V.order_receipts(_accepted(spark, d))
 
 
 def strict_amount_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Order validation where an amount sent as text is rejected."""
     ensure_utc(spark)
     return V.validate_orders(TB.order_intake(spark, d), strict=True)
 
 
 def decode_intake_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The order topic read as a stream from the start and decoded into typed columns, dropping none."""
     ensure_utc(spark)
     work = new_work_dir(spark, "decode-intake")
     stream = ST.read_message_stream(spark, TB.table_path(d, "order_intake"), ST.INTAKE_SCHEMA)
@@ -166,10 +189,12 @@ def decode_intake_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def publish_accepted_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted orders written as JSON messages keyed by country, numbered in time order per key."""
     return MS.publish_accepted_orders(_accepted(spark, d), new_work_dir(spark, "orders-topic"))
 
 
 def intake_orders(spark: SparkSession, d: str) -> DataFrame:
+    """The intake job: publish accepted orders, quarantine rejects, answer every message."""
     ensure_utc(spark)
     work = new_work_dir(spark, "intake")
     out = IN.intake_orders(TB.order_intake(spark, d), f"{work}/published", f"{work}/quarantine")
@@ -178,11 +203,13 @@ def intake_orders(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approved_revenue_slice(spark: SparkSession, d: str) -> DataFrame:
+    """Validate, screen and report approved revenue per country straight from intake."""
     ensure_utc(spark)
     return FL.approved_revenue_slice(TB.order_intake(spark, d), TB.risk_flags(spark, d))
 
 
 def order_flow(spark: SparkSession, d: str) -> DataFrame:
+    """The whole flow: intake, streaming screening, upsert into the ledger, report refresh; returns the ledger."""
     ensure_utc(spark)
     return FL.order_flow(spark, TB.order_intake(spark, d), TB.table_path(d, "order_intake"),
                          TB.risk_flags(spark, d), TB.risk_updates(spark, d), TB.velocity_state(spark, d),
@@ -192,6 +219,7 @@ def order_flow(spark: SparkSession, d: str) -> DataFrame:
 # Drain and ledger ---------------------------------------------------------------
 
 def decode_screened_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The screened topic read as its own stream and decoded, redeliveries included."""
     ensure_utc(spark)
     work = new_work_dir(spark, "decode-screened")
     stream = ST.read_message_stream(spark, TB.table_path(d, "screened_feed"), ST.SCREENED_SCHEMA)
@@ -205,32 +233,38 @@ def decode_screened_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_records(spark: SparkSession, d: str) -> DataFrame:
+    """Screened records as ledger rows (plus reason), one per msg_offset."""
     ensure_utc(spark)
     return LG.normalize_records(TB.screened_feed(spark, d))
 
 
 def skip_malformed(spark: SparkSession, d: str) -> DataFrame:
+    """Screened records that cannot become ledger rows, with the first failing check."""
     ensure_utc(spark)
     return LG.skip_malformed(TB.screened_feed(spark, d))
 
 
 def upsert_orders(spark: SparkSession, d: str) -> DataFrame:
+    """The stored ledger with every screened record upserted by order_id."""
     ensure_utc(spark)
     return LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d))
 
 
 def approved_only_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """As upsert_orders, storing only records whose status is APPROVED."""
     ensure_utc(spark)
     return LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d), approved_only=True)
 
 
 def drain_to_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """The drain worker over all available screened records; returns the final ledger."""
     ensure_utc(spark)
     base = LG.base_rows(TB.stored_ledger(spark, d))
     return DR.drain_to_ledger(spark, TB.table_path(d, "screened_feed"), base, new_work_dir(spark, "drain"))
 
 
 def drain_and_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The drain refreshing the reports after every micro-batch; returns approved revenue per country."""
     ensure_utc(spark)
     work = new_work_dir(spark, "drain-refresh")
     base = LG.base_rows(TB.stored_ledger(spark, d))
@@ -243,6 +277,7 @@ def drain_and_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def create_ledger(spark: SparkSession, d: str, buckets: int = 3) -> DataFrame:
+    """Create the bucketed ledger table when absent; an existing table is returned unchanged."""
     ensure_utc(spark)
     table = "order_ledger_table"
     if not spark.catalog.tableExists(table):
@@ -251,10 +286,12 @@ def create_ledger(spark: SparkSession, d: str, buckets: int = 3) -> DataFrame:
 
 
 def scan_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """The ledger with typed columns, registered as the order_ledger view."""
     return _ledger(spark, d)
 
 
 def ledger_compaction(spark: SparkSession, d: str, buckets: int = 3) -> DataFrame:
+    """Upserted ledger written as a new bucketed table version."""
     ensure_utc(spark)
     work = new_work_dir(spark, "ledger-compaction")
     rows = LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d))
@@ -265,80 +302,99 @@ def ledger_compaction(spark: SparkSession, d: str, buckets: int = 3) -> DataFram
 # Reports ----------------------------------------------------------------------
 
 def revenue_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Revenue per country over all statuses, to cents, highest first."""
     return RP.revenue_by_country(_ledger(spark, d))
 
 
 def orders_by_status(spark: SparkSession, d: str) -> DataFrame:
+    """Order count per status."""
     return RP.orders_by_status(_ledger(spark, d))
 
 
 def revenue_by_product(spark: SparkSession, d: str) -> DataFrame:
+    """Revenue per product over all statuses, to cents, highest first."""
     return RP.revenue_by_product(_ledger(spark, d))
 
 
 def approved_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Ledger rows whose status is exactly APPROVED."""
     return RP.approved_orders(_ledger(spark, d))
 
 
 def approved_revenue_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Approved revenue per country, to cents, highest first."""
     return RP.approved_revenue_by_country(_ledger(spark, d))
 
 
 def approved_revenue_by_product(spark: SparkSession, d: str) -> DataFrame:
+    """Approved revenue per product, to cents, highest first."""
     return RP.approved_revenue_by_product(_ledger(spark, d))
 
 
 def kpi_total_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """Sum of the rounded per-country approved totals."""
     return RP.kpi_total_revenue(_ledger(spark, d))
 
 
 def kpi_total_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Number of ledger orders, any status."""
     return RP.kpi_total_orders(_ledger(spark, d))
 
 
 def kpi_average_ticket(spark: SparkSession, d: str) -> DataFrame:
+    """Exact mean amount of the ten most recent orders."""
     return RP.kpi_average_ticket(_ledger(spark, d))
 
 
 def status_share(spark: SparkSession, d: str) -> DataFrame:
+    """Order count and percentage per status."""
     return RP.status_share(_ledger(spark, d))
 
 
 def refresh_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Countries and products with approved revenue, and total orders."""
     return RP.refresh_summary(_ledger(spark, d))
 
 
 def recent_orders(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most recent orders, newest first."""
     return RP.recent_orders(_ledger(spark, d))
 
 
 def recent_orders_view(spark: SparkSession, d: str, column: str = "status", value: str = "BLOCKED") -> DataFrame:
+    """Recent orders filtered after the limit by one column value, with the shown count."""
     return RP.recent_orders_view(_ledger(spark, d), column, value)
 
 
 def orders_by_status_reason(spark: SparkSession, d: str) -> DataFrame:
+    """Order counts per status and reason over the upserted ledger."""
     ensure_utc(spark)
     return RP.orders_by_status_reason(LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d)))
 
 
 def top_products(spark: SparkSession, d: str, limit: int = 5) -> DataFrame:
+    """The products with the highest approved revenue, ranked."""
     return RP.top_products(_ledger(spark, d), limit)
 
 
 def revenue_in_period(spark: SparkSession, d: str, since: str = PERIOD[0], until: str = PERIOD[1]) -> DataFrame:
+    """Approved revenue per country for orders screened in [since, until)."""
     return RP.revenue_in_period(_ledger(spark, d), since, until)
 
 
 def filtered_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Orders and revenue per country and status, restricted to chosen values."""
     return RP.filtered_reports(_ledger(spark, d), REPORT_COUNTRIES, REPORT_STATUSES)
 
 
 def ledger_sql_reports(spark: SparkSession, d: str) -> DataFrame:
+    """The three saved SQL reports stacked as (report, group_value, value)."""
     _ledger(spark, d)
     return RF.ledger_sql_reports(spark, "order_ledger")
 
 
 def sql_report(spark: SparkSession, d: str, name: str = "revenue_by_country") -> DataFrame:
+    """One saved SQL report run over the ledger view."""
     _ledger(spark, d)
     return RF.saved_report(spark, name, "order_ledger")
 
@@ -346,17 +402,20 @@ def sql_report(spark: SparkSession, d: str, name: str = "revenue_by_country") ->
 # Risk list --------------------------------------------------------------------
 
 def seed_risk_countries(spark: SparkSession, d: str) -> DataFrame:
+    """The stored risk list merged with the fixed seed, stored as the current list."""
     path = new_work_dir(spark, "risk-list")
     _seeded(spark, d).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def validate_risk_updates(spark: SparkSession, d: str) -> DataFrame:
+    """Risk-list change requests that pass the schema."""
     ensure_utc(spark)
     return _updates(spark, d)
 
 
 def update_risk_countries(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted change requests appended to the change log and echoed back."""
     ensure_utc(spark)
     accepted = _updates(spark, d)
     work = new_work_dir(spark, "risk-changes")
@@ -366,16 +425,19 @@ def update_risk_countries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def current_risk_list(spark: SparkSession, d: str) -> DataFrame:
+    """The seeded list with every accepted request applied, last write per country winning."""
     ensure_utc(spark)
     return R.current_risk_list(_seeded(spark, d), _updates(spark, d))
 
 
 def risk_country_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """Risk flag of each accepted order against the seeded list."""
     flagged = R.risk_country_lookup(_accepted(spark, d), _seeded(spark, d))
     return flagged.select("request_id", "country_code", "is_risk")
 
 
 def risk_lookup_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """Risk flag of each accepted order as the list stood at the order's time."""
     tagged = R.risk_lookup_as_of(_accepted(spark, d), _seeded(spark, d), _updates(spark, d))
     return tagged.select("request_id", "ts", "country_code", "is_risk", "update_id")
 
@@ -383,39 +445,48 @@ def risk_lookup_as_of(spark: SparkSession, d: str) -> DataFrame:
 # Screening --------------------------------------------------------------------
 
 def velocity_check(spark: SparkSession, d: str) -> DataFrame:
+    """The anchored velocity verdict of each non-risky accepted order."""
     return VE.velocity_check(_nonrisky(spark, d))
 
 
 def calendar_minute_velocity(spark: SparkSession, d: str) -> DataFrame:
+    """Velocity variant counting orders per UTC calendar minute."""
     return VE.calendar_minute_velocity(_nonrisky(spark, d))
 
 
 def screen_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Country rule, then velocity rule, for every accepted order."""
     return SC.screen_orders(_accepted(spark, d), _seeded(spark, d))
 
 
 def enrich_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Screened orders as the screener passes them on, with the screening time."""
     return SC.enrich_orders(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))
 
 
 def publish_screened(spark: SparkSession, d: str) -> DataFrame:
+    """Every screened order written as a JSON message keyed by country."""
     screened = SC.screen_orders(_accepted(spark, d), _seeded(spark, d))
     return MS.publish_screened(screened, new_work_dir(spark, "screened-topic"))
 
 
 def screening_with_risk_history(spark: SparkSession, d: str) -> DataFrame:
+    """Screening with the risk list as it stood at each order's time."""
     return SC.screen_with_risk_history(_accepted(spark, d), _seeded(spark, d), _updates(spark, d))
 
 
 def amount_limit_screening(spark: SparkSession, d: str, max_amount: float = AMOUNT_LIMIT) -> DataFrame:
+    """Screening with a price limit between the country and velocity rules."""
     return SC.screen_orders(_accepted(spark, d), _seeded(spark, d), ScreeningConfig(max_amount=max_amount))
 
 
 def resume_screening(spark: SparkSession, d: str) -> DataFrame:
+    """Screening that starts each user from the saved velocity counters."""
     return SC.screen_orders(_accepted(spark, d), _seeded(spark, d), saved=_saved(spark, d))
 
 
 def velocity_state_after(spark: SparkSession, d: str) -> DataFrame:
+    """Per-user velocity counters after all accepted orders, as saved for a restart."""
     saved = _saved(spark, d)
     scored = VE.anchored_velocity(_nonrisky(spark, d).select("request_id", "user_id", "ts"), saved=saved)
     return VE.final_state(scored, saved)
@@ -444,15 +515,18 @@ def _velocity_stream_job(spark: SparkSession, d: str, evict_after_seconds: float
 
 
 def velocity_check_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The velocity rule over the order topic as a stream, state kept between micro-batches."""
     return _velocity_stream_job(spark, d, None, None)
 
 
 def velocity_state_expiry(spark: SparkSession, d: str, evict_after_seconds: float = 60.0,
                           watermark: str = "3 hours") -> DataFrame:
+    """The streaming velocity rule with idle users' state expiring on event time."""
     return _velocity_stream_job(spark, d, evict_after_seconds, watermark)
 
 
 def screen_order_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The screening worker as chained streaming queries; returns every verdict."""
     ensure_utc(spark)
     flags, updates = TB.risk_flags(spark, d), TB.risk_updates(spark, d)
 
