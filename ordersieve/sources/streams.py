@@ -29,7 +29,10 @@ def read_message_stream(spark: SparkSession, path: str, schema: str, *, transpor
     Kafka: ``key``/``value`` bytes plus offsets; callers decode the value.
     """
     if transport == "kafka":
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **(kafka_options or {})}
+        # Topics may have few partitions; splitting offset ranges spreads the
+        # JSON decoding over all cores without a shuffle.
+        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false",
+                "minPartitions": str(spark.sparkContext.defaultParallelism), **(kafka_options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(schema).option("ignoreCorruptFiles", "true")
     if max_files_per_trigger:
