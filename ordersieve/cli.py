@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     drain.add_argument("ledger_root")
     drain.add_argument("--base-dir", help="folder holding order_ledger.parquet to start from")
     drain.add_argument("--interval", default="3 seconds")
+    drain.add_argument("--compact-every", type=int, default=100, help="fold batches into a new base every N batches")
     refresh = sub.add_parser("refresh", help="republish the dashboard reports on an interval")
     refresh.add_argument("ledger_root")
     refresh.add_argument("snapshot_root")
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.base_dir:
             store.ensure_base(LG.base_rows(TB.stored_ledger(spark, args.base_dir)))
         query = start_drain(spark, args.feed_path, store, args.ledger_root, available_now=False,
-                            processing_time=args.interval)
+                            processing_time=args.interval, compact_every=args.compact_every)
         query.awaitTermination()
     else:
         store = LedgerStore(spark, f"{args.ledger_root}/ledger")

@@ -17,19 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators import ledger as LG
-from ordersieve.sources.streams import SCREENED_SCHEMA, path_exists, read_message_stream, run_to_completion
+from ordersieve.sources.streams import (SCREENED_SCHEMA, list_subdirs, path_exists, read_message_stream,
+                                        run_to_completion)
 
 RECORD_SCHEMA = ("msg_offset bigint, order_id string, user_id string, country_code string, product string, "
                  "amount double, status string, reason string, timestamp timestamp")
 
 
 class LedgerStore:
-    """A ledger kept as a base table plus append-only, idempotent batches."""
+    """A ledger kept as versioned base tables plus append-only, idempotent batches.
 
-    def __init__(self, spark: SparkSession, root: str, version_col: str = "msg_offset"):
+    ``base/v=N`` holds the ledger with every batch up to N folded in (N = -1
+    for the starting table); ``batches/batch_id=M`` holds one micro-batch of
+    records. The current ledger is the newest complete base plus the batches
+    after it. ``compact`` writes a new base version, hashed by order_id, and
+    never touches a version that readers may be using.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version_col: str = "msg_offset", buckets: int = 3):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version_col = version_col
+        self.buckets = buckets
 
     @property
     def base_path(self) -> str:
@@ -39,28 +48,53 @@ class LedgerStore:
     def batches_path(self) -> str:
         return f"{self.root}/batches"
 
+    def _complete(self, folder: str, prefix: str) -> list[int]:
+        out = []
+        for name in list_subdirs(self.spark, folder):
+            if name.startswith(prefix) and path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
+
+    def base_version(self) -> int | None:
+        versions = self._complete(self.base_path, "v=")
+        return versions[-1] if versions else None
+
     def ensure_base(self, rows: DataFrame) -> None:
-        """Store the base ledger once; an existing base is left untouched."""
-        if not path_exists(self.spark, f"{self.base_path}/_SUCCESS"):
-            rows.select(*LG.LEDGER_COLUMNS).write.mode("overwrite").parquet(self.base_path)
+        """Store the starting ledger once; an existing base is left untouched."""
+        if self.base_version() is None:
+            rows.select(*LG.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.base_path}/v=-1")
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         records.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
 
-    def records(self, schema: str = RECORD_SCHEMA) -> DataFrame:
-        if not path_exists(self.spark, self.batches_path):
+    def records(self, after: int = -1, schema: str = RECORD_SCHEMA) -> DataFrame:
+        ids = [b for b in self._complete(self.batches_path, "batch_id=") if b > after]
+        if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.batches_path}/batch_id=*")
+        return self.spark.read.schema(schema).parquet(*[f"{self.batches_path}/batch_id={b}" for b in ids])
 
     def current(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base_path)
+        v = self.base_version()
+        base = self.spark.read.parquet(f"{self.base_path}/v={v}").select(*LG.LEDGER_COLUMNS)
         schema = RECORD_SCHEMA.replace("msg_offset", self.version_col)
-        return LG.upsert(base, self.records(schema), self.version_col)
+        return LG.upsert(base, self.records(v, schema), self.version_col)
+
+    def compact(self) -> int | None:
+        """Fold every complete batch into a new base version; returns that version."""
+        batches = self._complete(self.batches_path, "batch_id=")
+        v = self.base_version()
+        if not batches or batches[-1] <= (v if v is not None else -1):
+            return v
+        target = batches[-1]
+        rows = self.current()
+        (rows.repartition(self.buckets, "order_id").sortWithinPartitions("order_id")
+         .write.mode("overwrite").parquet(f"{self.base_path}/v={target}"))
+        return target
 
 
 def drain_batch_fn(store: LedgerStore, quarantine_path: str, approved_only: bool = False,
-                   after_batch: Callable[[DataFrame, int], None] | None = None):
-    """The foreachBatch body of the drain."""
+                   after_batch: Callable[[DataFrame, int], None] | None = None, compact_every: int | None = None):
+    """The foreachBatch body of the drain; compacts the store every ``compact_every`` batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = LG.classify_screened(batch).persist()
         try:
@@ -73,6 +107,8 @@ def drain_batch_fn(store: LedgerStore, quarantine_path: str, approved_only: bool
             store.write_batch(records, batch_id)
         finally:
             classified.unpersist()
+        if compact_every and (int(batch_id) + 1) % int(compact_every) == 0:
+            store.compact()
         if after_batch is not None:
             after_batch(store.current(), batch_id)
     return handle
@@ -81,10 +117,11 @@ def drain_batch_fn(store: LedgerStore, quarantine_path: str, approved_only: bool
 def start_drain(spark: SparkSession, feed_path: str, store: LedgerStore, work: str, *,
                 approved_only: bool = False, max_files_per_trigger: int | None = None,
                 after_batch: Callable[[DataFrame, int], None] | None = None,
-                available_now: bool = True, processing_time: str = "3 seconds"):
+                available_now: bool = True, processing_time: str = "3 seconds", compact_every: int | None = None):
     """Start the drain query; its checkpoint under ``work`` holds the consumed positions."""
     stream = read_message_stream(spark, feed_path, SCREENED_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(drain_batch_fn(store, f"{work}/quarantine", approved_only, after_batch))
+    writer = (stream.writeStream.foreachBatch(drain_batch_fn(store, f"{work}/quarantine", approved_only, after_batch,
+                                                             compact_every))
               .option("checkpointLocation", f"{work}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -92,11 +129,13 @@ def start_drain(spark: SparkSession, feed_path: str, store: LedgerStore, work: s
 
 def drain_to_ledger(spark: SparkSession, feed_path: str, base_ledger: DataFrame, work: str, *,
                     approved_only: bool = False, max_files_per_trigger: int | None = None,
-                    after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                    after_batch: Callable[[DataFrame, int], None] | None = None,
+                    compact_every: int | None = None) -> DataFrame:
     """Drain all available screened records into the ledger; return the final ledger."""
     store = LedgerStore(spark, f"{work}/ledger")
     store.ensure_base(base_ledger)
     q = start_drain(spark, feed_path, store, work, approved_only=approved_only,
-                    max_files_per_trigger=max_files_per_trigger, after_batch=after_batch)
+                    max_files_per_trigger=max_files_per_trigger, after_batch=after_batch,
+                    compact_every=compact_every)
     run_to_completion(q)
     return store.current()

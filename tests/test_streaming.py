@@ -68,6 +68,8 @@ def test_drain_over_many_batches_equals_one_upsert(spark, sf001, tmp_path):
     _split(feed, "msg_offset", src, 4)
     stored = spark.read.parquet(f"{sf001}/order_ledger.parquet")
     final = DR.drain_to_ledger(spark, src + "/", LG.base_rows(stored), str(tmp_path / "work"),
-                               max_files_per_trigger=1)
+                               max_files_per_trigger=1, compact_every=2)
     ref = LG.upsert_orders(stored, feed)
     assert final.exceptAll(ref).count() == 0 and ref.exceptAll(final).count() == 0
+    store = DR.LedgerStore(spark, str(tmp_path / "work" / "ledger"))
+    assert store.base_version() == 3
