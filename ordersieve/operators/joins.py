@@ -12,7 +12,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side and finding it within ``limit``.
 
-    The count runs over a small reference table (a risk list, a hot-user list);
+    The count runs over a small lookup table (a risk list, a hot-user list);
     larger sides fall back to the planner's shuffle join.
     """
     n = side.limit(limit + 1).count()
