@@ -22,10 +22,28 @@ NON_FINITE_TEXT = r"(?i)^[+-]?(inf|infinity|nan)$"
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# A JSON string literal (possessive quantifiers keep long texts off the regex stack).
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A closing bracket followed by anything but a comma, another closer or the end.
+_AFTER_CLOSE = r"[}\]][ \t\n\r]*+[^,}\] \t\n\r]"
+
+
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else null."""
+    """VARIANT of ``text`` when it is exactly one JSON object, else null.
+
+    ``try_parse_json`` stops after the first value, so text after the object
+    is checked here: with string literals blanked out, brackets must balance
+    and a closing bracket may only be followed by a comma, another closer or
+    the end.
+    """
     wrapped = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    return F.when(wrapped, F.try_parse_json(text))
+    bare = F.regexp_replace(text, _STRING_LITERAL, '""')
+    balanced = (_count(bare, "{") == _count(bare, "}")) & (_count(bare, "[") == _count(bare, "]"))
+    return F.when(wrapped & balanced & ~bare.rlike(_AFTER_CLOSE), F.try_parse_json(text))
 
 
 def field(obj: Column, name: str) -> Column:

@@ -55,6 +55,10 @@ BODIES = [
     '{"order_id": "a", "user_id": "u", "country_code": "CR", "product": "p", "amount": 1}x',
     '  {"order_id": "a", "user_id": "u", "country_code": "CR", "product": "p", "amount": 2}  ',
     "",
+    json.dumps(GOOD) + "}",                                 # stray closing brace
+    json.dumps(GOOD) + " " + json.dumps(GOOD),              # two objects
+    json.dumps(GOOD)[:-1] + ', "note": "a } b ] {"}',        # brackets inside a string
+    json.dumps(GOOD)[:-1] + ', "extra": {"k": [1, {"j": 2}]}}',  # nested extra key
 ]
 
 
