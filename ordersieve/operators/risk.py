@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.operators.joins import broadcast_if_small
+from ordersieve.sources.streams import path_exists
 
 # Countries forced risky by every seeding run.
 FORCED_RISKY = ("PA", "SV", "CL", "NI")
@@ -100,19 +101,16 @@ def update_risk_countries(accepted_updates: DataFrame) -> DataFrame:
 
 
 def append_to_change_log(accepted_updates: DataFrame, log_path: str) -> DataFrame:
-    """Append requests not yet in the change log (by update_id); return the new rows.
+    """Append requests not yet in the change log (by update_id); return the whole log.
 
     The log is a Parquet folder; a request already logged is skipped, so a
     retried append adds nothing.
     """
     spark = accepted_updates.sparkSession
-    try:
+    fresh = accepted_updates
+    if path_exists(spark, f"{log_path}/_SUCCESS"):
         logged = spark.read.parquet(log_path).select("update_id")
         fresh = accepted_updates.join(logged, "update_id", "left_anti")
-    except Exception as exc:  # the log does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        fresh = accepted_updates
     fresh = fresh.dropDuplicates(["update_id"])
     fresh.write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)

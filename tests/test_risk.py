@@ -55,3 +55,14 @@ def test_lookup_join_is_broadcast(spark):
                                     F.when(F.col("id") % 2 == 0, "CR").otherwise("PA").alias("country_code"))
     plan = R.risk_country_lookup(orders, seeded)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_change_log_appends_each_request_once(spark, tmp_path):
+    ups = _updates(spark)
+    log = str(tmp_path / "log")
+    R.append_to_change_log(ups, log)
+    again = R.append_to_change_log(ups.unionByName(ups), log)
+    assert sorted(r.update_id for r in again.collect()) == [1, 2]
+    more = spark.createDataFrame([(3, at(40), "CR", True)],
+                                 "update_id long, posted_at timestamp, country_code string, is_risk boolean")
+    assert sorted(r.update_id for r in R.append_to_change_log(more, log).collect()) == [1, 2, 3]
