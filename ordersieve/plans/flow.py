@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,20 +35,18 @@ def screened_to_records(screened: DataFrame) -> DataFrame:
                            "reason", F.col("ts").alias("timestamp"))
 
 
-def order_flow(spark: SparkSession, intake: DataFrame, intake_path: str, stored_flags: DataFrame,
-               updates: DataFrame, saved_state: DataFrame, stored_ledger: DataFrame, work: str,
-               cfg: ScreeningConfig = DEFAULT_SCREENING) -> DataFrame:
+def order_flow(spark: SparkSession, intake: DataFrame, intake_path: str,
+               risk_list: Callable[[], tuple[DataFrame, DataFrame]], saved_state: DataFrame,
+               stored_ledger: DataFrame, work: str, cfg: ScreeningConfig = DEFAULT_SCREENING) -> DataFrame:
     """Intake, streaming screening, upsert into the existing ledger, report refresh.
 
-    Returns the final ledger (latest record per order_id, greatest request_id
-    winning over the stored rows).
+    ``risk_list`` returns (seeded list, accepted change requests) and is
+    called for every micro-batch. Returns the final ledger (latest record per
+    order_id, greatest request_id winning over the stored rows).
     """
     intake_orders(intake, publish_path=f"{work}/orders-topic", quarantine_path=f"{work}/intake-quarantine") \
         .write.mode("overwrite").parquet(f"{work}/receipts")
 
-    def risk_list():
-        return R.seed_risk_countries(stored_flags), V.validate_risk_updates(updates)
-
     screened = screen_order_stream(spark, intake_path, f"{work}/screener", risk_list, saved_state, cfg)
     ledger = LG.upsert(LG.base_rows(stored_ledger), screened_to_records(screened), "request_id")
     ledger = materialize(ledger, "ledger-version")

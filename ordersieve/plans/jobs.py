@@ -60,6 +60,13 @@ def _saved(spark: SparkSession, d: str) -> DataFrame:
     return VE.parse_saved_state(TB.velocity_state(spark, d))
 
 
+def _live_risk_list(spark: SparkSession, d: str):
+    """A callable re-reading the risk tables, so each micro-batch sees newly posted requests."""
+    def risk_list():
+        return _seeded(spark, d), _updates(spark, d)
+    return risk_list
+
+
 def _nonrisky(spark: SparkSession, d: str) -> DataFrame:
     flagged = R.risk_country_lookup(_accepted(spark, d), _seeded(spark, d))
     return flagged.where(~F.col("is_risk")).drop("is_risk")
@@ -212,7 +219,7 @@ def order_flow(spark: SparkSession, d: str) -> DataFrame:
     """The whole flow: intake, streaming screening, upsert into the ledger, report refresh; returns the ledger."""
     ensure_utc(spark)
     return FL.order_flow(spark, TB.order_intake(spark, d), TB.table_path(d, "order_intake"),
-                         TB.risk_flags(spark, d), TB.risk_updates(spark, d), TB.velocity_state(spark, d),
+                         _live_risk_list(spark, d), TB.velocity_state(spark, d),
                          TB.stored_ledger(spark, d), new_work_dir(spark, "order-flow"))
 
 
@@ -528,10 +535,5 @@ def velocity_state_expiry(spark: SparkSession, d: str, evict_after_seconds: floa
 def screen_order_stream(spark: SparkSession, d: str) -> DataFrame:
     """The screening worker as chained streaming queries; returns every verdict."""
     ensure_utc(spark)
-    flags, updates = TB.risk_flags(spark, d), TB.risk_updates(spark, d)
-
-    def risk_list():
-        return R.seed_risk_countries(flags), V.validate_risk_updates(updates)
-
     return run_screener(spark, TB.table_path(d, "order_intake"), new_work_dir(spark, "screener"),
-                        risk_list, TB.velocity_state(spark, d))
+                        _live_risk_list(spark, d), TB.velocity_state(spark, d))

@@ -73,3 +73,35 @@ def test_drain_over_many_batches_equals_one_upsert(spark, sf001, tmp_path):
     assert final.exceptAll(ref).count() == 0 and ref.exceptAll(final).count() == 0
     store = DR.LedgerStore(spark, str(tmp_path / "work" / "ledger"))
     assert store.base_version() == 3
+
+
+def test_risk_request_posted_mid_stream_applies_without_restart(spark, sf001, tmp_path):
+    from helpers import at
+    from ordersieve.streaming.screener import start_tagger
+
+    intake = spark.read.parquet(f"{sf001}/order_intake.parquet")
+    src = str(tmp_path / "intake")
+    _split(intake, "request_id", src, 3)
+    flags = spark.read.parquet(f"{sf001}/risk_flags.parquet")
+    log = str(tmp_path / "change-log")
+    spark.createDataFrame([], "update_id long, posted_at timestamp, country_code string, is_risk boolean") \
+        .write.parquet(log)
+    calls = []
+
+    def risk_list():
+        calls.append(1)
+        if len(calls) == 2:
+            # Made-up request, posted while the stream runs: CR becomes risky from the start of time.
+            spark.createDataFrame([(999, at(-10 ** 8), "CR", True)],
+                                  "update_id long, posted_at timestamp, country_code string, is_risk boolean") \
+                .write.mode("append").parquet(log)
+        return R.seed_risk_countries(flags), spark.read.parquet(log)
+
+    work = str(tmp_path / "work")
+    ST.run_to_completion(start_tagger(spark, src + "/", work, risk_list, max_files_per_trigger=1))
+    tagged = spark.read.parquet(f"{work}/tagged/batch_id=*").withColumn("batch", F.input_file_name())
+    first = tagged.where(F.col("batch").contains("batch_id=0/") & (F.col("country_code") == "CR"))
+    later = tagged.where(~F.col("batch").contains("batch_id=0/") & (F.col("country_code") == "CR"))
+    assert first.count() > 0 and later.count() > 0
+    assert first.where("is_risk").count() == 0
+    assert later.where("not is_risk").count() == 0
