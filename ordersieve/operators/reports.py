@@ -28,6 +28,36 @@ def _revenue_by(rows: DataFrame, key: str) -> DataFrame:
             .orderBy(F.desc("total_revenue"), F.asc_nulls_last(key)))
 
 
+def dashboard_aggregates(ledger: DataFrame) -> DataFrame:
+    """Approved revenue per country, per product and order count per status, in one scan.
+
+    Grouping sets expand each row three ways before the partial aggregate, so
+    the ledger is read once for all three reports. ``_set`` tells the groups
+    apart (a null country is a group of its own, not a missing key).
+    """
+    appr = F.when((F.col("status") == "APPROVED") & finite_amount(F.col("amount")).isNotNull(), F.col("amount"))
+    agg = ledger.select("country_code", "product", "status", appr.alias("_appr")).groupingSets(
+        [["country_code"], ["product"], ["status"]], "country_code", "product", "status"
+    ).agg(F.grouping_id().alias("_gid"), rounded_total(F.col("_appr")).alias("total_revenue"),
+          F.count(F.lit(1)).alias("total_orders"))
+    # grouping_id bits (country_code, product, status): 1 marks a column not grouped.
+    return agg.withColumn("_set", F.when(F.col("_gid") == 3, "country").when(F.col("_gid") == 5, "product")
+                          .otherwise("status"))
+
+
+def split_dashboard_aggregates(agg: DataFrame) -> dict[str, DataFrame]:
+    """The three reports out of ``dashboard_aggregates``' result."""
+    def revenue(key: str, which: str) -> DataFrame:
+        return (agg.where((F.col("_set") == which) & F.col("total_revenue").isNotNull())
+                .select(key, "total_revenue").orderBy(F.desc("total_revenue"), F.asc_nulls_last(key)))
+
+    return {
+        "analytics_by_country": revenue("country_code", "country"),
+        "analytics_by_status": agg.where(F.col("_set") == "status").select("status", "total_orders"),
+        "analytics_by_product": revenue("product", "product"),
+    }
+
+
 def approved_orders(ledger: DataFrame) -> DataFrame:
     """Rows whose current status is exactly APPROVED."""
     return ledger.where(F.col("status") == "APPROVED")

@@ -15,7 +15,6 @@ from ordersieve.operators import validation as V
 from ordersieve.operators.screening import screen_orders
 from ordersieve.plans.intake import intake_orders
 from ordersieve.plans.refresh import refresh_once
-from ordersieve.session import materialize
 from ordersieve.streaming.screener import screen_order_stream
 
 
@@ -49,6 +48,5 @@ def order_flow(spark: SparkSession, intake: DataFrame, intake_path: str,
 
     screened = screen_order_stream(spark, intake_path, f"{work}/screener", risk_list, saved_state, cfg)
     ledger = LG.upsert(LG.base_rows(stored_ledger), screened_to_records(screened), "request_id")
-    ledger = materialize(ledger, "ledger-version")
     refresh_once(ledger, f"{work}/snapshots")
     return ledger

@@ -23,7 +23,7 @@ from ordersieve.plans import flow as FL
 from ordersieve.plans import intake as IN
 from ordersieve.plans import messages as MS
 from ordersieve.plans import refresh as RF
-from ordersieve.session import ensure_utc, materialize, new_work_dir
+from ordersieve.session import ensure_utc, new_work_dir
 from ordersieve.sources import snapshots as SN
 from ordersieve.sources import streams as ST
 from ordersieve.sources import tables as TB
@@ -119,7 +119,7 @@ def threshold_bands(spark: SparkSession, d: str) -> DataFrame:
 
 def kpi_tiles(spark: SparkSession, d: str) -> DataFrame:
     """The three KPI tiles (approved revenue, total orders, average ticket) with bands, from one ledger version."""
-    return RP.kpi_tiles(materialize(_ledger(spark, d), "ledger-version"))
+    return RP.kpi_tiles(_ledger(spark, d))
 
 
 def labelled_country_revenue(spark: SparkSession, d: str) -> DataFrame:

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators import reports as RP
-from ordersieve.session import materialize
 from ordersieve.sources import snapshots as S
 
 log = logging.getLogger(__name__)
 
 
 def compute_reports(ledger: DataFrame) -> dict[str, DataFrame]:
-    """The four dashboard reports from one ledger version."""
+    """The four dashboard reports from one ledger version (each computed on its own)."""
     return {
         "analytics_by_country": RP.approved_revenue_by_country(ledger),
         "analytics_by_status": RP.orders_by_status(ledger),
@@ -31,9 +30,20 @@ def compute_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = None) -> DataFrame:
-    """Pin one ledger version, compute the reports and publish them; returns the manifest."""
-    pinned = materialize(ledger, "ledger-version")
-    return S.publish_snapshots(compute_reports(pinned), snapshot_root, version)
+    """Compute the four reports from one ledger version and publish them; returns the manifest.
+
+    ``ledger`` reads immutable files listed when it was created, so every
+    report sees the same version without copying it. The three grouped reports
+    come from one scan (grouping sets); only their small result is cached
+    while the snapshots are written. Recent orders is a distributed top-k.
+    """
+    aggregates = RP.dashboard_aggregates(ledger).persist()
+    try:
+        reports = RP.split_dashboard_aggregates(aggregates)
+        reports["recent_orders"] = RP.recent_orders(ledger)
+        return S.publish_snapshots(reports, snapshot_root, version)
+    finally:
+        aggregates.unpersist()
 
 
 def refresh_loop(load_ledger, snapshot_root: str, interval_seconds: float = 5.0, cycles: int | None = None) -> int:

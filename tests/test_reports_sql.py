@@ -50,3 +50,14 @@ def test_approximate_reports_stay_within_their_bounds(spark, sf001):
         for qq, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - qq * n) for rk in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_one_scan_refresh_equals_separate_reports(spark, data_root, which, tmp_path):
+    from ordersieve.plans import refresh as RF
+    from ordersieve.sources import snapshots as SN
+
+    ledger = jobs.scan_ledger(spark, f"{data_root}/{which}")
+    RF.refresh_once(ledger, str(tmp_path))
+    for name, df in RF.compute_reports(ledger).items():
+        assert rows_of(SN.read_snapshot(spark, str(tmp_path), name).collect()) == rows_of(df.collect())
