@@ -59,6 +59,8 @@ BODIES = [
     json.dumps(GOOD) + " " + json.dumps(GOOD),              # two objects
     json.dumps(GOOD)[:-1] + ', "note": "a } b ] {"}',        # brackets inside a string
     json.dumps(GOOD)[:-1] + ', "extra": {"k": [1, {"j": 2}]}}',  # nested extra key
+    json.dumps(GOOD) + "," + json.dumps(GOOD),              # two objects joined by a comma
+    json.dumps(GOOD)[:-1] + ', "items": [{"a": 1}, {"b": [2, {"c": 3}]}]}',  # array of objects
 ]
 
 
