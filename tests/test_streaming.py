@@ -105,3 +105,25 @@ def test_risk_request_posted_mid_stream_applies_without_restart(spark, sf001, tm
     assert first.count() > 0 and later.count() > 0
     assert first.where("is_risk").count() == 0
     assert later.where("not is_risk").count() == 0
+
+
+def test_idle_users_state_expires_on_event_time(spark, tmp_path):
+    from helpers import at
+
+    src = str(tmp_path / "rows")
+    schema = "request_id long, user_id string, ts timestamp"
+    # Made-up orders in three files, one micro-batch each.
+    for rows in ([(1, "a", at(0)), (2, "b", at(0))], [(3, "b", at(1000))], [(4, "c", at(2000))]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    rows = stream.withWatermark("ts", "0 seconds").withColumns({
+        "_t": F.unix_micros("ts"), "s_anchor_us": F.lit(None).cast("long"), "s_count": F.lit(None).cast("long")})
+    out = velocity_stream(rows, evict_after_seconds=60).select("request_id", "_verdict")
+    q = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start(str(tmp_path / "out")))
+    ST.run_to_completion(q)
+    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
+    # a expires once the watermark passes 60 s, b once it passes 1060 s; only c is left.
+    assert max(state_rows) == 2 and state_rows[-1] == 1, state_rows
+    got = {r.request_id: r._verdict for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {1: "OK", 2: "OK", 3: "OK", 4: "OK"}
