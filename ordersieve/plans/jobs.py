@@ -505,7 +505,7 @@ def _velocity_stream_job(spark: SparkSession, d: str, evict_after_seconds: float
     work = new_work_dir(spark, "velocity-stream")
     stream = ST.read_message_stream(spark, TB.table_path(d, "order_intake"), ST.INTAKE_SCHEMA)
     decoded = V.decode_orders(stream)
-    accepted = decoded.where(F.size("errors") == 0).select(
+    accepted = decoded.where(F.col("accepted")).select(
         "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
     if watermark is not None:
         accepted = accepted.withWatermark("ts", watermark)

@@ -43,9 +43,9 @@ def tag_batch_fn(work: str, risk_list: Callable[[], tuple[DataFrame, DataFrame]]
             return
         decoded = V.decode_orders(batch).persist()
         try:
-            (decoded.where(F.size("errors") > 0).select("request_id", "body", "errors")
+            (decoded.where(~F.col("accepted")).select("request_id", "body", "errors")
              .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={int(batch_id)}"))
-            accepted = decoded.where(F.size("errors") == 0).select(
+            accepted = decoded.where(F.col("accepted")).select(
                 "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
             seeded, updates = risk_list()
             tagged = R.risk_lookup_as_of(accepted, seeded, updates).drop("update_id")

@@ -28,7 +28,7 @@ def test_velocity_stream_equals_arrival_order_batch(spark, sf001, tmp_path):
     _split(intake, "request_id", src, 5)
     seeded = R.seed_risk_countries(spark.read.parquet(f"{sf001}/risk_flags.parquet"))
     stream = ST.read_message_stream(spark, src + "/", ST.INTAKE_SCHEMA, max_files_per_trigger=1)
-    accepted = V.decode_orders(stream).where(F.size("errors") == 0).select(
+    accepted = V.decode_orders(stream).where(F.col("accepted")).select(
         "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
     rows = R.risk_country_lookup(accepted, seeded).where(~F.col("is_risk")).select(
         "request_id", "user_id", "ts").withColumns({"_t": F.unix_micros("ts"), "s_anchor_us": F.lit(None).cast("long"),
