@@ -397,7 +397,8 @@ def filtered_reports(spark: SparkSession, d: str) -> DataFrame:
 def ledger_sql_reports(spark: SparkSession, d: str) -> DataFrame:
     """The three saved SQL reports stacked as (report, group_value, value)."""
     _ledger(spark, d)
-    return RF.ledger_sql_reports(spark, "order_ledger")
+    timings: dict[str, float] = {}
+    return RF.ledger_sql_reports(spark, "order_ledger", timings)
 
 
 def sql_report(spark: SparkSession, d: str, name: str = "revenue_by_country") -> DataFrame:
