@@ -22,44 +22,20 @@ NON_FINITE_TEXT = r"(?i)^[+-]?(inf|infinity|nan)$"
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-# A JSON string literal (possessive quantifiers keep long texts off the regex stack).
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A closing bracket followed by anything but a comma, another closer or the end.
-_AFTER_CLOSE = r"[}\]][ \t\n\r]*+[^,}\] \t\n\r]"
-
-
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
-
-# An innermost object or array (no brackets inside), once strings are blanked out.
-_INNERMOST = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
-# Deepest nesting the single-value check unfolds.
-MAX_DEPTH = 16
-
-
-def _single_value(bare: Column) -> Column:
-    """Whether bracket structure (strings blanked) is one value: collapse innermost pairs."""
-    reduced = bare
-    for _ in range(MAX_DEPTH):
-        reduced = F.regexp_replace(reduced, _INNERMOST, "0")
-    return reduced.rlike(r"^[ \t\n\r]*0[ \t\n\r]*$")
-
-
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` stops after the first value, so text after the object
-    is checked here, with string literals blanked out: brackets must balance;
-    a closing bracket may only be followed by a comma, another closer or the
-    end; and where a closer is followed by a comma (arrays of objects, or two
-    objects joined by a comma) the structure must collapse to a single value.
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so the text is parsed wrapped two ways: as ``{"v": text}`` and as
+    ``[text]``. Anything after the object breaks one of them: a ``}`` closes
+    the array form early, a ``]`` the object form, and a comma either adds a
+    second array element or leaves the object form without a key.
     """
-    wrapped = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    bare = F.regexp_replace(text, _STRING_LITERAL, '""')
-    balanced = (_count(bare, "{") == _count(bare, "}")) & (_count(bare, "[") == _count(bare, "]"))
-    one_value = F.when(bare.rlike(r"[}\]][ \t\n\r]*+,"), _single_value(bare)).otherwise(F.lit(True))
-    return F.when(wrapped & balanced & ~bare.rlike(_AFTER_CLOSE) & one_value, F.try_parse_json(text))
+    starts = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = as_element.isNotNull() & F.try_variant_get(as_element, "$[1]", "variant").isNull()
+    return F.when(starts & alone, F.try_variant_get(as_member, "$.v", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:
