@@ -91,3 +91,16 @@ def test_rejection_and_screening_summaries(spark, sf001):
     counts = Counter((o["ts"].date(), reasons[o["request_id"]]) for o in accepted)
     got = {(r.day, r.reason): r.orders for r in jobs.screening_summary(spark, sf001).collect()}
     assert got == dict(counts)
+
+
+def test_screened_messages_carry_the_verdict(spark, sf001):
+    screened = {r.request_id: r for r in jobs.screen_orders(spark, sf001).collect()}
+    msgs = jobs.publish_screened(spark, sf001).collect()
+    assert len(msgs) == len(screened) == len({m.request_id for m in msgs})
+    for m in msgs[:500]:
+        src = screened[m.request_id]
+        obj = json.loads(m.value)
+        assert m.key == src.country_code
+        assert (obj["order_id"], obj["status"], obj["reason"], obj["amount"]) == (
+            src.order_id, src.status, src.reason, src.amount)
+        assert _iso_to_us(obj["timestamp"]) == B.to_us(src.ts)
