@@ -126,3 +126,40 @@ def test_risk_requests(spark):
     got = {r.update_id: (r.country_code, r.is_risk) for r in V.validate_risk_updates(df).collect()}
     assert got == {0: ("US", True), 1: ("CL", False), 2: ("CO", False), 3: ("PE", True), 8: ("gt", True),
                    11: ("CO", True)}
+
+
+def _random_body(rnd):
+    """A made-up order body: random field types, then maybe one corruption."""
+    values = ["o1", "", "ÇR", "CR", "pa", "CRI", " C", "マウス", 7, -1, 0, 12.5, 1e300, True, None, [1], {"k": 1},
+              "12.5", "abc", "Infinity", "-inf", "NaN", " 3", "1e3", ".5", "5."]
+    fields = ["order_id", "user_id", "country_code", "product", "amount", "note"]
+    parts = []
+    for f in fields:
+        if rnd.random() < 0.85:
+            parts.append(f"{json.dumps(f)}: {json.dumps(rnd.choice(values), ensure_ascii=rnd.random() < 0.5)}")
+    if rnd.random() < 0.05 and parts:
+        parts.append(parts[0])                                   # a repeated key
+    text = "{" + ", ".join(parts) + "}"
+    roll = rnd.random()
+    if roll < 0.05:
+        text = text[: rnd.randrange(len(text))]                  # truncated
+    elif roll < 0.08:
+        text = text + rnd.choice(["}", "]", " x", ', {"a": 1}', ",1", "  "])
+    elif roll < 0.10:
+        text = text.replace("12.5", "NaN")
+    return text
+
+
+def test_random_bodies_follow_the_rules(spark):
+    import random
+
+    rnd = random.Random(11)
+    bodies = [_random_body(rnd) for _ in range(400)]
+    df = spark.createDataFrame([(i, at(i), 0, "CR", b) for i, b in enumerate(bodies)],
+                               "request_id long, created_at timestamp, topic_partition int, msg_key string, body string")
+    got = {(r.request_id, tuple(r.loc)): r.type for r in V.order_rejections(df).collect()}
+    expected = {(i, loc): t for i, b in enumerate(bodies) for loc, t in B.order_errors(b)}
+    assert got == expected
+    accepted = {r.request_id for r in V.validate_orders(df).collect()}
+    assert accepted == {i for i, b in enumerate(bodies) if not B.order_errors(b)}
+    assert 10 < len(accepted) < 390
