@@ -133,10 +133,16 @@ def _random_body(rnd):
     values = ["o1", "", "ÇR", "CR", "pa", "CRI", " C", "マウス", 7, -1, 0, 12.5, 1e300, True, None, [1], {"k": 1},
               "12.5", "abc", "Infinity", "-inf", "NaN", " 3", "1e3", ".5", "5."]
     fields = ["order_id", "user_id", "country_code", "product", "amount", "note"]
+    good = {"order_id": ["o1", "", "ORD-7"], "user_id": ["u1", "ü"], "country_code": ["CR", "pa", "ÇR", "zz"],
+            "product": ["Laptop", "", "マウス", "Keyboard "], "amount": [12.5, 1, "12.5", "1e3", 1e300, ".5"],
+            "note": ["x"]}
+    mutate = rnd.choice(fields) if rnd.random() < 0.5 else None
     parts = []
     for f in fields:
-        if rnd.random() < 0.85:
-            parts.append(f"{json.dumps(f)}: {json.dumps(rnd.choice(values), ensure_ascii=rnd.random() < 0.5)}")
+        if f == mutate and rnd.random() < 0.2:
+            continue                                             # key left out
+        v = rnd.choice(values) if f == mutate else rnd.choice(good[f])
+        parts.append(f"{json.dumps(f)}: {json.dumps(v, ensure_ascii=rnd.random() < 0.5)}")
     if rnd.random() < 0.05 and parts:
         parts.append(parts[0])                                   # a repeated key
     text = "{" + ", ".join(parts) + "}"
