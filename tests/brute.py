@@ -186,7 +186,7 @@ def _text(v):
         return None
     if isinstance(v, str):
         return v
-    return json.dumps(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
 def classify_record(value, published_at):
