@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, ledger batches, snapshots and lineage cuts live
-    under it, so every executor and a restarted driver can reach them.
+    under it, so every executor and a restarted driver can reach them. Only a
+    local session, whose executors share the machine, may leave it unset.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or (jdir.get() if jdir.isDefined() else None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="ordersieve-")
     if not root:
         raise ValueError("spark.checkpoint.dir must name a shared folder")
     if jdir.isEmpty():
