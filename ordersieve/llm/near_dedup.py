@@ -72,16 +72,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _pairs_with_leaders(tables: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """Each table's members paired with its leaders, where neither component nor size rules it out."""
-    small, large = F.least("size", "leader_size"), F.greatest("size", "leader_size")
-    return (tables.join(leaders, "key")
-            .where((F.col("component") != F.col("leader_component")) & (100 * small >= percent * large))
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+def _left_apart(tables: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, component) of members whose table still holds several components."""
+    named = (tables.join(labels.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    apart = named.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return named.join(apart.select("key"), "key", "left_semi").select("id", "component").distinct()
 
 
-def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 7, rows: int = 3,
-                    leaders_per_round: int = 8) -> DataFrame:
+def _pairs_by_prefix(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of members in different components that can be similar enough.
+
+    With shingles ordered by rarity, similar sets share one among the first
+    few. What can still follow the first shared one bounds the overlap, so
+    copies that each hold many edits of their own are never paired, however
+    many they are.
+    """
+    held = materialize(sets.join(members, "id").select("id", "component", F.size("shingles").alias("size"),
+                                                       F.explode("shingles").alias("shingle")), "shingles")
+    counts = materialize(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle-counts")
+    ranked = held.join(counts, "shingle", "left").groupBy("id", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
+    prefix = ranked.select("id", "component", "size", F.posexplode(
+        F.expr(f"slice(ranked, 1, size - CAST(ceil({percent} * size / 100) AS INT) + 1)")).alias("at", "entry"))
+    prefix = materialize(prefix.where("entry.n > 1").select(
+        F.col("entry.shingle").alias("shingle"), "id", "component", "size", (F.col("size") - F.col("at")).alias("rest")),
+        "prefixes")
+    most = "least(x.rest, y.rest)"
+    return (prefix.alias("x").join(prefix.alias("y"), "shingle")
+            .where(f"x.id < y.id AND x.component <> y.component "
+                   f"AND 100 * {most} >= {percent} * (x.size + y.size - {most})")
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
+def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 7, rows: int = 3) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents are linked when 100 * intersection >= percent * union of their
@@ -90,9 +114,9 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 7, rows:
     the default bands.
 
     Equal sets are one class, compared once. In each table all members are
-    compared with a leader, never with each other; members that the links
-    found so far leave apart get further leaders, until every pair that met is
-    either connected or compared. Only doc_id and text are read. A null or
+    compared with the first one, never with each other. Members of tables that
+    this leaves in several components are then joined on their rarest
+    shingles, which misses no pair of them. Only doc_id and text are read. A null or
     empty text, or one without words, has no shingles and is linked with
     nothing; rows with a null doc_id are left out, and repeated rows give
     repeated results.
@@ -120,27 +144,10 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 7, rows:
              .select(F.col("leader").alias("a"), F.col("id").alias("b")))
     links = materialize(_confirmed(pairs, sets, percent), "links")
     labels = connected_components(links)
-    tables = tables.where("id <> leader").select("key", "id", "size")
-    while True:
-        named = (tables.join(labels.withColumnRenamed("node", "id"), "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        apart = named.groupBy("key").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"),
-            *[F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.lit(i))).alias(f"l{i}")
-              for i in range(leaders_per_round)]).where("lo < hi")
-        leaders = materialize(apart.select("key", F.explode(F.array_distinct(
-            F.array(*[f"l{i}" for i in range(leaders_per_round)]))).alias("l")).select(
-                "key", F.col("l.id").alias("leader"), F.col("l.size").alias("leader_size"),
-                F.col("l.component").alias("leader_component")), "leaders")
-        if leaders.isEmpty():
-            break
-        open_tables = materialize(named.join(leaders.select("key").distinct(), "key", "left_semi"), "tables")
-        found = materialize(_confirmed(_pairs_with_leaders(open_tables, leaders, percent), sets, percent), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
-        tables = open_tables.select("key", "id", "size").join(
-            leaders.select("key", F.col("leader").alias("id")), ["key", "id"], "left_anti")
+    apart = materialize(_left_apart(tables.select("key", "id"), labels), "members")
+    more = materialize(_confirmed(_pairs_by_prefix(apart, sets, percent), sets, percent), "links")
+    if not more.isEmpty():
+        labels = connected_components(links.unionByName(more))
 
     named = materialize(classes.select("set_key", F.col("id").alias("node")).join(labels, "node", "left")
                         .select("set_key", F.coalesce("component", "node").alias("component_id")), "components")
