@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.llm.hashing import LOWER, byte_set, byte_texts, window_hashes, word_hashes
+from ordersieve.llm.hashing import LOWER, Lookup, byte_set, byte_texts, window_hashes, word_hashes
 
 #: Words of lower-case letters, digits and non-ASCII characters.
 IN_WORD = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
@@ -34,22 +34,6 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return words if size == 1 else window_hashes(words, size)
 
 
-class _Lookup:
-    """Positions of the values that are among some sorted keys."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self.maybe = np.zeros(1 << 16, bool)
-        self.maybe[self.keys >> np.uint64(48)] = True
-
-    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(positions in values, index of their key)."""
-        at = np.flatnonzero(self.maybe[values >> np.uint64(48)])
-        key = np.minimum(np.searchsorted(self.keys, values[at]), len(self.keys) - 1)
-        same = self.keys[key] == values[at]
-        return at[same], key[same]
-
-
 @dataclass
 class _Windows:
     """Windows of equal length: their words (one row each) and the item each comes from."""
@@ -79,7 +63,7 @@ def _windows_of(rows: list, window: int) -> list[_Windows]:
     return [_Windows(np.concatenate(w), np.array(i, object)) for w, i in by_length.values()]
 
 
-def _count_shingles(lookups: dict[int, _Lookup]):
+def _count_shingles(lookups: dict[int, Lookup]):
     """Occurrences in the documents of each looked-up shingle, summed per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {size: np.zeros(len(look.keys), np.int64) for size, look in lookups.items()}
@@ -95,7 +79,7 @@ def _count_shingles(lookups: dict[int, _Lookup]):
     return run
 
 
-def _find_windows(groups: list[_Windows], rarity: dict[int, np.ndarray], lookups: dict[int, _Lookup]):
+def _find_windows(groups: list[_Windows], rarity: dict[int, np.ndarray], lookups: dict[int, Lookup]):
     prepared = []
     for group in groups:
         shingles, look = group.shingles(), lookups[group.shingle]
@@ -103,7 +87,7 @@ def _find_windows(groups: list[_Windows], rarity: dict[int, np.ndarray], lookups
         offset = ranks.argmin(axis=1)
         prefix = shingles[np.arange(len(shingles)), offset]
         order = np.argsort(prefix, kind="stable")
-        prepared.append((group.words[order], group.items[order], offset[order], prefix[order], _Lookup(prefix),
+        prepared.append((group.words[order], group.items[order], offset[order], prefix[order], Lookup(prefix),
                          group.shingle))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +158,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, bl
         shingles: dict[int, list] = {}
         for group in groups:
             shingles.setdefault(group.shingle, []).append(group.shingles().ravel())
-        lookups = {size: _Lookup(np.concatenate(s)) for size, s in shingles.items()}
+        lookups = {size: Lookup(np.concatenate(s)) for size, s in shingles.items()}
         rarity = {size: np.zeros(len(look.keys), np.int64) for size, look in lookups.items()}
         if lookups:
             counts = texts.select("text").mapInArrow(_count_shingles(lookups), "size int, shingle bigint, n bigint")

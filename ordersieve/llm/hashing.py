@@ -24,7 +24,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -71,7 +71,7 @@ def word_hashes(text: bytes, in_word: np.ndarray) -> np.ndarray:
     """One hash per word of the text, in order."""
     data = np.frombuffer(text, np.uint8)
     starts, ends = word_spans(data, in_word)
-    return span_hashes(_BYTE_VALUES[data], starts, ends)
+    return span_hashes(BYTE_VALUES[data], starts, ends)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -80,6 +80,24 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return span_hashes(words, starts, starts + size)
 
 
+class Lookup:
+    """Positions of the values that are among some sorted keys."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self.maybe = np.zeros(1 << 16, bool)
+        self.maybe[self.keys >> np.uint64(48)] = True
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(positions in values, index of their key)."""
+        if not len(self.keys):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        at = np.flatnonzero(self.maybe[values >> np.uint64(48)])
+        key = np.minimum(np.searchsorted(self.keys, values[at]), len(self.keys) - 1)
+        same = self.keys[key] == values[at]
+        return at[same], key[same]
+
+
 def byte_texts(column: pa.Array) -> Iterator[bytes | None]:
     """The texts of an Arrow column as UTF-8 bytes."""
     return iter(column.cast(pa.binary()).to_pylist())

@@ -1,7 +1,7 @@
 """Document quality from a linear-chain conditional random field over lines.
 
 Every line is good or bad. A line's features, and those of its neighbours, are
-shares of byte kinds; the chain ties neighbouring labels together. A
+shares of byte kinds and of repeated words; the chain ties neighbouring labels together. A
 document's quality is the mean probability of its lines being good, weighted
 by their length.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ordersieve.llm.hashing import byte_texts
+from ordersieve.llm.hashing import BYTE_VALUES, NOT_SPACE, byte_texts, span_hashes, word_spans
 from ordersieve.llm.sampling import labelled_sample
 
 _KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\v\f", b".", b",;:", b"!", b"?",
@@ -23,7 +23,7 @@ _KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"012345
 _KIND_OF = np.full(256, len(_KINDS))
 for _i, _chars in enumerate(_KINDS):
     _KIND_OF[list(_chars)] = _i
-N_FEATURES = 3 * (len(_KINDS) + 4)
+N_FEATURES = 3 * (len(_KINDS) + 5)
 
 
 def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -35,12 +35,18 @@ def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     line = np.repeat(np.arange(len(ends)), lengths + 1)[:len(data)]
     counts = np.bincount(line * kinds + _KIND_OF[data], minlength=len(ends) * kinds).reshape(-1, kinds)
     counts[:-1, -1] -= 1  # the line feed itself
-    counts, lengths = counts[lengths > 0], lengths[lengths > 0]
+    # Words that repeat one of the two before them.
+    starts, word_ends = word_spans(data, NOT_SPACE)
+    words = span_hashes(BYTE_VALUES[data], starts, word_ends)
+    again = np.zeros(len(words), bool)
+    again[1:] = words[1:] == words[:-1]
+    again[2:] |= words[2:] == words[:-2]
+    repeats = np.bincount(line[starts[again]], minlength=len(ends))
+    counts, repeats, lengths = counts[lengths > 0], repeats[lengths > 0], lengths[lengths > 0]
     if not len(lengths):
         return np.empty((0, N_FEATURES), np.float32), lengths
-    own = np.column_stack([counts / lengths[:, None], np.log1p(lengths), lengths / (counts[:, 3] + 1.0) / 10,
-                           ]).astype(np.float32)
-    own = np.column_stack([own, np.ones(len(own), np.float32)])
+    own = np.column_stack([counts / lengths[:, None], np.log1p(lengths), lengths / (counts[:, 3] + 1) / 10,
+                           repeats / (counts[:, 3] + 1), np.ones(len(lengths))]).astype(np.float32)
     around = np.zeros((len(own) + 2, own.shape[1]), np.float32)
     around[1:-1] = own
     return np.column_stack([own, around[:-2], around[2:]]), lengths
