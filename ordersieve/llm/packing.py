@@ -14,6 +14,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from ordersieve.llm.hashing import byte_texts
 
 CACHED_WORDS = 500_000
-_word_ids: dict[str, dict[bytes, bytes]] = {}
+#: Per tokenizer file, the loaded tokenizer and the ids of words met so far; each worker keeps its own.
+_loaded: dict[str, tuple] = {}
 
 
 def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
@@ -33,20 +35,24 @@ def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
     For tokenizers that never join characters across white space: each
     distinct word is encoded once and kept for later texts.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    if tokenizer_file not in _loaded:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    known = _word_ids.setdefault(tokenizer_file, {})
+        _loaded[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
+    tokenizer, known = _loaded[tokenizer_file]
     split = [text.split() for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    if new:
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list({word for words in split for word in words})
-        encoded = Tokenizer.from_file(tokenizer_file).encode_batch_fast([w.decode() for w in new],
-                                                                        add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-    return [b"".join([known[word] for word in words]) for words in split]
+    words = set().union(*split)
+    if len(known) + len(words) > CACHED_WORDS:
+        known.clear()
+    new = list(words.difference(known))
+    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    # One array for all new words, cut at their ends.
+    ids = [e.ids for e in encoded]
+    flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+    ends = [0, *accumulate(4 * len(i) for i in ids)]
+    known.update(zip(new, map(flat.__getitem__, map(slice, ends, ends[1:]))))
+    return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def _pieces(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
