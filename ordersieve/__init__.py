@@ -7,6 +7,6 @@ keyed by ``order_id``, and summarised into dashboard reports. Every step is a
 Structured Streaming micro-batches.
 """
 
-from ordersieve.config import LedgerConfig, ScreeningConfig
+from ordersieve.config import ScreeningConfig
 
-__all__ = ["LedgerConfig", "ScreeningConfig"]
+__all__ = ["ScreeningConfig"]

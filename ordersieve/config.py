@@ -15,27 +15,16 @@ class ScreeningConfig:
     max_amount: optional price limit checked after the country rule.
     hot_user_rows: users with more orders than this are split into chunks so
     that no single task holds all of one user's orders.
-    max_hot_users: bound on the size of the hot-user list that is broadcast.
     """
 
     window_seconds: float = 60.0
     max_orders: int = 3
     max_amount: float | None = None
     hot_user_rows: int = 200_000
-    max_hot_users: int = 10_000
 
     @property
     def window_us(self) -> int:
         return int(round(self.window_seconds * 1_000_000))
 
 
-@dataclass(frozen=True)
-class LedgerConfig:
-    """Settings of the keyed order ledger."""
-
-    buckets: int = 3
-    approved_only: bool = False
-
-
 DEFAULT_SCREENING = ScreeningConfig()
-DEFAULT_LEDGER = LedgerConfig()

@@ -22,15 +22,6 @@ def finite_amount(amount: Column) -> Column:
     return F.when(is_finite(amount), amount)
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: exact sum of finite amounts, as a decimal or double column."""
-    fin = finite_amount(amount)
-    fits = F.abs(fin) < F.lit(_DECIMAL_LIMIT)
-    dec_sum = F.sum(F.when(fits, fin.cast(AMOUNT_DECIMAL)))
-    has_big = F.max(F.when(fin.isNotNull() & ~fits, F.lit(1)))
-    return F.when(has_big.isNotNull(), F.sum(fin)).otherwise(dec_sum)
-
-
 def rounded_total(amount: Column, scale: int = 2) -> Column:
     """Aggregate: exact sum of finite amounts rounded half away from zero, as double."""
     fin = finite_amount(amount)
@@ -47,5 +38,7 @@ def exact_mean(amount: Column) -> Column:
     n = F.count(fin)
     dec_sum = F.sum(F.when(fits, fin.cast(AMOUNT_DECIMAL)))
     big = F.max(F.when(fin.isNotNull() & ~fits, F.lit(1))).isNotNull()
-    dec_mean = (dec_sum.cast("decimal(38,10)") / n).cast("double")
+    # Types that leave the quotient 20 decimals, more than a double holds.
+    dec_mean = F.coalesce((dec_sum.try_cast("decimal(28,10)") / n.try_cast("decimal(10,0)")).cast("double"),
+                          dec_sum.cast("double") / n)
     return F.when(n == 0, F.lit(None).cast("double")).when(big, F.avg(fin)).otherwise(dec_mean)

@@ -103,16 +103,25 @@ def base_rows(stored_text: DataFrame) -> DataFrame:
 def upsert(base: DataFrame, records: DataFrame, version_col: str = "msg_offset") -> DataFrame:
     """Latest row per order_id: the record with the greatest ``version_col`` replaces the base row.
 
+    When the base has ``version_col`` too, a record replaces its row only if it
+    is newer, and the result keeps the column; rows without a version are
+    older than any record.
+
     Only the incoming records are reduced per key (``max_by``, a partial
     aggregate, so a hot key is combined map-side). Base rows are kept by an
     anti-join against the updated keys, so when a batch is small its key set
     is broadcast at run time and the large ledger is never shuffled.
     """
-    cols = [c for c in LEDGER_COLUMNS if c != "order_id"]
+    versioned = version_col in base.columns
+    cols = [c for c in LEDGER_COLUMNS if c != "order_id"] + [version_col] * versioned
     latest = records.groupBy("order_id").agg(
         F.max_by(F.struct(*cols), F.col(version_col).cast("long")).alias("_row"))
     latest = latest.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
-    kept = base.select(*LEDGER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti")
+    if versioned:
+        stored = base.select("order_id", F.col(version_col).alias("_stored"))
+        latest = latest.join(stored, "order_id", "left").where(
+            F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored"))).drop("_stored")
+    kept = base.select("order_id", *cols).join(latest.select("order_id"), "order_id", "left_anti")
     return kept.unionByName(latest)
 
 

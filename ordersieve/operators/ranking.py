@@ -7,8 +7,9 @@ large key spans several partitions in order. Each row's position inside its
 partition comes from ``monotonically_increasing_id`` (partition id in the
 high bits, row index in the low bits). A small table per (partition, key)
 holds the key's first index there and the number of its rows in earlier
-partitions; rank = index - first index + 1 + earlier rows. Everything stays
-in the JVM.
+partitions; rank = index - first index + 1 + earlier rows. Range partitioning
+draws new boundaries each time it runs, so the partitioned rows are written
+once, with partition and index, and every later step reads that copy.
 """
 
 from __future__ import annotations
@@ -19,19 +20,15 @@ from pyspark.sql import functions as F
 from ordersieve.session import materialize as write_once
 
 
-def rank_within_key(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank",
-                    materialize: bool = True) -> DataFrame:
+def rank_within_key(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the row's 1-based position within its key by ``order``.
 
     ``order`` must break ties (end with a unique column) for ranks to be unique.
-    ``materialize`` writes the input once to the work folder first, because range partitioning
-    reads it once to sample boundaries and again to move the rows.
     """
-    src = write_once(df, "rank-input") if materialize else df
-    staged = (src.repartitionByRange(*keys, *order)
-              .sortWithinPartitions(*keys, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()))
+    staged = write_once(df.repartitionByRange(*keys, *order)
+                        .sortWithinPartitions(*keys, *order)
+                        .withColumn("_pid", F.spark_partition_id())
+                        .withColumn("_idx", F.monotonically_increasing_id()), "ranked-partitions")
     per_part = staged.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,8 +53,11 @@ def parse_saved_state(state: DataFrame) -> DataFrame:
     k1 = F.schema_of_variant(F.try_variant_get(v, "$[1]", "variant"))
     is_num1 = k1.isin(*_INT_KINDS, "DOUBLE", "FLOAT") | k1.startswith("DECIMAL")
     is_int0 = k0.isin(*_INT_KINDS) | k0.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    anchor_us = (F.try_variant_get(v, "$[1]", "decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
-    valid = arr.isNotNull() & (F.size(arr) == 2) & is_int0 & is_num1 & anchor_us.isNotNull()
+    anchor_us = (F.try_variant_get(v, "$[1]", "decimal(38,6)").try_cast("decimal(18,6)")
+                 * F.lit(1_000_000)).try_cast("bigint")
+    # The parser ignores text after the first value.
+    alone = F.col("state").rlike(r"^[ \t\r\n]*\[[^\[\]]*\][ \t\r\n]*$")
+    valid = alone & arr.isNotNull() & (F.size(arr) == 2) & is_int0 & is_num1 & anchor_us.isNotNull()
     return state.where(valid).select(
         "user_id",
         anchor_us.alias("s_anchor_us"),
@@ -129,18 +132,21 @@ def chunk_summary(t: np.ndarray, window_us: int, max_orders: int) -> list[tuple]
 def _summaries_fn(window_us: int, max_orders: int):
     def run(batches):
         buf_user, buf_bucket, buf_t = None, None, []
+        reach = saved = _NEVER
 
         def flush():
             rows = chunk_summary(np.asarray(buf_t, dtype=np.int64), window_us, max_orders)
-            return [(buf_user, buf_bucket, *r) for r in rows]
+            return [(buf_user, buf_bucket, *r) for r in rows
+                    if r[0] is None or r[0] < reach or r[0] < saved and (r[1] is None or saved <= r[1])]
 
         for pdf in batches:
             out = []
-            for u, b, t in zip(pdf["user_id"].tolist(), pdf["_bucket"].tolist(), pdf["_t"].tolist()):
+            for u, b, t, r, s in zip(*(pdf[c].tolist() for c in ("user_id", "_bucket", "_t", "_reach", "_saved"))):
                 if (u, b) != (buf_user, buf_bucket):
                     if buf_t:
                         out.extend(flush())
                     buf_user, buf_bucket, buf_t = u, b, []
+                    reach, saved = r, s
                 buf_t.append(t)
             if out:
                 yield pd.DataFrame(out, columns=_SUMMARY_COLS)
@@ -149,6 +155,8 @@ def _summaries_fn(window_us: int, max_orders: int):
     return run
 
 
+#: Stands for no time, so that the columns stay whole numbers.
+_NEVER = -(1 << 62)
 _SUMMARY_COLS = ["user_id", "_bucket", "lo", "hi", "exit_anchor", "exit_count", "is_pass", "n"]
 _SUMMARY_SCHEMA = ("user_id string, _bucket long, lo long, hi long, exit_anchor long, "
                    "exit_count long, is_pass boolean, n long")
@@ -239,23 +247,21 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
         base = write_once(base, "velocity-input")
     sort_cols = ["_t", "request_id"] if order == "time" else ["request_id"]
 
-    stats = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    # At most max_hot_users rows reach the driver: the list of users to split.
-    hot_rows_list = (stats.where(F.col("_n") > cfg.hot_user_rows)
-                     .orderBy(F.desc("_n"), "user_id").limit(cfg.max_hot_users).collect())
+    # A user above the limit has that many rows, so this list is a small fraction of the input.
+    hot_ids = write_once(base.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+                         .where(F.col("_n") > cfg.hot_user_rows), "hot-users")
+    hot_total = hot_ids.agg(F.sum("_n")).first()[0]
+    hot_ids = hot_ids.select("user_id")
     saved_df = saved if saved is not None else spark.createDataFrame(
         [], "user_id string, s_anchor_us long, s_count long")
     cold_cols = ["user_id", F.lit(0).cast("long").alias("_bucket"),
                  F.col("s_anchor_us").alias("_v_anchor"), F.col("s_count").alias("_v_count")]
 
-    if hot_rows_list:
-        hot = spark.createDataFrame([(r["user_id"],) for r in hot_rows_list], "user_id string")
-        hot_ids = F.broadcast(hot)
+    if hot_total:
         # Cut hot users by count, not by time: range partitioning samples the
         # rows so each partition (a chunk) holds about hot_user_rows orders,
         # whatever bursts the user has. The assignment is written once so
         # every pass sees the same chunks.
-        hot_total = sum(int(r["_n"]) for r in hot_rows_list)
         parts = max(1, -(-hot_total // cfg.hot_user_rows))
         hot_keyed = write_once(
             base.join(hot_ids, "user_id", "left_semi")
@@ -267,7 +273,15 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
         keyed = hot_keyed.unionByName(cold_keyed)
 
         # Phases 1 and 2 run on hot users only.
-        hot_input = hot_keyed.select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols]))
+        # A chunk's entry state is anchored at an earlier order of the user or
+        # is the saved one, so only those entries need a summary row.
+        earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        reach = (hot_keyed.groupBy("user_id", "_bucket").agg(F.max("_t").alias("_last"))
+                 .withColumn("_reach", F.coalesce(F.max("_last").over(earlier), F.lit(_NEVER)))
+                 .join(saved_df.select("user_id", F.col("s_anchor_us").alias("_saved")), "user_id", "left")
+                 .select("user_id", "_bucket", "_reach", F.coalesce("_saved", F.lit(_NEVER)).alias("_saved")))
+        hot_input = hot_keyed.select("user_id", "_bucket", *dict.fromkeys(["_t", *sort_cols])).join(
+            reach, ["user_id", "_bucket"])
         summaries = (hot_input.repartition("user_id", "_bucket")
                      .sortWithinPartitions("user_id", "_bucket", *sort_cols)
                      .mapInPandas(_summaries_fn(W, M), _SUMMARY_SCHEMA))
@@ -287,7 +301,10 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
 
     real = keyed.withColumns({
         "_virtual": F.lit(False), "_v_anchor": F.lit(None).cast("long"), "_v_count": F.lit(None).cast("long")})
-    virtual = entries.withColumn("_virtual", F.lit(True))
+    # Whole numbers stay free of nulls: pandas would turn the column into floats and change large ids.
+    virtual = entries.withColumn("_virtual", F.lit(True)).withColumns(
+        {f.name: F.lit(0).cast(f.dataType) for f in real.schema.fields
+         if isinstance(f.dataType, T.IntegralType) and f.name not in entries.columns})
     stream = real.unionByName(virtual, allowMissingColumns=True)
 
     out_fields = [T.StructField(f.name, f.dataType, True) for f in real.schema.fields]

@@ -9,6 +9,8 @@ folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ordersieve.plans import flow as FL
 from ordersieve.plans import intake as IN
 from ordersieve.plans import messages as MS
 from ordersieve.plans import refresh as RF
-from ordersieve.session import ensure_utc, new_work_dir
+from ordersieve.session import ensure_utc, materialize, new_work_dir
 from ordersieve.sources import snapshots as SN
 from ordersieve.sources import streams as ST
 from ordersieve.sources import tables as TB
@@ -155,8 +157,8 @@ def validate_orders(spark: SparkSession, d: str) -> DataFrame:
 
 
 def order_rejections(spark: SparkSession, d: str) -> DataFrame:
-    """One row per failing field check of each rejected order message."""
-    return V.order_rejections(TB.order_intake(spark, d))
+    """One row per failing field check of each rejected order message, as written to the quarantine."""
+    return materialize(V.order_rejections(TB.order_intake(spark, d)), "rejected-orders")
 
 
 def rejection_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -246,15 +248,15 @@ def normalize_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def skip_malformed(spark: SparkSession, d: str) -> DataFrame:
-    """Screened records that cannot become ledger rows, with the first failing check."""
+    """Screened records that cannot become ledger rows, with the first failing check, as written to the quarantine."""
     ensure_utc(spark)
-    return LG.skip_malformed(TB.screened_feed(spark, d))
+    return materialize(LG.skip_malformed(TB.screened_feed(spark, d)), "malformed-records")
 
 
 def upsert_orders(spark: SparkSession, d: str) -> DataFrame:
-    """The stored ledger with every screened record upserted by order_id."""
+    """The stored ledger with every screened record upserted by order_id, written as its new version."""
     ensure_utc(spark)
-    return LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d))
+    return materialize(LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d)), "ledger-version")
 
 
 def approved_only_ledger(spark: SparkSession, d: str) -> DataFrame:
@@ -286,7 +288,8 @@ def drain_and_refresh(spark: SparkSession, d: str) -> DataFrame:
 def create_ledger(spark: SparkSession, d: str, buckets: int = 3) -> DataFrame:
     """Create the bucketed ledger table when absent; an existing table is returned unchanged."""
     ensure_utc(spark)
-    table = "order_ledger_table"
+    # One table per ledger folder.
+    table = "order_ledger_" + hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:16]
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, path=TB.table_path(d, "order_ledger"), source="parquet")
     return LG.create_ledger(spark, table, new_work_dir(spark, "ledger-table"), buckets)
@@ -497,7 +500,7 @@ def velocity_state_after(spark: SparkSession, d: str) -> DataFrame:
     """Per-user velocity counters after all accepted orders, as saved for a restart."""
     saved = _saved(spark, d)
     scored = VE.anchored_velocity(_nonrisky(spark, d).select("request_id", "user_id", "ts"), saved=saved)
-    return VE.final_state(scored, saved)
+    return materialize(VE.final_state(scored, saved), "velocity-state")
 
 
 def _velocity_stream_job(spark: SparkSession, d: str, evict_after_seconds: float | None,

@@ -27,9 +27,8 @@ def publish_accepted_orders(accepted: DataFrame, out_path: str | None = None) ->
     """Messages with their 1-based position within the key; optionally written in order."""
     msgs = rank_within_key(accepted_messages(accepted), ["key"], ["ts", "seq"], "position")
     if out_path is not None:
-        # Rows stay range-partitioned on (key, ts, seq); sorting within each
-        # partition writes every key's messages in order.
-        msgs.sortWithinPartitions("key", "ts", "seq").write.mode("overwrite").parquet(out_path)
+        # Files follow each other in the order of (key, ts, seq), and so do the messages in each.
+        msgs.repartitionByRange("key", "ts", "seq").sortWithinPartitions("key", "ts", "seq").write.mode("overwrite").parquet(out_path)
         return msgs.sparkSession.read.parquet(out_path).select("seq", "key", "value", "ts", "position")
     return msgs.select("seq", "key", "value", "ts", "position")
 

@@ -1,19 +1,21 @@
 """Versioned report snapshots that readers see only when complete.
 
-Each refresh writes its reports under ``data/v=<version>/<name>`` and then a
-manifest row per report under ``manifest/v=<version>``. Readers take the
-newest version present in the manifest, so a version whose writes were cut
-off is never read, and readers never mix versions.
+Each attempt at a refresh writes its reports to a folder of its own and then a
+manifest row per report, with that folder, under ``manifest/v=<version>``.
+Readers take the newest version present in the manifest, so an attempt that
+was cut off is never read, and a version never changes once it is published.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.timestamps import to_iso_utc
+from ordersieve.sources.streams import path_exists
 
 REPORT_SCHEMAS = {
     "analytics_by_country": "country_code string, total_revenue double",
@@ -24,6 +26,9 @@ REPORT_SCHEMAS = {
 }
 
 
+MANIFEST_SCHEMA = "snapshot string, rows bigint, folder string"
+
+
 def _latest_version(spark: SparkSession, root: str) -> int | None:
     try:
         row = spark.read.parquet(f"{root}/manifest").agg(F.max("v")).first()
@@ -35,19 +40,20 @@ def _latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def publish_snapshots(reports: dict[str, DataFrame], root: str, version: int | None = None) -> DataFrame:
-    """Write the reports as one new version; returns (snapshot, rows) from the manifest."""
+    """Write the reports as one new version, unless it is published already; returns its (snapshot, rows)."""
     spark = next(iter(reports.values())).sparkSession
     if version is None:
         latest = _latest_version(spark, root)
         version = max(int(time.time() * 1000), (latest or 0) + 1)
-    counts = []
-    for name, df in reports.items():
-        path = f"{root}/data/v={version}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(counts, "snapshot string, rows bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest/v={version}")
-    return spark.read.parquet(f"{root}/manifest/v={version}")
+    manifest = f"{root}/manifest/v={version}"
+    if not path_exists(spark, f"{manifest}/_SUCCESS"):
+        counts, attempt = [], uuid.uuid4().hex[:12]
+        for name, df in reports.items():
+            folder = f"data/v={version}/{attempt}/{name}"
+            df.write.parquet(f"{root}/{folder}")
+            counts.append((name, spark.read.parquet(f"{root}/{folder}").count(), folder))
+        spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(manifest)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).select("snapshot", "rows")
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,7 +61,11 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     version = _latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], REPORT_SCHEMAS[name])
-    return spark.read.schema(REPORT_SCHEMAS[name]).parquet(f"{root}/data/v={version}/{name}")
+    entry = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest/v={version}").where(
+        F.col("snapshot") == name).first()
+    if entry is None:
+        return spark.createDataFrame([], REPORT_SCHEMAS[name])
+    return spark.read.schema(REPORT_SCHEMAS[name]).parquet(f"{root}/{entry.folder}")
 
 
 def snapshot_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -25,16 +25,16 @@ def read_message_stream(spark: SparkSession, path: str, schema: str, *, transpor
                         max_files_per_trigger: int | None = None, kafka_options: dict | None = None) -> DataFrame:
     """A message topic as a streaming DataFrame, from the earliest position.
 
-    Files: unreadable files are logged and skipped (``ignoreCorruptFiles``).
+    An unreadable file, or offsets that Kafka no longer holds, fail the batch,
+    which a restart reads again: no record is skipped in silence.
     Kafka: ``key``/``value`` bytes plus offsets; callers decode the value.
     """
     if transport == "kafka":
         # Topics may have few partitions; splitting offset ranges spreads the
         # JSON decoding over all cores without a shuffle.
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false",
-                "minPartitions": str(spark.sparkContext.defaultParallelism), **(kafka_options or {})}
+        opts = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism), **(kafka_options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.schema(schema).option("ignoreCorruptFiles", "true")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(file_glob(path))

@@ -30,15 +30,16 @@ class LedgerStore:
     ``base/v=N`` holds the ledger with every batch up to N folded in (N = -1
     for the starting table); ``batches/batch_id=M`` holds one micro-batch of
     records. The current ledger is the newest complete base plus the batches
-    after it. ``compact`` writes a new base version, hashed by order_id, and
-    never touches a version that readers may be using.
+    after it. Rows keep the version of the record they came from, so an old
+    record that is delivered again never replaces a newer row, compacted or
+    not. ``compact`` writes a new base version, hashed by order_id, and never
+    touches a version that readers may be using.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version_col: str = "msg_offset", buckets: int = 3):
+    def __init__(self, spark: SparkSession, root: str, version_col: str = "msg_offset"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version_col = version_col
-        self.buckets = buckets
 
     @property
     def base_path(self) -> str:
@@ -62,7 +63,8 @@ class LedgerStore:
     def ensure_base(self, rows: DataFrame) -> None:
         """Store the starting ledger once; an existing base is left untouched."""
         if self.base_version() is None:
-            rows.select(*LG.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.base_path}/v=-1")
+            (rows.select(*LG.LEDGER_COLUMNS, F.lit(None).cast("bigint").alias(self.version_col))
+             .write.mode("overwrite").parquet(f"{self.base_path}/v=-1"))
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         records.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
@@ -74,8 +76,12 @@ class LedgerStore:
         return self.spark.read.schema(schema).parquet(*[f"{self.batches_path}/batch_id={b}" for b in ids])
 
     def current(self) -> DataFrame:
+        """The ledger with every complete batch applied."""
+        return self._versioned().select(*LG.LEDGER_COLUMNS)
+
+    def _versioned(self) -> DataFrame:
         v = self.base_version()
-        base = self.spark.read.parquet(f"{self.base_path}/v={v}").select(*LG.LEDGER_COLUMNS)
+        base = self.spark.read.parquet(f"{self.base_path}/v={v}")
         schema = RECORD_SCHEMA.replace("msg_offset", self.version_col)
         return LG.upsert(base, self.records(v, schema), self.version_col)
 
@@ -86,8 +92,8 @@ class LedgerStore:
         if not batches or batches[-1] <= (v if v is not None else -1):
             return v
         target = batches[-1]
-        rows = self.current()
-        (rows.repartition(self.buckets, "order_id").sortWithinPartitions("order_id")
+        # The shuffle's partition count, or adaptive execution, sizes the tasks by the ledger.
+        (self._versioned().repartition("order_id").sortWithinPartitions("order_id")
          .write.mode("overwrite").parquet(f"{self.base_path}/v={target}"))
         return target
 
