@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -25,34 +26,72 @@ from pyspark.sql import functions as F
 from ordersieve.llm.hashing import byte_texts
 
 CACHED_WORDS = 500_000
-#: Per tokenizer file, the loaded tokenizer and the ids of words met so far; each worker keeps its own.
-_loaded: dict[str, tuple] = {}
+_encoders: dict[str, WordEncoder] = {}
 
+#: Signs between a letter or digit and white space.
+_LAST_SIGNS = re.compile(rb"(?<=[a-z0-9])([.,;:!?|#$%&*]+)(?=[ \n])")
 
-def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
-    """Token ids of each text as unsigned little-endian 32-bit integers.
 
-    For tokenizers that never join characters across white space: each
-    distinct word is encoded once and kept for later texts.
+def _words(text: bytes) -> list[bytes]:
+    """Words in lower case, the signs at their ends apart, so that fewer of them differ."""
+    if b"<|" in text:  # could be a special token's string, which has its case and signs
+        return text.split()
+    return _LAST_SIGNS.sub(rb" \1", text.lower()).split()
+
+
+class WordEncoder:
+    """Token ids of texts, with each distinct word encoded once and kept for later texts.
+
+    For tokenizers that ignore case and never join characters across white
+    space, or letters and signs. Ids are unsigned little-endian 32-bit integers.
     """
-    if tokenizer_file not in _loaded:
+
+    def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        _loaded[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
-    tokenizer, known = _loaded[tokenizer_file]
-    split = [text.split() for text in texts]
-    words = set().union(*split)
-    if len(known) + len(words) > CACHED_WORDS:
-        known.clear()
-    new = list(words.difference(known))
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    # One array for all new words, cut at their ends.
-    ids = [e.ids for e in encoded]
-    flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-    ends = [0, *accumulate(4 * len(i) for i in ids)]
-    known.update(zip(new, map(flat.__getitem__, map(slice, ends, ends[1:]))))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        # A word of letters ends with its one word-end token, so many can share a call.
+        plain = [i for i, t in enumerate(texts) if t.isalpha()] if self.ends_word.any() else []
+        lines = [" ".join(texts[i] for i in plain[at:at + 1000]) for at in range(0, len(plain), 1000)]
+        flat = self._flat(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+        ends = np.flatnonzero(self.ends_word[flat]) + 1
+        if len(ends) != len(plain):
+            raise ValueError("the tokenizer splits words of letters")
+        self._keep([words[i] for i in plain], flat, ends.tolist())
+        rest = sorted(set(range(len(words))).difference(plain))
+        encoded = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        self._keep([words[i] for i in rest], self._flat(encoded), list(accumulate(len(e) for e in encoded)))
+
+    @staticmethod
+    def _flat(encoded: list) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+
+    def _keep(self, words: list[bytes], flat: np.ndarray, ends: list[int]) -> None:
+        data = flat.tobytes()
+        self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(words, [0, *ends], ends))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = [_words(text) for text in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known.clear()
+        self._learn(list(words.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
+    """Token ids of each text; a worker keeps one encoder per tokenizer."""
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _encoders[tokenizer_file].encode(texts)
 
 
 def _pieces(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
