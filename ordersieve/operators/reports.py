@@ -245,6 +245,20 @@ def screening_summary(screened: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), rounded_total(F.col("amount")).alias("total_amount")))
 
 
+def resent_orders(screened: DataFrame) -> DataFrame:
+    """Order ids in more than one screened message, and whether their contents or verdict changed.
+
+    Only partial aggregates, so an id that a third of all messages share is combined before it moves.
+    """
+    version = F.struct("user_id", "country_code", "product", "amount")
+    ends = F.struct("request_id", "amount", "reason")
+    found = screened.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct(version).alias("versions"),
+        F.min_by(ends, "request_id").alias("first"), F.max_by(ends, "request_id").alias("last")).where("messages > 1")
+    return found.select("order_id", "messages", "versions", *[
+        F.col(f"{end}.{c}").alias(f"{end}_{c}") for c in ("request_id", "amount", "reason") for end in ("first", "last")])
+
+
 def encode_records(ledger: DataFrame) -> DataFrame:
     """Each ledger row as a JSON object; nulls written as null, time as ISO UTC."""
     amount = F.when(finite_amount(F.col("amount")).isNotNull(), F.col("amount"))

@@ -460,6 +460,15 @@ def velocity_check(spark: SparkSession, d: str) -> DataFrame:
     return VE.velocity_check(_nonrisky(spark, d))
 
 
+def velocity_hot_user_chunks(spark: SparkSession, d: str, hot_user_rows: int = 200_000) -> DataFrame:
+    """Velocity verdicts for a log in which one account never stops ordering, from saved counters of any time."""
+    ensure_utc(spark)
+    accepted = V.validate_orders(TB.order_intake(spark, d, "bot_intake"))
+    nonrisky = R.risk_country_lookup(accepted, _seeded(spark, d)).where(~F.col("is_risk"))
+    saved = VE.parse_saved_state(TB.velocity_state(spark, d, "bot_state"))
+    return VE.velocity_check(nonrisky, ScreeningConfig(hot_user_rows=hot_user_rows), saved=saved)
+
+
 def calendar_minute_velocity(spark: SparkSession, d: str) -> DataFrame:
     """Velocity variant counting orders per UTC calendar minute."""
     return VE.calendar_minute_velocity(_nonrisky(spark, d))
@@ -470,6 +479,11 @@ def screen_orders(spark: SparkSession, d: str) -> DataFrame:
     return SC.screen_orders(_accepted(spark, d), _seeded(spark, d))
 
 
+def resent_order_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Orders sent more than once, with their first and last amount and verdict by arrival."""
+    return RP.resent_orders(screen_orders(spark, d))
+
+
 def enrich_orders(spark: SparkSession, d: str) -> DataFrame:
     """Screened orders as the screener passes them on, with the screening time."""
     return SC.enrich_orders(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))

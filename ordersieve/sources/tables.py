@@ -36,9 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_intake(spark: SparkSession, data_dir: str, table: str = "order_intake") -> DataFrame:
     """Raw order messages: request_id, created_at, topic_partition, msg_key, body."""
-    return spread_small_input(read_table(spark, data_dir, "order_intake")).select(
+    return spread_small_input(read_table(spark, data_dir, table)).select(
         F.col("request_id").cast("bigint"),
         F.col("created_at").cast("timestamp"),
         F.col("topic_partition").cast("int"),
@@ -83,6 +83,6 @@ def risk_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("body").cast("string"))
 
 
-def velocity_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "velocity_state").select(
+def velocity_state(spark: SparkSession, data_dir: str, table: str = "velocity_state") -> DataFrame:
+    return read_table(spark, data_dir, table).select(
         F.col("user_id").cast("string"), F.col("state").cast("string"))

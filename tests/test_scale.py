@@ -104,3 +104,23 @@ def test_average_ticket_keeps_all_digits(spark):
     from ordersieve.functions.money import exact_mean
     amounts = spark.createDataFrame([(100.0,), (0.0,), (0.0,)], "amount double")
     assert amounts.agg(exact_mean(F.col("amount"))).first()[0] == 100 / 3
+
+
+def test_busy_account_gets_the_same_verdicts_in_chunks(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    whole = jobs.velocity_hot_user_chunks(spark, folder)
+    chunked = jobs.velocity_hot_user_chunks(spark, folder, hot_user_rows=150)
+    assert whole.count() > 1_000 and whole.exceptAll(chunked).isEmpty() and chunked.exceptAll(whole).isEmpty()
+
+
+def test_resent_orders_equal_a_plain_grouping(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = jobs.screen_orders(spark, folder).toPandas().sort_values("request_id")
+    want = {}
+    for order_id, own in rows.groupby("order_id"):
+        if len(own) > 1:
+            ends = own.iloc[[0, -1]]
+            want[order_id] = (len(own), len(own[["user_id", "country_code", "product", "amount"]].drop_duplicates()),
+                              *ends.request_id, *ends.amount, *ends.reason)
+    got = {r[0]: tuple(r[1:]) for r in jobs.resent_order_audit(spark, folder).collect()}
+    assert want and got == want
