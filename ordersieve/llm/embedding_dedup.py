@@ -46,14 +46,15 @@ def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _visits(centres: np.ndarray, min_cosine: float, deviations: float):
-    """Each vector once per cell that may hold a partner; home marks its own cell.
+    """Each vector once per cell that may hold a partner; home marks its own cell, visited lists all.
 
     Two linked vectors are at most a chord of length sqrt(2 - 2 * min_cosine)
     apart. Across a border, one direction of many, that chord has a standard
-    deviation of its length over the root of the dimension.
+    deviation of its length over the root of the dimension. One of the two is
+    within half of it from the border, so it suffices that vectors visit from there.
     """
     gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    reach = min(1.0, deviations / np.sqrt(centres.shape[1])) * np.sqrt(2 - 2 * min_cosine) + 1e-9
+    reach = min(1.0, deviations / np.sqrt(centres.shape[1])) * np.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -63,39 +64,53 @@ def _visits(centres: np.ndarray, min_cosine: float, deviations: float):
             home = near.argmax(axis=1)
             behind = near[np.arange(len(near)), home][:, None] - near
             row, cell = np.nonzero(behind <= gaps[home] * reach)
-            yield frame.iloc[row].assign(cell=cell, home=home[row])
+            visited = np.split(cell, np.searchsorted(row, np.arange(1, len(frame))))
+            yield frame.iloc[row].assign(cell=cell, home=home[row], visited=[visited[r] for r in row])
     return run
 
 
+def _counted_elsewhere(visited: list[np.ndarray], home: np.ndarray, cell: int) -> np.ndarray:
+    """(visitor of this cell's own vectors, row) pairs that also meet in the row's home, a cell of lower number."""
+    lower = np.unique(home[home < cell])
+    # The last column stands for homes from this cell on.
+    meets = np.zeros((len(visited), len(lower) + 1), bool)
+    for i, cells in enumerate(visited):
+        meets[i, :-1] = np.isin(lower, cells)
+    return meets[:, np.where(home < cell, np.searchsorted(lower, home), len(lower))]
+
+
 def _compare(min_cosine: float):
     """Links between two blocks of a cell, or within one, as counts and spanning links.
 
-    A pair is counted in the home cell of its smaller vector only, so pairs
-    that meet in several cells count once.
+    A cell's own vectors are compared with all its visitors. A pair that meets
+    in the home cells of both counts in the one of lower number only.
     """
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id", kind="stable")
-        ids, home, block = (frame[c].to_numpy() for c in ("id", "home", "block"))
-        copies, cell = frame["copies"].to_numpy(), frame["cell"].iloc[0]
-        one, other = frame["one"].iloc[0], frame["other"].iloc[0]
+        ids, home, block, copies = (frame[c].to_numpy() for c in ("id", "home", "block", "copies"))
+        cell, one, other = (frame[c].iloc[0] for c in ("cell", "one", "other"))
         units = np.stack(frame["unit"])
         left = np.flatnonzero(home == cell)
         linked = units[left] @ units.T >= min_cosine
-        linked &= ids[None, :] > ids[left][:, None]
+        linked &= (home != cell)[None, :] | (ids[None, :] > ids[left][:, None])
         if one != other:
             linked &= block[None, :] != block[left][:, None]
+        rows = np.flatnonzero(linked.any(axis=1))
+        linked, left = linked[rows], left[rows]
+        linked &= ~_counted_elsewhere([frame["visited"].iloc[i] for i in left], home, cell)
+        right = np.flatnonzero(linked.any(axis=0))
+        linked = linked[:, right]
         n = np.zeros(len(ids), np.int64)
-        n[left] += linked @ copies
-        n += copies[left] @ linked
+        n[left] += linked @ copies[right]
+        n[right] += copies[left] @ linked
         # Smallest linked vector on either side, until nothing changes: one link per vector spans the group.
         low = np.arange(len(ids))
         while True:
             before = low.copy()
-            rows, columns = linked.any(axis=1), linked.any(axis=0)
-            least = np.where(linked, low[None, :], len(ids)).min(axis=1, initial=len(ids))
-            low[left[rows]] = np.minimum(low[left[rows]], least[rows])
+            least = np.where(linked, low[right][None, :], len(ids)).min(axis=1, initial=len(ids))
+            low[left] = np.minimum(low[left], least)
             least = np.where(linked, low[left][:, None], len(ids)).min(axis=0, initial=len(ids))
-            low[columns] = np.minimum(low[columns], least[columns])
+            low[right] = np.minimum(low[right], least)
             if (low == before).all():
                 break
         found = n > 0
@@ -104,16 +119,17 @@ def _compare(min_cosine: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, sample: int = 50_000,
-                           cell_vectors: int = 2_000, max_cells: int = 4_096, block: int = 1_000,
+                           cell_vectors: int = 2_000, max_cells: int = 4_096, block: int = 1_500,
                            border_deviations: float = 4.0) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors with equal, non-null labels are linked when their cosine is at
     least ``min_cosine``; component_id is the smallest vec_id reachable and
     kept marks it. Centres are fitted on at most ``sample`` vectors; all
-    vectors are compared. A vector visits every cell whose border is within
-    ``border_deviations`` standard deviations of a link's extent. Equal vectors are compared once and counted as often
-    as they occur.
+    vectors are compared. There are as many cells as leave one about
+    ``cell_vectors`` vectors of a label. A link across a border is found when
+    its extent there is within ``border_deviations`` standard deviations.
+    Equal vectors are compared once and counted as often as they occur.
 
     Only vec_id, embedding and label are read. Vectors that are null, empty,
     zero or hold null or non-finite components link with nothing, as do null
@@ -126,20 +142,23 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
     classes = materialize(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                           "classes")
     members = units.join(classes, ["label", "unit"]).select("vec_id", "id", "copies")
-    total = classes.count()
+    # Size of the label that a vector has on average, so that few large labels count and many small ones don't.
+    sizes = classes.groupBy("label").count().agg(
+        F.sum("count").alias("total"), F.sum(F.col("count").cast("double") * F.col("count")).alias("squares")).first()
     fitted = classes.orderBy(F.xxhash64("id")).limit(sample).select("unit").toPandas()["unit"]
-    if total:
+    if sizes["total"]:
         points = np.stack(fitted)
-        centres = spherical_kmeans(points, max(1, min(max_cells, len(points), total // cell_vectors)))
+        cells = int(sizes["squares"] / sizes["total"] / cell_vectors)
+        centres = spherical_kmeans(points, max(1, min(max_cells, len(points), cells)))
         placed = materialize(classes.mapInPandas(
             _visits(centres, min_cosine, border_deviations),
-            "label string, unit array<double>, id bigint, copies bigint, cell int, home int"), "cells")
-        cells = materialize(placed.groupBy("label", "cell").agg(
+            "label string, unit array<double>, id bigint, copies bigint, cell int, home int, visited array<int>"), "cells")
+        cell_sizes = materialize(placed.groupBy("label", "cell").agg(
             F.ceil(F.count("*") / block).cast("int").alias("blocks")), "cell-sizes")
-        spread = placed.join(cells, ["label", "cell"]).withColumn(
+        spread = placed.join(cell_sizes, ["label", "cell"]).withColumn(
             "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         meetings = spread.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            "label", "cell", "id", "unit", "copies", "home", "block",
+            "label", "cell", "id", "unit", "copies", "home", "visited", "block",
             F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
         found = materialize(meetings.groupBy("label", "cell", "one", "other").applyInPandas(
             _compare(min_cosine), "id bigint, n bigint, to bigint"), "links")
