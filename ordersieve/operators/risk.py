@@ -100,6 +100,14 @@ def update_risk_countries(accepted_updates: DataFrame) -> DataFrame:
     return accepted_updates.select("update_id", F.lit("updated").alias("status"), "country_code", "is_risk")
 
 
+def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every request in the change log; none before the first append."""
+    schema = "update_id bigint, posted_at timestamp, country_code string, is_risk boolean"
+    if not path_exists(spark, f"{log_path}/_SUCCESS"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log_path)
+
+
 def append_to_change_log(accepted_updates: DataFrame, log_path: str) -> DataFrame:
     """Append requests not yet in the change log (by update_id); return the whole log.
 

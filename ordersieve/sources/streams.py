@@ -1,7 +1,7 @@
 """Streaming sources and file-system helpers.
 
 The order and screened topics are read with Structured Streaming. In
-production the transport is Kafka (``transport="kafka"``); offline the same
+production they are Kafka topics; offline the same
 messages are Parquet files read as a file stream. Either way each source has
 its own checkpoint, so the screener and the drain keep separate positions.
 """
@@ -9,6 +9,8 @@ its own checkpoint, so the screener and the drain keep separate positions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INTAKE_SCHEMA = "request_id bigint, created_at timestamp, topic_partition int, msg_key string, body string"
 SCREENED_SCHEMA = "msg_offset bigint, msg_partition int, msg_key string, published_at timestamp, value string"
@@ -21,19 +23,37 @@ def file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_message_stream(spark: SparkSession, path: str, schema: str, *, transport: str = "files",
-                        max_files_per_trigger: int | None = None, kafka_options: dict | None = None) -> DataFrame:
-    """A message topic as a streaming DataFrame, from the earliest position.
+def kafka_messages(records: DataFrame, schema: str) -> DataFrame:
+    """Kafka's records (key, value, partition, offset, timestamp) as the columns of ``schema``.
+
+    The number of a message joins its offset and partition: it is unique in the
+    topic and grows within a partition, so the latest record of a key keeps the
+    greatest one.
+    """
+    number = F.shiftleft(F.col("offset").cast("bigint"), 16).bitwiseOR(F.col("partition").cast("bigint"))
+    sent, partition, key, text = (F.col("timestamp"), F.col("partition").cast("int"), F.col("key").cast("string"),
+                                  F.col("value").cast("string"))
+    columns = {"request_id": number, "created_at": sent, "topic_partition": partition, "body": text,
+               "msg_offset": number, "published_at": sent, "msg_partition": partition, "value": text, "msg_key": key}
+    return records.select(*[columns[name].alias(name) for name in T.StructType.fromDDL(schema).names])
+
+
+def read_message_stream(spark: SparkSession, path: str, schema: str, *, max_files_per_trigger: int | None = None,
+                        kafka_options: dict | None = None) -> DataFrame:
+    """A message topic as a streaming DataFrame with the columns of ``schema``, from the earliest position.
+
+    With ``kafka_options`` (at least ``kafka.bootstrap.servers``) ``path`` names
+    a Kafka topic, otherwise a folder or file of Parquet messages.
 
     An unreadable file, or offsets that Kafka no longer holds, fail the batch,
     which a restart reads again: no record is skipped in silence.
-    Kafka: ``key``/``value`` bytes plus offsets; callers decode the value.
     """
-    if transport == "kafka":
+    if kafka_options:
         # Topics may have few partitions; splitting offset ranges spreads the
         # JSON decoding over all cores without a shuffle.
-        opts = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism), **(kafka_options or {})}
-        return spark.readStream.format("kafka").options(**opts).load()
+        opts = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism),
+                "subscribe": path, **kafka_options}
+        return kafka_messages(spark.readStream.format("kafka").options(**opts).load(), schema)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

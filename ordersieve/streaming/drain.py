@@ -123,9 +123,11 @@ def drain_batch_fn(store: LedgerStore, quarantine_path: str, approved_only: bool
 def start_drain(spark: SparkSession, feed_path: str, store: LedgerStore, work: str, *,
                 approved_only: bool = False, max_files_per_trigger: int | None = None,
                 after_batch: Callable[[DataFrame, int], None] | None = None,
-                available_now: bool = True, processing_time: str = "3 seconds", compact_every: int | None = None):
+                available_now: bool = True, processing_time: str = "3 seconds", compact_every: int | None = None,
+                kafka_options: dict | None = None):
     """Start the drain query; its checkpoint under ``work`` holds the consumed positions."""
-    stream = read_message_stream(spark, feed_path, SCREENED_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = read_message_stream(spark, feed_path, SCREENED_SCHEMA, max_files_per_trigger=max_files_per_trigger,
+                                 kafka_options=kafka_options)
     writer = (stream.writeStream.foreachBatch(drain_batch_fn(store, f"{work}/quarantine", approved_only, after_batch,
                                                              compact_every))
               .option("checkpointLocation", f"{work}/checkpoint"))

@@ -11,11 +11,13 @@
    verdict keyed by country.
 
 Both queries checkpoint their positions, so a stop and restart repeats and
-loses no verdict.
+loses no verdict. ``screen_forever`` runs them in turns: the scorer only ever
+sees whole tagged batches, and takes each user's orders by arrival.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,8 @@ from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
 from ordersieve.operators import risk as R
 from ordersieve.operators import validation as V
 from ordersieve.operators.velocity import parse_saved_state
-from ordersieve.sources.streams import INTAKE_SCHEMA, path_exists, read_message_stream, run_to_completion
+from ordersieve.sources.streams import (INTAKE_SCHEMA, path_exists, read_message_stream, run_to_completion,
+                                        write_messages)
 from ordersieve.streaming.velocity_stream import velocity_stream
 
 TAGGED_SCHEMA = ("request_id bigint, ts timestamp, order_id string, user_id string, country_code string, "
@@ -55,34 +58,41 @@ def tag_batch_fn(work: str, risk_list: Callable[[], tuple[DataFrame, DataFrame]]
     return handle
 
 
-def publish_batch_fn(work: str):
-    """foreachBatch body of the scorer: store verdicts and publish them as messages."""
+def publish_batch_fn(work: str, topic: str | None = None, kafka_options: dict | None = None):
+    """foreachBatch body of the scorer: store verdicts and publish them as messages.
+
+    With a ``topic`` they also go to Kafka, where a retried batch may repeat its
+    messages; the ledger keeps one record per order.
+    """
     from ordersieve.plans.messages import screened_messages
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         screened = batch.select(*SCREENED_COLUMNS).persist()
         try:
             screened.write.mode("overwrite").parquet(f"{work}/screened/batch_id={int(batch_id)}")
-            screened_messages(screened).write.mode("overwrite").parquet(
-                f"{work}/published/batch_id={int(batch_id)}")
+            messages = screened_messages(screened)
+            write_messages(messages, f"{work}/published/batch_id={int(batch_id)}", mode="overwrite")
+            if topic is not None:
+                write_messages(messages, topic, transport="kafka", kafka_options=kafka_options)
         finally:
             screened.unpersist()
     return handle
 
 
 def start_tagger(spark: SparkSession, intake_path: str, work: str,
-                 risk_list: Callable[[], tuple[DataFrame, DataFrame]], max_files_per_trigger: int | None = None):
-    stream = read_message_stream(spark, intake_path, INTAKE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+                 risk_list: Callable[[], tuple[DataFrame, DataFrame]], max_files_per_trigger: int | None = None,
+                 kafka_options: dict | None = None):
+    stream = read_message_stream(spark, intake_path, INTAKE_SCHEMA, max_files_per_trigger=max_files_per_trigger,
+                                 kafka_options=kafka_options)
     return (stream.writeStream.foreachBatch(tag_batch_fn(work, risk_list))
             .option("checkpointLocation", f"{work}/checkpoint-tagger").trigger(availableNow=True).start())
 
 
 def start_scorer(spark: SparkSession, work: str, saved_state: DataFrame | None,
-                 cfg: ScreeningConfig = DEFAULT_SCREENING, max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(TAGGED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    tagged = reader.parquet(f"{work}/tagged/batch_id=*")
+                 cfg: ScreeningConfig = DEFAULT_SCREENING, topic: str | None = None,
+                 kafka_options: dict | None = None):
+    # No limit on files: it could cut a tagged batch apart and take a user's orders out of turn.
+    tagged = spark.readStream.schema(TAGGED_SCHEMA).parquet(f"{work}/tagged/batch_id=*")
     rows = tagged.withColumns({"_t": F.unix_micros("ts"), "_skip": F.col("is_risk")})
     if saved_state is not None:
         rows = rows.join(parse_saved_state(saved_state), "user_id", "left")
@@ -92,20 +102,37 @@ def start_scorer(spark: SparkSession, work: str, saved_state: DataFrame | None,
     out = scored.withColumn(
         "reason", F.when(F.col("_skip"), F.lit("RISK_COUNTRY")).otherwise(F.col("_verdict"))
     ).withColumn("status", F.when(F.col("reason") == "OK", F.lit("APPROVED")).otherwise(F.lit("BLOCKED")))
-    return (out.writeStream.foreachBatch(publish_batch_fn(work))
+    return (out.writeStream.foreachBatch(publish_batch_fn(work, topic, kafka_options))
             .option("checkpointLocation", f"{work}/checkpoint-scorer").trigger(availableNow=True).start())
 
 
 def screen_order_stream(spark: SparkSession, intake_path: str, work: str,
                         risk_list: Callable[[], tuple[DataFrame, DataFrame]],
                         saved_state: DataFrame | None = None, cfg: ScreeningConfig = DEFAULT_SCREENING,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, topic: str | None = None,
+                        kafka_options: dict | None = None) -> DataFrame:
     """Run both queries over all available messages and return every verdict."""
-    run_to_completion(start_tagger(spark, intake_path, work, risk_list, max_files_per_trigger))
+    run_to_completion(start_tagger(spark, intake_path, work, risk_list, max_files_per_trigger, kafka_options))
     if path_exists(spark, f"{work}/tagged"):
-        run_to_completion(start_scorer(spark, work, saved_state, cfg, max_files_per_trigger))
+        run_to_completion(start_scorer(spark, work, saved_state, cfg, topic, kafka_options))
     if not path_exists(spark, f"{work}/screened"):
         return spark.createDataFrame([], ", ".join([
             "request_id bigint", "order_id string", "user_id string", "country_code string", "product string",
             "amount double", "ts timestamp", "status string", "reason string"]))
     return spark.read.parquet(f"{work}/screened/batch_id=*").select(*SCREENED_COLUMNS)
+
+
+def screen_forever(spark: SparkSession, intake_path: str, work: str,
+                   risk_list: Callable[[], tuple[DataFrame, DataFrame]], saved_state: DataFrame | None = None, *,
+                   interval: float = 3.0, cycles: int | None = None, **options) -> None:
+    """Screen new messages every ``interval`` seconds, without end or for a number of cycles.
+
+    A restart with the same ``work`` folder goes on where the last run stopped,
+    velocity counters included. ``options`` are those of ``screen_order_stream``.
+    """
+    done = 0
+    while cycles is None or done < cycles:
+        if done:
+            time.sleep(interval)
+        screen_order_stream(spark, intake_path, work, risk_list, saved_state, **options)
+        done += 1

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ordersieve import cli
 from ordersieve.config import ScreeningConfig
 from ordersieve.operators import ledger as LG
 from ordersieve.operators import risk as R
@@ -127,3 +128,39 @@ def test_idle_users_state_expires_on_event_time(spark, tmp_path):
     assert max(state_rows) == 2 and state_rows[-1] == 1, state_rows
     got = {r.request_id: r._verdict for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {1: "OK", 2: "OK", 3: "OK", 4: "OK"}
+
+
+def test_kafka_records_become_messages(spark):
+    # Records as the Kafka source gives them, made up for the test.
+    raw = spark.createDataFrame(
+        [(bytearray(b"CR"), bytearray('{"a": "é"}'.encode()), "orders", 3, 70_000, "2025-03-30 00:00:01"),
+         (None, None, "orders", 4, 70_000, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp string",
+    ).withColumn("timestamp", F.to_timestamp("timestamp"))
+    for schema in (ST.INTAKE_SCHEMA, ST.SCREENED_SCHEMA):
+        got = ST.kafka_messages(raw, schema)
+        want = spark.createDataFrame([], schema)
+        assert got.dtypes == want.dtypes
+    rows = ST.kafka_messages(raw, ST.INTAKE_SCHEMA).orderBy("request_id").collect()
+    assert [(r.topic_partition, r.msg_key, r.body) for r in rows] == [(3, "CR", '{"a": "é"}'), (4, None, None)]
+    assert rows[0].request_id < rows[1].request_id
+    assert V.decode_orders(ST.kafka_messages(raw, ST.INTAKE_SCHEMA)).count() == 2
+
+
+def test_screen_command_goes_on_where_it_stopped(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    intake = spark.read.parquet(f"{data}/order_intake.parquet")
+    src, work = str(tmp_path / "intake"), str(tmp_path / "work")
+    middle = intake.agg(F.expr("percentile(request_id, 0.5)")).first()[0]
+    cli.main(["risk", data, work])
+    for half in (intake.where(F.col("request_id") <= middle), intake.where(F.col("request_id") > middle)):
+        half.write.mode("append").parquet(src)
+        cli.main(["screen", src + "/", work, data, "--cycles", "1"])
+    ref = SC.screen_with_risk_history(
+        V.validate_orders(intake), R.seed_risk_countries(spark.read.parquet(f"{data}/risk_flags.parquet")),
+        V.validate_risk_updates(spark.read.parquet(f"{data}/risk_updates.parquet")),
+        saved=VE.parse_saved_state(spark.read.parquet(f"{data}/velocity_state.parquet")), order="arrival")
+    got = spark.read.parquet(f"{work}/screened/batch_id=*")
+    assert len(list((tmp_path / "work" / "screened").glob("batch_id=*"))) == 2
+    assert sorted((r.request_id, r.reason) for r in got.collect()) == sorted(
+        (r.request_id, r.reason) for r in ref.collect())
