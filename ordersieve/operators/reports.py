@@ -214,12 +214,17 @@ def recent_orders_view(ledger: DataFrame, column: str | None = None, value=None)
 
 def kpi_tiles(ledger: DataFrame) -> DataFrame:
     """The three KPI tiles with their threshold bands, from one ledger version."""
-    rev = kpi_total_revenue(ledger).select(F.lit("total_revenue").alias("kpi"), F.col("total_revenue").alias("value"))
-    orders = kpi_total_orders(ledger).select(F.lit("total_orders").alias("kpi"),
-                                             F.col("total_orders").cast("double").alias("value"))
+    # Revenue and orders come from one scan.
+    approved = F.when(F.col("status") == "APPROVED", F.col("amount"))
+    totals = ledger.groupBy("country_code").agg(
+        rounded_total(approved).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    ).agg(F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
+          F.coalesce(F.sum("orders").cast("double"), F.lit(0.0)).alias("total_orders"))
+    sums = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(kpi).alias("kpi"), F.col(kpi).alias("value")) for kpi in ("total_revenue", "total_orders")])))
     ticket = kpi_average_ticket(ledger).select(F.lit("average_ticket").alias("kpi"),
                                                F.col("average_ticket").alias("value"))
-    tiles = rev.unionByName(orders).unionByName(ticket)
+    tiles = sums.unionByName(ticket)
     band = F.when(F.col("kpi") == "total_revenue", L.band(F.col("value"), L.KPI_STEPS["total_revenue"])) \
         .when(F.col("kpi") == "total_orders", L.band(F.col("value"), L.KPI_STEPS["total_orders"])) \
         .otherwise(L.band(F.col("value"), L.KPI_STEPS["average_ticket"]))

@@ -15,6 +15,7 @@ from ordersieve.operators import validation as V
 from ordersieve.operators.screening import screen_orders
 from ordersieve.plans.intake import intake_orders
 from ordersieve.plans.refresh import refresh_once
+from ordersieve.session import materialize
 from ordersieve.streaming.screener import screen_order_stream
 
 
@@ -41,12 +42,13 @@ def order_flow(spark: SparkSession, intake: DataFrame, intake_path: str,
 
     ``risk_list`` returns (seeded list, accepted change requests) and is
     called for every micro-batch. Returns the final ledger (latest record per
-    order_id, greatest request_id winning over the stored rows).
+    order_id, greatest request_id winning over the stored rows). A run with the
+    ``work`` folder of an earlier one screens only the messages that came since.
     """
     intake_orders(intake, publish_path=f"{work}/orders-topic", quarantine_path=f"{work}/intake-quarantine") \
         .write.mode("overwrite").parquet(f"{work}/receipts")
 
     screened = screen_order_stream(spark, intake_path, f"{work}/screener", risk_list, saved_state, cfg)
-    ledger = LG.upsert(LG.base_rows(stored_ledger), screened_to_records(screened), "request_id")
+    ledger = materialize(LG.upsert(LG.base_rows(stored_ledger), screened_to_records(screened), "request_id"), "flow-ledger")
     refresh_once(ledger, f"{work}/snapshots")
     return ledger

@@ -217,12 +217,15 @@ def approved_revenue_slice(spark: SparkSession, d: str) -> DataFrame:
     return FL.approved_revenue_slice(TB.order_intake(spark, d), TB.risk_flags(spark, d))
 
 
-def order_flow(spark: SparkSession, d: str) -> DataFrame:
-    """The whole flow: intake, streaming screening, upsert into the ledger, report refresh; returns the ledger."""
+def order_flow(spark: SparkSession, d: str, work: str | None = None) -> DataFrame:
+    """The whole flow: intake, streaming screening, upsert into the ledger, report refresh; returns the ledger.
+
+    With the ``work`` folder of a run that stopped, it goes on from there.
+    """
     ensure_utc(spark)
     return FL.order_flow(spark, TB.order_intake(spark, d), TB.table_path(d, "order_intake"),
                          _live_risk_list(spark, d), TB.velocity_state(spark, d),
-                         TB.stored_ledger(spark, d), new_work_dir(spark, "order-flow"))
+                         TB.stored_ledger(spark, d), work or new_work_dir(spark, "order-flow"))
 
 
 # Drain and ledger ---------------------------------------------------------------
@@ -492,7 +495,9 @@ def enrich_orders(spark: SparkSession, d: str) -> DataFrame:
 def publish_screened(spark: SparkSession, d: str) -> DataFrame:
     """Every screened order written as a JSON message keyed by country."""
     screened = SC.screen_orders(_accepted(spark, d), _seeded(spark, d))
-    return MS.publish_screened(screened, new_work_dir(spark, "screened-topic"))
+    topic = new_work_dir(spark, "screened-topic")
+    MS.publish_screened(screened, topic)
+    return spark.read.parquet(topic)
 
 
 def screening_with_risk_history(spark: SparkSession, d: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators import reports as RP
+from ordersieve.session import materialize
 from ordersieve.sources import snapshots as S
 
 log = logging.getLogger(__name__)
@@ -74,8 +75,8 @@ def saved_report(spark: SparkSession, name: str, view: str = "order_ledger") ->
 def ledger_sql_reports(spark: SparkSession, view: str = "order_ledger", timings: dict | None = None) -> DataFrame:
     """The three saved queries stacked as (report, group_value, value).
 
-    When ``timings`` is given, each query is executed once and its elapsed
-    seconds recorded there.
+    When ``timings`` is given, each query is run and written once, and its
+    elapsed seconds are recorded there.
     """
     parts = []
     for name, key, val in (("revenue_by_country", "country_code", "total_revenue"),
@@ -84,7 +85,7 @@ def ledger_sql_reports(spark: SparkSession, view: str = "order_ledger", timings:
         df = saved_report(spark, name, view)
         if timings is not None:
             t0 = time.perf_counter()
-            df.write.format("noop").mode("overwrite").save()
+            df = materialize(df, name.replace("_", "-"))
             timings[name] = time.perf_counter() - t0
             log.info("saved query %s took %.3f s", name, timings[name])
         parts.append(df.select(F.lit(name).alias("report"), F.col(key).alias("group_value"),
