@@ -1,6 +1,6 @@
 import random
 
-from brute import contamination, near_groups, passages
+from direct_answers import contamination, near_groups, passages
 
 from ordersieve.llm.decontaminate import decontaminate
 from ordersieve.llm.line_dedup import patience_match, remove_shared_lines

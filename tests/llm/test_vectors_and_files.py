@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
-from brute import groups
+from direct_answers import groups
 
 from ordersieve.llm.embedding_dedup import near_duplicate_vectors
 from ordersieve.llm.packing import best_fit, pack_documents
