@@ -105,12 +105,12 @@ def _pairs_by_prefix(members: DataFrame, sets: DataFrame, percent: int) -> DataF
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 7, rows: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, percent: int = 85, bands: int = 9, rows: int = 3) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents are linked when 100 * intersection >= percent * union of their
     shingle sets; component_id is the smallest doc_id reachable by links.
-    Pairs at the threshold meet in a table with probability above 0.997 for
+    Pairs at the threshold meet in a table with probability above 0.9995 for
     the default bands.
 
     Equal sets are one class, compared once. In each table all members are
