@@ -133,6 +133,25 @@ def upsert_orders(stored_text: DataFrame, feed: DataFrame, approved_only: bool =
     return upsert(base_rows(stored_text), records)
 
 
+def ledger_differences(ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """Orders whose latest record the ledger lacks ("missing") or holds with other values ("different").
+
+    ``differing`` names the columns that differ; a null equals only a null.
+    A replay of the record at ``msg_offset`` mends the row.
+    """
+    cols = ("user_id", "country_code", "product", "amount", "status", "timestamp")
+    latest = records.groupBy("order_id").agg(F.max_by(F.struct("msg_offset", *cols), "msg_offset").alias("_new"))
+    both = latest.join(ledger.select("order_id", F.struct(*cols).alias("_old")), "order_id", "left")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in cols]))
+    missing = F.col("_old").isNull()
+    return both.select(
+        "order_id", F.when(missing, "missing").otherwise("different").alias("problem"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(changed).alias("differing"),
+        F.col("_new.msg_offset").alias("msg_offset"),
+    ).where((F.col("problem") == "missing") | (F.size("differing") > 0))
+
+
 def scan_ledger(ledger_rows: DataFrame, view: str = "order_ledger") -> DataFrame:
     """Register the ledger rows as a SQL view for the reports and return them."""
     ledger_rows.createOrReplaceTempView(view)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordersieve.functions.money import rounded_total
 from ordersieve.operators.joins import broadcast_if_small
 from ordersieve.sources.streams import path_exists
 
@@ -95,6 +96,33 @@ def risk_lookup_as_of(orders: DataFrame, seeded: DataFrame, accepted_updates: Da
     )
 
 
+def risk_periods(seeded: DataFrame, accepted_updates: DataFrame) -> DataFrame:
+    """Per country, the longest periods [valid_from, valid_to) with one flag.
+
+    The seeded flag opens with a null valid_from; the last period has a null
+    valid_to. A request that repeats the current flag opens no period, and of
+    requests posted at the same time only the last counts.
+    """
+    posted = accepted_updates.groupBy("country_code", F.col("posted_at").alias("valid_from")).agg(
+        F.max_by("is_risk", "update_id").alias("is_risk"))
+    flags = seeded.select("country_code", F.lit(None).cast("timestamp").alias("valid_from"), "is_risk").unionByName(posted)
+    w = Window.partitionBy("country_code").orderBy(F.asc_nulls_first("valid_from"))
+    changes = flags.withColumn("_before", F.lag("is_risk").over(w)).where(~F.col("_before").eqNullSafe(F.col("is_risk")))
+    return changes.select("country_code", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), "is_risk")
+
+
+def risk_list_history(orders: DataFrame, seeded: DataFrame, accepted_updates: DataFrame) -> DataFrame:
+    """Each risk period with the number and amount of the orders made in it; periods without orders stay."""
+    periods = risk_periods(seeded, accepted_updates)
+    made = orders.select(F.col("country_code").alias("_cc"), "ts", "amount")
+    inside = ((F.col("_cc") == F.col("country_code")) & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ts")))
+              & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
+    touched = made.join(broadcast_if_small(periods), inside).select(*periods.columns, "amount", F.lit(1).alias("_n"))
+    opened = periods.select("*", F.lit(None).cast("double").alias("amount"), F.lit(0).alias("_n"))
+    return touched.unionByName(opened).groupBy(*periods.columns).agg(
+        F.sum("_n").alias("orders"), F.coalesce(rounded_total(F.col("amount")), F.lit(0.0)).alias("amount"))
+
+
 def update_risk_countries(accepted_updates: DataFrame) -> DataFrame:
     """Echo of each accepted request, as the change-request endpoint answers."""
     return accepted_updates.select("update_id", F.lit("updated").alias("status"), "country_code", "is_risk")

@@ -25,6 +25,10 @@ user's first chunk. The result is identical to one sequential scan per user.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
+from ordersieve.functions.money import rounded_total
 from ordersieve.session import materialize as write_once
 
 OK = "OK"
@@ -332,6 +337,26 @@ def velocity_check(nonrisky: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING
         "request_id", "user_id", "ts", "anchor", "verdict")
 
 
+def velocity_backtest(orders: DataFrame, windows: Iterable[int] = (30, 60, 120), limits: Iterable[int] = (2, 3, 5),
+                      cfg: ScreeningConfig = DEFAULT_SCREENING) -> DataFrame:
+    """What each pair of window (seconds) and order limit would have blocked, one row per pair.
+
+    The orders are written once; every setting starts from empty counters.
+    """
+    orders = write_once(orders.select("request_id", "user_id", "ts", "amount"), "velocity-input")
+    blocked = F.col("verdict") == HIGH_VELOCITY
+
+    def outcome(window: int, limit: int) -> DataFrame:
+        setting = replace(cfg, window_seconds=window, max_orders=limit)
+        return anchored_velocity(orders, setting, materialize=False).agg(
+            F.lit(window).alias("window_s"), F.lit(limit).alias("max_orders"),
+            F.count_if(~blocked).alias("approved"), F.count_if(blocked).alias("blocked"),
+            F.count_distinct(F.when(blocked, F.col("user_id"))).alias("blocked_users"),
+            F.coalesce(rounded_total(F.when(blocked, F.col("amount"))), F.lit(0.0)).alias("blocked_amount"))
+
+    return reduce(DataFrame.unionByName, [outcome(w, m) for w in windows for m in limits])
+
+
 def final_state(scored: DataFrame, saved: DataFrame | None = None, order: str = "time") -> DataFrame:
     """Per-user (count, anchor) after the last order, keeping untouched saved state.
 

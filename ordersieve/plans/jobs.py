@@ -262,6 +262,13 @@ def upsert_orders(spark: SparkSession, d: str) -> DataFrame:
     return materialize(LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d)), "ledger-version")
 
 
+def ledger_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Screened orders that the ledger lacks or holds with other values, as after a lost write."""
+    ensure_utc(spark)
+    records = LG.normalize_records(TB.screened_feed(spark, d), distinct=False)
+    return LG.ledger_differences(TB.typed_ledger(TB.stored_ledger(spark, d)), records)
+
+
 def approved_only_ledger(spark: SparkSession, d: str) -> DataFrame:
     """As upsert_orders, storing only records whose status is APPROVED."""
     ensure_utc(spark)
@@ -444,6 +451,11 @@ def current_risk_list(spark: SparkSession, d: str) -> DataFrame:
     return R.current_risk_list(_seeded(spark, d), _updates(spark, d))
 
 
+def risk_list_history(spark: SparkSession, d: str) -> DataFrame:
+    """When each country was on or off the risk list, and the orders and money each period touched."""
+    return R.risk_list_history(_accepted(spark, d), _seeded(spark, d), _updates(spark, d))
+
+
 def risk_country_lookup(spark: SparkSession, d: str) -> DataFrame:
     """Risk flag of each accepted order against the seeded list."""
     flagged = R.risk_country_lookup(_accepted(spark, d), _seeded(spark, d))
@@ -463,6 +475,11 @@ def velocity_check(spark: SparkSession, d: str) -> DataFrame:
     return VE.velocity_check(_nonrisky(spark, d))
 
 
+def velocity_rule_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """What other windows and limits of the velocity rule would have blocked on past orders."""
+    return VE.velocity_backtest(_nonrisky(spark, d))
+
+
 def velocity_hot_user_chunks(spark: SparkSession, d: str, hot_user_rows: int = 200_000) -> DataFrame:
     """Velocity verdicts for a log in which one account never stops ordering, from saved counters of any time."""
     ensure_utc(spark)
