@@ -58,15 +58,19 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
-        # A word of letters ends with its one word-end token, so many can share a call.
+        # A word of letters mostly ends with its one word-end token, so many can share a call.
         plain = [i for i, t in enumerate(texts) if t.isalpha()] if self.ends_word.any() else []
-        lines = [" ".join(texts[i] for i in plain[at:at + 1000]) for at in range(0, len(plain), 1000)]
-        flat = self._flat(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))
-        ends = np.flatnonzero(self.ends_word[flat]) + 1
-        if len(ends) != len(plain):
-            raise ValueError("the tokenizer splits words of letters")
-        self._keep([words[i] for i in plain], flat, ends.tolist())
-        rest = sorted(set(range(len(words))).difference(plain))
+        rest = set(range(len(words))).difference(plain)
+        lines = [plain[at:at + 1000] for at in range(0, len(plain), 1000)]
+        joined = [" ".join(texts[i] for i in line) for line in lines]
+        for line, encoded in zip(lines, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            flat = self._flat([encoded])
+            ends = np.flatnonzero(self.ends_word[flat]) + 1
+            if len(ends) == len(line):
+                self._keep([words[i] for i in line], flat, ends.tolist())
+            else:  # Some letters become several signs, such as the first of 'İstanbul' in lower case.
+                rest.update(line)
+        rest = sorted(rest)
         encoded = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
         self._keep([words[i] for i in rest], self._flat(encoded), list(accumulate(len(e) for e in encoded)))
 

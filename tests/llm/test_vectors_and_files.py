@@ -80,6 +80,7 @@ def test_packing_holds_every_token_once(documents, sample_docs, length):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Made-up texts with odd spaces, signs and a special token's string.
     docs = sample_docs + [(10_000, None), (10_001, ""), (10_002, "a b c 'S they'll <|endoftext|>x É é \x1c z"),
+                          (10_004, "near İstanbul and İzmir"),
                           (10_003, " ".join(random.Random(1).choices("ab cd-ef 12,5 ÄÖ".split(" "), k=9000)))]
     pieces = pack_documents(documents(docs), path, length=length, group_docs=100).toPandas()
     tokenizer = Tokenizer.from_file(path)
