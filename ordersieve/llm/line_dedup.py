@@ -2,8 +2,9 @@
 
 The first document that holds a line stands for all its holders. Each later
 holder is aligned with it by patience diff, and the aligned common blocks are
-deleted from the later document. Lines in few documents find the overlaps; a
-line in a third of all documents still costs one pair per holder.
+deleted from the later document. A line in a third of all documents thus costs
+one pair per holder. Where the line still stands in several documents, because
+they hold it in another order than the first, the next of them take its place.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ def patience_match(a: list[int], b: list[int], anchors: set[int]) -> list[int]:
 
     Lines of ``anchors`` that occur once on either side anchor the alignment:
     the longest run of them that is in order on both sides is kept, and the
-    gaps between are aligned the same way. Equal lines next to a gap's ends
-    always match.
+    gaps between are aligned the same way. In a gap without such lines, the
+    repeated ones anchor it, first with first, second with second. Equal lines
+    next to a gap's ends always match.
     """
     matched = []
     todo = [(0, len(a), 0, len(b))]
@@ -41,11 +43,16 @@ def patience_match(a: list[int], b: list[int], anchors: set[int]) -> list[int]:
             matched.append(b1)
         if a0 == a1 or b0 == b1:
             continue
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {x: i for i, x in enumerate(a[a0:a1], a0) if x in anchors and in_a[x] == 1 and in_b.get(x) == 1}
+        in_b = Counter(x for x in b[b0:b1] if x in anchors)
+        places = {}
+        for i, x in enumerate(a[a0:a1], a0):
+            if x in in_b:
+                places.setdefault(x, []).append(i)
+        once = {x: at for x, at in places.items() if len(at) == in_b[x] == 1}
+        left = {x: iter(at) for x, at in (once or places).items()}
         tails, ends, before = [], [], {}
         for j in range(b0, b1):
-            i = place.get(b[j])
+            i = next(left.get(b[j], iter(())), None)
             if i is not None:
                 k = bisect_left(tails, i)
                 before[(i, j)] = ends[k - 1] if k else None
@@ -114,13 +121,49 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_lines", "n_removed", "text", *batch.schema.names[3:]])
 
 
+def _deleted_lines(sequences: DataFrame, held: DataFrame, min_words: int) -> DataFrame:
+    """(row_key, deleted): positions of the lines that each document shares with earlier ones."""
+    earlier = sequences.select(F.col("row_key").alias("first"), F.col("lines").alias("first_lines"))
+    later = sequences.select("row_key", "lines", "words")
+    shared = held.groupBy("line").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    standing = materialize(held.join(shared.select("line"), "line").withColumn("met", F.lit(False)), "shared-lines")
+    found = held.sparkSession.createDataFrame([], "row_key bigint, deleted array<int>")
+    turn = 0
+    while True:
+        # One first holder per line and group. More groups each time, so that few turns are needed
+        # even when many holders keep a line.
+        group = F.pmod(F.xxhash64("row_key"), F.lit(max(1, 2 ** (turn - 1))))
+        last = standing.groupBy("line").agg(F.max("doc_id").alias("last"))
+        firsts = materialize(standing.where("not met").groupBy("line", group.alias("group"))
+                             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).join(last, "line")
+                             .where("first.doc_id < last").select("line", "first"), "first-holders")
+        if firsts.isEmpty():
+            return found.groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_list("deleted"))).alias("deleted"))
+        pairs = materialize(standing.join(firsts, "line").where("doc_id > first.doc_id")
+                            .select("row_key", F.col("first.row_key").alias("first")).distinct(), "pairs")
+        deleted = materialize(
+            pairs.join(earlier, "first").join(later, "row_key").select("row_key", "first_lines", "lines", "words")
+            .mapInArrow(_align(min_words), "row_key bigint, deleted array<int>").where(F.size("deleted") > 0)
+            .groupBy("row_key").agg(F.flatten(F.collect_set("deleted")).alias("deleted")), "deleted")
+        found = found.unionByName(deleted)
+        gone = deleted.select("row_key", F.explode("deleted").alias("at")).distinct()
+        done = firsts.select("line", F.col("first.row_key").alias("row_key"), F.lit(True).alias("done"))
+        standing = materialize(
+            standing.join(gone, ["row_key", "at"], "left_anti").join(done, ["line", "row_key"], "left")
+            .select("line", "row_key", "doc_id", "at", (F.col("met") | F.col("done").isNotNull()).alias("met")),
+            "shared-lines")
+        turn += 1
+
+
 def remove_shared_lines(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
     """One row per row of docs: doc_id, n_lines, n_removed, text and docs' other columns.
 
     Two documents are aligned when they share a line of at least ``min_words``
     words and one of them is the first (smallest doc_id) to hold it. From the
     later one, aligned blocks with such a line are deleted; the first copy of
-    every line stays. Lines are equal when their words are.
+    every line stays. Holders that keep the line are aligned with the next of
+    them, until each has met all earlier ones. Documents are always aligned as
+    they came, with all their lines. Lines are equal when their words are.
 
     A null text stays null and an empty one stays empty; rows with a null
     doc_id are neither changed nor aligned. Other columns are passed on;
@@ -132,18 +175,9 @@ def remove_shared_lines(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
     sequences = materialize(texts.mapInArrow(
         _lines, "row_key bigint, doc_id bigint, lines array<bigint>, words array<bigint>")
         .dropDuplicates(["row_key"]), "lines")
-    held = sequences.select("row_key", "doc_id", F.explode(F.arrays_zip("lines", "words")).alias("line")).where(
-        F.col("line.words") >= min_words).select("row_key", "doc_id", F.col("line.lines").alias("line"))
-    firsts = materialize(held.groupBy("line").agg(F.min(F.struct("doc_id", "row_key")).alias("first"),
-                                                  F.max("doc_id").alias("last"))
-                         .where("first.doc_id < last").select("line", "first"), "first-holders")
-    pairs = materialize(held.join(firsts, "line").where("doc_id > first.doc_id")
-                        .select("row_key", F.col("first.row_key").alias("first")).distinct(), "pairs")
-    earlier = sequences.select(F.col("row_key").alias("first"), F.col("lines").alias("first_lines"))
-    later = sequences.select("row_key", "lines", "words")
-    deleted = (pairs.join(earlier, "first").join(later, "row_key").select("row_key", "first_lines", "lines", "words")
-               .mapInArrow(_align(min_words), "row_key bigint, deleted array<int>").where(F.size("deleted") > 0)
-               .groupBy("row_key").agg(F.flatten(F.collect_set("deleted")).alias("deleted")))
+    held = sequences.select("row_key", "doc_id", F.posexplode(F.arrays_zip("lines", "words")).alias("at", "line")).where(
+        F.col("line.words") >= min_words).select("row_key", "doc_id", "at", F.col("line.lines").alias("line"))
+    deleted = _deleted_lines(sequences, held, min_words)
     rest = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema)
     return (docs.select(key, "doc_id", "text", *others).join(deleted, "row_key", "left")
             .select("doc_id", "text", "deleted", *others)

@@ -118,6 +118,17 @@ def test_shared_lines_leave_the_later_document(documents):
     assert remove_shared_lines(documents([])).collect() == []
 
 
+def test_lines_that_the_first_holder_repeats_or_reorders_stay_once(documents):
+    def around(*lines):
+        return "\n".join([prose(12), *lines, prose(12)])
+    twice, a, b = prose(14), [prose(12) for _ in range(3)], [prose(13) for _ in range(2)]
+    docs = [(1, around(twice, prose(12), twice)), *[(i, around(twice)) for i in range(2, 6)],
+            (10, around(*a, *b)), *[(i, around(*b, *a)) for i in range(11, 15)]]
+    rows = {r.doc_id: r for r in remove_shared_lines(documents(docs)).collect()}
+    assert {d: r.n_removed for d, r in rows.items()} == {
+        1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 10: 0, 11: 3, 12: 5, 13: 5, 14: 5}
+
+
 def test_first_copy_of_every_long_line_stays(documents, sample_docs):
     def long_lines(texts):
         return {tuple(line.split()) for t in texts if t for line in t.split("\n") if len(line.split()) >= 10}
