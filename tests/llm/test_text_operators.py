@@ -129,6 +129,14 @@ def test_lines_that_the_first_holder_repeats_or_reorders_stay_once(documents):
         1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 10: 0, 11: 3, 12: 5, 13: 5, 14: 5}
 
 
+def test_passages_of_short_lines_leave_the_later_document(documents):
+    verse = "\n".join(prose(n) for n in (8, 4, 7, 8, 3, 8))
+    docs = [(1, verse), (2, verse), (3, f"{prose(6)}\n{prose(5)}\n{verse}\n{prose(7)}"), (4, "just\nsix words\nin three lines"),
+            (5, "just\nsix words\nin three lines")]
+    rows = {r.doc_id: r for r in remove_shared_lines(documents(docs)).collect()}
+    assert {d: r.n_removed for d, r in rows.items()} == {1: 0, 2: 6, 3: 6, 4: 0, 5: 0}
+
+
 def test_first_copy_of_every_long_line_stays(documents, sample_docs):
     def long_lines(texts):
         return {tuple(line.split()) for t in texts if t for line in t.split("\n") if len(line.split()) >= 10}
