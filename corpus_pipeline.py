@@ -41,8 +41,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """The first document of each group whose members share four fifths of their shingles."""
+    return _without(docs, near_duplicates(docs, percent=80, bands=12).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
