@@ -45,16 +45,15 @@ def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame[["vec_id", "label"]].assign(unit=units).dropna(subset=["unit"])
 
 
-def _visits(centres: np.ndarray, min_cosine: float, deviations: float):
+def _visits(centres: np.ndarray, min_cosine: float):
     """Each vector once per cell that may hold a partner; home marks its own cell, visited lists all.
 
     Two linked vectors are at most a chord of length sqrt(2 - 2 * min_cosine)
-    apart. Across a border, one direction of many, that chord has a standard
-    deviation of its length over the root of the dimension. One of the two is
-    within half of it from the border, so it suffices that vectors visit from there.
+    apart. A border between them cuts that chord, so one of the two is within
+    half of it from the border, and it suffices that vectors visit from there.
     """
     gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    reach = min(1.0, deviations / np.sqrt(centres.shape[1])) * np.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
+    reach = np.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -119,16 +118,14 @@ def _compare(min_cosine: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, sample: int = 50_000,
-                           cell_vectors: int = 2_000, max_cells: int = 4_096, block: int = 1_500,
-                           border_deviations: float = 4.0) -> DataFrame:
+                           cell_vectors: int = 2_000, max_cells: int = 4_096, block: int = 1_500) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors with equal, non-null labels are linked when their cosine is at
     least ``min_cosine``; component_id is the smallest vec_id reachable and
     kept marks it. Centres are fitted on at most ``sample`` vectors; all
     vectors are compared. There are as many cells as leave one about
-    ``cell_vectors`` vectors of a label. A link across a border is found when
-    its extent there is within ``border_deviations`` standard deviations.
+    ``cell_vectors`` vectors of a label. No link across a border is missed.
     Equal vectors are compared once and counted as often as they occur.
 
     Only vec_id, embedding and label are read. Vectors that are null, empty,
@@ -151,7 +148,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
         cells = int(sizes["squares"] / sizes["total"] / cell_vectors)
         centres = spherical_kmeans(points, max(1, min(max_cells, len(points), cells)))
         placed = materialize(classes.mapInPandas(
-            _visits(centres, min_cosine, border_deviations),
+            _visits(centres, min_cosine),
             "label string, unit array<double>, id bigint, copies bigint, cell int, home int, visited array<int>"), "cells")
         cell_sizes = materialize(placed.groupBy("label", "cell").agg(
             F.ceil(F.count("*") / block).cast("int").alias("blocks")), "cell-sizes")

@@ -44,6 +44,14 @@ def test_vector_groups_equal_all_pairs(spark, data_root):
     assert got == expected_links([(r.vec_id, r.embedding, r.label) for r in table.collect()])
 
 
+def test_vectors_that_vary_in_few_directions_keep_links_across_cells(spark):
+    # Made-up vectors: 384 dimensions, of which three hold nearly all differences.
+    values = np.random.default_rng(8).normal(size=(600, 384)) * np.where(np.arange(384) < 3, 1, 0.002)
+    rows = [(i, np.float32(v).tolist(), 0) for i, v in enumerate(values)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), cell_vectors=40).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected_links(rows)
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/ 2\n", "<p>x</p>"), (3, None, None), (4, "u", ""),
              (5, "http://ü", "é\r\n\r\nWARC/1.1 " * 5000), (0, "late", "<p>x</p>"), (None, "n", "<p>x</p>")]
