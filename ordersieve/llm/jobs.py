@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.llm.byte_pairs import decode_documents, encode_documents
 from ordersieve.llm.decontaminate import decontaminate
 from ordersieve.llm.embedding_dedup import near_duplicate_vectors
 from ordersieve.llm.language_id import identify_language
@@ -100,3 +101,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = docs.where(_fold(3) != 1).select("doc_id", F.col("lang").alias("label"))
     return identify_language(docs, labels).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-pair tokens of each document and the text that they decode to, as digests."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    coded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
