@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import pre_tokenizers
 
 from ordersieve.llm.hashing import byte_texts
+from ordersieve.llm.workers import leaves_no_memory
 
 #: Up to here all Unicode versions agree on letters and numbers; texts with later characters are split by the library.
 _AGREED = 0x0557
@@ -229,6 +230,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     doc_id stays null and repeated rows give repeated results.
     ``tokenizer_file`` must be readable at that path on every machine.
     """
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(tokenizer_file)
         for part in _parts(batches):
@@ -242,6 +244,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids, text) with the text that the ids stand for; null ids give an empty text."""
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(tokenizer_file)
         for part in _parts(batches):

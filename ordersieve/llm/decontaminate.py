@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm.hashing import LOWER, Lookup, byte_set, byte_texts, window_hashes, word_hashes
+from ordersieve.llm.workers import leaves_no_memory
 
 #: Words of lower-case letters, digits and non-ASCII characters.
 IN_WORD = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
@@ -65,6 +66,7 @@ def _windows_of(rows: list, window: int) -> list[_Windows]:
 
 def _count_shingles(lookups: dict[int, Lookup]):
     """Occurrences in the documents of each looked-up shingle, summed per task."""
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {size: np.zeros(len(look.keys), np.int64) for size, look in lookups.items()}
         for batch in batches:
@@ -90,6 +92,7 @@ def _find_windows(groups: list[_Windows], rarity: dict[int, np.ndarray], lookups
         prepared.append((group.words[order], group.items[order], offset[order], prefix[order], Lookup(prefix),
                          group.shingle))
 
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, spans, items = [], [], []

@@ -131,7 +131,8 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
     Only vec_id, embedding and label are read. Vectors that are null, empty,
     zero or hold null or non-finite components link with nothing, as do null
     labels. Vectors of different lengths are an error. Rows with a null vec_id
-    are left out.
+    are left out. Repeated rows each give a row and count as linked with each
+    other.
     """
     rows = vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label")).where("vec_id is not null")
     units = materialize(rows.where("label is not null and embedding is not null")
@@ -166,6 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
                            F.coalesce("component", "id").alias("component_id")))
     else:
         members = members.select("vec_id", F.col("copies").alias("n_links"), F.col("id").alias("component_id"))
+    members = members.groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return (rows.select("vec_id").join(members, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))

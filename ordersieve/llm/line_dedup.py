@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm.hashing import NOT_SPACE, byte_texts, span_hashes, word_hashes
+from ordersieve.llm.workers import leaves_no_memory
 from ordersieve.session import materialize
 
 
@@ -90,6 +91,7 @@ def passage_keys(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.nda
 
 def _lines(min_words: int):
     """Hash and number of words of each line, and the key of the passage that starts there."""
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, sizes, keys = [], [], []
@@ -110,6 +112,7 @@ def _lines(min_words: int):
 
 def _align(min_words: int):
     """Lines to delete from the later document of each pair."""
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             deleted = []

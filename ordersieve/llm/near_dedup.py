@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm.components import connected_components
 from ordersieve.llm.hashing import LOWER, NOT_SPACE, byte_texts, mix, span_hashes, window_hashes, word_hashes
+from ordersieve.llm.workers import leaves_no_memory
 from ordersieve.session import materialize
 
 SHINGLE_WORDS = 5
@@ -36,6 +37,7 @@ def _sketches(bands: int, rows: int):
     seeds = mix(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64))
     band_of = np.arange(0, 2 * bands * rows, rows)
 
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, sketches = [], [], []
@@ -55,6 +57,7 @@ def _sketches(bands: int, rows: int):
     return run
 
 
+@leaves_no_memory
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array([shingles(t).view(np.int64) for t in byte_texts(batch.column(1))], pa.list_(pa.int64()))
@@ -84,9 +87,9 @@ def _pairs_by_prefix(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     """Every pair of members in different components that can be similar enough.
 
     With shingles ordered by rarity, similar sets share one among the first
-    few. What can still follow the first shared one bounds the overlap, so
-    copies that each hold many edits of their own are never paired, however
-    many they are.
+    few. What can still follow the first shared one bounds the overlap, which
+    parts most copies that each hold many edits of their own. Copies of one
+    text just below the threshold can still all be paired.
     """
     held = materialize(sets.join(members, "id").select("id", "component", F.size("shingles").alias("size"),
                                                        F.explode("shingles").alias("shingle")), "shingles")

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm.hashing import byte_texts
+from ordersieve.llm.workers import leaves_no_memory
+from ordersieve.session import materialize
 
 CACHED_WORDS = 500_000
 _encoders: dict[str, WordEncoder] = {}
@@ -101,6 +103,7 @@ def encode_texts(texts: list[bytes], tokenizer_file: str) -> list[bytes]:
 def _pieces(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
@@ -117,6 +120,8 @@ def _pieces(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
                 ids = pa.array(columns[5] if with_ids else [None] * len(rows), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*arrays, ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        if tokenizer_file in _encoders:
+            _encoders[tokenizer_file].known.clear()
     return run
 
 
@@ -161,7 +166,7 @@ def _pack_group(capacity: int, open_bins: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, length: int = 4096, end_id: int = 1,
-                   open_bins: int = 2048, group_docs: int = 8192, with_ids: bool = True) -> DataFrame:
+                   open_bins: int = 2048, group_pieces: int = 8192, with_ids: bool = True) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, ids, sequence_id, offset.
 
     A document is its token ids and ``end_id``. Only documents longer than
@@ -175,9 +180,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, length: int = 4096,
     repeated rows are packed once each, also those with a null doc_id.
     """
     docs = docs.select("doc_id", "text")
-    groups = max(1, math.ceil(docs.count() / group_docs))
     kind = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
-    pieces = docs.mapInArrow(_pieces(tokenizer_file, end_id, length, with_ids), kind).withColumn(
-        "group", F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(groups)))
-    return pieces.groupBy("group").applyInPandas(
-        _pack_group(length, open_bins), kind + ", sequence_id bigint, offset bigint")
+    pieces = materialize(docs.mapInArrow(_pieces(tokenizer_file, end_id, length, with_ids), kind).withColumn(
+        "row", F.monotonically_increasing_id()), "pieces")
+    groups = max(1, math.ceil(pieces.count() / group_pieces))
+    # Only lengths are packed, so a group is small however long its documents are.
+    packed = pieces.drop("ids").withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("group").applyInPandas(
+        _pack_group(length, open_bins), kind.replace(", ids binary", "") + ", row bigint, sequence_id bigint, offset bigint")
+    ids = packed.join(pieces.select("row", "ids"), "row") if with_ids else packed.withColumn("ids", F.lit(None).cast("binary"))
+    return ids.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")

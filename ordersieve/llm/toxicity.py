@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ordersieve.llm.hashing import (
     BYTE_VALUES, LOWER, Lookup, byte_set, byte_texts, span_hashes, word_hashes, word_spans)
 from ordersieve.llm.sampling import labelled_sample
+from ordersieve.llm.workers import leaves_no_memory
 from ordersieve.session import materialize
 
 #: Insults, in English, German, French and Spanish.
@@ -93,7 +94,10 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def telling_terms(sample: DataFrame, *, odds: float = 20.0, share: float = 0.02, least: int = 4,
                   most: int = 5_000) -> np.ndarray:
-    """Terms held by toxic texts ``odds`` times as often as by others, and by a ``share`` of them at least."""
+    """Terms held by toxic texts ``odds`` times as often as by others, and by a ``share`` of them at least.
+
+    The ``most`` frequent ones are taken, so that every task can hold them.
+    """
     texts = sample.select("text", "label").dropDuplicates(["text"])
     counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = counts.get(1.0, 0), counts.get(0.0, 0)
@@ -106,6 +110,7 @@ def telling_terms(sample: DataFrame, *, odds: float = 20.0, share: float = 0.02,
 
 
 def _features(lexicon: Lookup, readers: Lookup):
+    @leaves_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(t or b"", lexicon, readers) for t in byte_texts(batch.column(1))]

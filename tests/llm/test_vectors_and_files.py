@@ -52,6 +52,12 @@ def test_vectors_that_vary_in_few_directions_keep_links_across_cells(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected_links(rows)
 
 
+def test_repeated_vectors_give_as_many_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/ 2\n", "<p>x</p>"), (3, None, None), (4, "u", ""),
              (5, "http://ü", "é\r\n\r\nWARC/1.1 " * 5000), (0, "late", "<p>x</p>"), (None, "n", "<p>x</p>")]
@@ -90,7 +96,7 @@ def test_packing_holds_every_token_once(documents, sample_docs, length):
     docs = sample_docs + [(10_000, None), (10_001, ""), (10_002, "a b c 'S they'll <|endoftext|>x É é \x1c z"),
                           (10_004, "near İstanbul and İzmir"),
                           (10_003, " ".join(random.Random(1).choices("ab cd-ef 12,5 ÄÖ".split(" "), k=9000)))]
-    pieces = pack_documents(documents(docs), path, length=length, group_docs=100).toPandas()
+    pieces = pack_documents(documents(docs), path, length=length, group_pieces=100).toPandas()
     tokenizer = Tokenizer.from_file(path)
     for doc_id, text in docs:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
