@@ -2,17 +2,19 @@
 
     python -m ordersieve run <job> <data_dir> <output_path>
     python -m ordersieve screen <intake> <work> <data_dir> [--interval 3]
+    python -m ordersieve flow <intake> <work> <data_dir> [--interval 3]
     python -m ordersieve risk <data_dir> <work>
     python -m ordersieve drain <feed_path> <ledger_root> [--interval 3 seconds]
     python -m ordersieve refresh <ledger_root> <snapshot_root> [--interval 5]
 
 ``run`` writes the job's result as Parquet. ``screen`` keeps screening new order
 messages, from the risk list and saved counters of ``data_dir`` and the change
-log in its work folder; ``risk`` appends the accepted change requests of
+log in its work folder; ``flow`` also upserts the verdicts into the ledger of
+``data_dir`` and refreshes the reports after every batch; ``risk`` appends the accepted change requests of
 ``data_dir`` to that log, and the next batch follows them. ``drain`` keeps consuming screened
 records into the ledger store; ``refresh`` republishes the dashboard reports
-from that store every interval. With ``--kafka host:port``, ``screen`` and
-``drain`` read the topic of that name instead of a folder. All need ``spark.checkpoint.dir`` set to a
+from that store every interval. With ``--kafka host:port``, ``screen``, ``flow``
+and ``drain`` read the topic of that name instead of a folder. All need ``spark.checkpoint.dir`` set to a
 folder every executor can reach.
 """
 
@@ -44,14 +46,16 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("output")
-    screen = sub.add_parser("screen", help="keep screening new order messages")
-    screen.add_argument("intake")
-    screen.add_argument("work")
-    screen.add_argument("data_dir", help="folder holding risk_flags.parquet and velocity_state.parquet to start from")
-    screen.add_argument("--interval", type=float, default=3.0)
-    screen.add_argument("--cycles", type=int, default=None)
-    screen.add_argument("--kafka", help="host:port of a Kafka broker")
-    screen.add_argument("--topic", help="Kafka topic that receives the verdicts")
+    for name, does in (("screen", "keep screening new order messages"),
+                       ("flow", "keep screening, upserting into the ledger and refreshing the reports")):
+        screen = sub.add_parser(name, help=does)
+        screen.add_argument("intake")
+        screen.add_argument("work")
+        screen.add_argument("data_dir", help="folder holding the tables to start from")
+        screen.add_argument("--interval", type=float, default=3.0)
+        screen.add_argument("--cycles", type=int, default=None)
+        screen.add_argument("--kafka", help="host:port of a Kafka broker")
+        screen.add_argument("--topic", help="Kafka topic that receives the verdicts")
     risk = sub.add_parser("risk", help="append accepted risk-list requests to the screener's change log")
     risk.add_argument("data_dir")
     risk.add_argument("work")
@@ -73,13 +77,15 @@ def main(argv: list[str] | None = None) -> None:
     ensure_utc(spark)
     if args.cmd == "run":
         getattr(jobs, args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
-    elif args.cmd == "screen":
+    elif args.cmd in ("screen", "flow"):
         def risk_list():
             return (R.seed_risk_countries(TB.risk_flags(spark, args.data_dir)),
                     R.read_change_log(spark, f"{args.work}/risk-changes"))
 
+        ledger = LG.base_rows(TB.stored_ledger(spark, args.data_dir)) if args.cmd == "flow" else None
         screen_forever(spark, args.intake, args.work, risk_list, TB.velocity_state(spark, args.data_dir),
-                       interval=args.interval, cycles=args.cycles, topic=args.topic, kafka_options=_broker(args))
+                       interval=args.interval, cycles=args.cycles, topic=args.topic, kafka_options=_broker(args),
+                       ledger=ledger)
     elif args.cmd == "risk":
         R.append_to_change_log(V.validate_risk_updates(TB.risk_updates(spark, args.data_dir)),
                                f"{args.work}/risk-changes")

@@ -17,6 +17,8 @@ from ordersieve.functions.timestamps import parse_iso
 from ordersieve.sources.tables import typed_ledger
 
 LEDGER_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount", "status", "reason", "timestamp")
+LEDGER_SCHEMA = ("order_id string, user_id string, country_code string, product string, amount double, status string, "
+                 "reason string, timestamp timestamp")
 _FIELDS = ("order_id", "user_id", "country_code", "product", "amount", "status", "reason", "timestamp")
 
 

@@ -26,7 +26,11 @@ SCREENED_COLUMNS = ("request_id", "order_id", "user_id", "country_code", "produc
 
 def apply_rules(flagged: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
                 saved: DataFrame | None = None, order: str = "time") -> DataFrame:
-    """Screen orders that already carry ``is_risk``; adds status and reason."""
+    """Screen orders that already carry ``is_risk``; adds status and reason.
+
+    anchor and velocity_count hold the user's counters after the order, null
+    where the velocity rule was not reached.
+    """
     pre_reason = F.when(F.col("is_risk"), F.lit(RISK_COUNTRY))
     if cfg.max_amount is not None:
         pre_reason = pre_reason.when(F.col("amount") > F.lit(float(cfg.max_amount)), F.lit(SUSPICIOUS_AMOUNT))
@@ -36,7 +40,7 @@ def apply_rules(flagged: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
     rest = staged.where(F.col("_pre").isNull())
     checked = anchored_velocity(rest, cfg, saved=saved, order=order, materialize=False).withColumn("reason", F.col("verdict"))
     cols = [*flagged.columns, "reason"]
-    both = early.select(*cols).unionByName(checked.select(*cols))
+    both = early.select(*cols).unionByName(checked.select(*cols, "anchor", "velocity_count"), allowMissingColumns=True)
     return both.withColumn(
         "status", F.when(F.col("reason") == "OK", F.lit(APPROVED)).otherwise(F.lit(BLOCKED)))
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
@@ -13,10 +11,9 @@ from ordersieve.operators import reports as RP
 from ordersieve.operators import risk as R
 from ordersieve.operators import validation as V
 from ordersieve.operators.screening import screen_orders
-from ordersieve.plans.intake import intake_orders
-from ordersieve.plans.refresh import refresh_once
-from ordersieve.session import materialize
-from ordersieve.streaming.screener import screen_order_stream
+from ordersieve.sources.streams import run_to_completion
+from ordersieve.streaming.runs import RunStore
+from ordersieve.streaming.screener import RiskList, start_screener
 
 
 def approved_revenue_slice(intake: DataFrame, stored_flags: DataFrame,
@@ -29,26 +26,27 @@ def approved_revenue_slice(intake: DataFrame, stored_flags: DataFrame,
     return RP.approved_revenue_by_country(approved)
 
 
-def screened_to_records(screened: DataFrame) -> DataFrame:
-    """Screened orders as ledger records, versioned by request_id, timed by created_at."""
-    return screened.select("request_id", "order_id", "user_id", "country_code", "product", "amount", "status",
-                           "reason", F.col("ts").alias("timestamp"))
-
-
-def order_flow(spark: SparkSession, intake: DataFrame, intake_path: str,
-               risk_list: Callable[[], tuple[DataFrame, DataFrame]], saved_state: DataFrame,
-               stored_ledger: DataFrame, work: str, cfg: ScreeningConfig = DEFAULT_SCREENING) -> DataFrame:
-    """Intake, streaming screening, upsert into the existing ledger, report refresh.
+def order_flow(store: RunStore, intake_path: str, risk_list: RiskList, saved_state: DataFrame,
+               stored_ledger: DataFrame, **options) -> DataFrame:
+    """Validate and screen all messages, upsert the verdicts, refresh the reports; returns the final ledger.
 
     ``risk_list`` returns (seeded list, accepted change requests) and is
-    called for every micro-batch. Returns the final ledger (latest record per
-    order_id, greatest request_id winning over the stored rows). A run with the
-    ``work`` folder of an earlier one screens only the messages that came since.
+    called for every micro-batch. With the store of a flow that ended or was
+    stopped, only messages that came since are screened. ``options`` are those
+    of ``start_screener``.
     """
-    intake_orders(intake, publish_path=f"{work}/orders-topic", quarantine_path=f"{work}/intake-quarantine") \
-        .write.mode("overwrite").parquet(f"{work}/receipts")
+    run_to_completion(start_screener(store, intake_path, risk_list, saved_state,
+                                     ledger=LG.base_rows(stored_ledger), **options))
+    last = store.latest()
+    return LG.base_rows(stored_ledger) if last is None else store.ledger(last)
 
-    screened = screen_order_stream(spark, intake_path, f"{work}/screener", risk_list, saved_state, cfg)
-    ledger = materialize(LG.upsert(LG.base_rows(stored_ledger), screened_to_records(screened), "request_id"), "flow-ledger")
-    refresh_once(ledger, f"{work}/snapshots")
-    return ledger
+
+def scheduled_run(store: RunStore, run: int, messages: DataFrame, stored_flags: DataFrame, requests: DataFrame,
+                  saved_state: DataFrame) -> DataFrame:
+    """The verdicts of one run over the orders of a closed period.
+
+    It goes on from the counters and the risk list that the run before stored.
+    A run that was done before is not done again.
+    """
+    store.screen(run, messages, R.seed_risk_countries(stored_flags), requests, saved_state=saved_state)
+    return store.verdicts([run])

@@ -10,6 +10,7 @@ folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from ordersieve.sources import snapshots as SN
 from ordersieve.sources import streams as ST
 from ordersieve.sources import tables as TB
 from ordersieve.streaming import drain as DR
+from ordersieve.streaming.runs import REQUESTS_SCHEMA, RunStore
 from ordersieve.streaming.screener import screen_order_stream as run_screener
-from ordersieve.streaming.velocity_stream import velocity_stream
+from ordersieve.streaming.screener import start_screener
 
 # Report options used when a job runs with its defaults.
 PERIOD = ("2025-03-30T00:00:00Z", "2025-03-31T00:00:00Z")
@@ -98,6 +100,26 @@ def refresh_reports(spark: SparkSession, d: str) -> DataFrame:
     return SN.snapshot_rows(spark, root)
 
 
+#: Ends of the periods whose screened records reach the ledger together, but the last.
+INSTALMENT_ENDS = ("2025-03-08T00:00:00Z", "2025-03-15T00:00:00Z", "2025-03-22T00:00:00Z", "2025-03-29T00:00:00Z")
+
+
+def snapshot_history(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTALMENT_ENDS) -> DataFrame:
+    """Every stored snapshot version, after refreshes between instalments of screened records."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "snapshot-history")
+    store = DR.LedgerStore(spark, f"{work}/ledger")
+    store.ensure_base(LG.base_rows(TB.stored_ledger(spark, d)))
+    RF.refresh_once(store.after_batch(-1), f"{work}/snapshots", version=1, ledger_version=0)
+    feed, bounds = TB.screened_feed(spark, d), [None, *(F.to_timestamp(F.lit(end)) for end in ends), None]
+    for batch, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        part = feed if start is None else feed.where(F.col("published_at") >= start)
+        part = part if end is None else part.where(F.col("published_at") < end)
+        store.write_batch(LG.normalize_records(part, distinct=False), batch)
+        RF.refresh_once(store.after_batch(batch), f"{work}/snapshots", version=batch + 2, ledger_version=batch + 1)
+    return SN.snapshot_history(spark, f"{work}/snapshots")
+
+
 def encode_records(spark: SparkSession, d: str) -> DataFrame:
     """Each ledger row as a JSON message (nulls kept, non-finite amounts as null, ISO UTC time)."""
     return RP.encode_records(_ledger(spark, d))
@@ -223,9 +245,9 @@ def order_flow(spark: SparkSession, d: str, work: str | None = None) -> DataFram
     With the ``work`` folder of a run that stopped, it goes on from there.
     """
     ensure_utc(spark)
-    return FL.order_flow(spark, TB.order_intake(spark, d), TB.table_path(d, "order_intake"),
-                         _live_risk_list(spark, d), TB.velocity_state(spark, d),
-                         TB.stored_ledger(spark, d), work or new_work_dir(spark, "order-flow"))
+    store = RunStore(spark, work or new_work_dir(spark, "order-flow"))
+    return FL.order_flow(store, TB.table_path(d, "order_intake"), _live_risk_list(spark, d), TB.velocity_state(spark, d),
+                         TB.stored_ledger(spark, d))
 
 
 # Drain and ledger ---------------------------------------------------------------
@@ -539,37 +561,18 @@ def velocity_state_after(spark: SparkSession, d: str) -> DataFrame:
     return materialize(VE.final_state(scored, saved), "velocity-state")
 
 
-def _velocity_stream_job(spark: SparkSession, d: str, evict_after_seconds: float | None,
-                         watermark: str | None) -> DataFrame:
+def velocity_check_stream(spark: SparkSession, d: str, evict_after_seconds: float | None = None) -> DataFrame:
+    """The velocity rule over the order topic as a stream, counters kept between micro-batches."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "velocity-stream")
-    stream = ST.read_message_stream(spark, TB.table_path(d, "order_intake"), ST.INTAKE_SCHEMA)
-    decoded = V.decode_orders(stream)
-    accepted = decoded.where(F.col("accepted")).select(
-        "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
-    if watermark is not None:
-        accepted = accepted.withWatermark("ts", watermark)
-    flagged = R.risk_country_lookup(accepted, _seeded(spark, d))
-    rows = flagged.where(~F.col("is_risk")).select("request_id", "user_id", "ts").withColumns({
-        "_t": F.unix_micros("ts"), "s_anchor_us": F.lit(None).cast("long"), "s_count": F.lit(None).cast("long")})
-    scored = velocity_stream(rows, evict_after_seconds=evict_after_seconds).select(
-        "request_id", "user_id", "ts", F.timestamp_micros("_anchor_us").alias("anchor"),
-        F.col("_verdict").alias("verdict"))
-    q = (scored.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/out"))
-    ST.run_to_completion(q)
-    return spark.read.schema(scored.schema).parquet(f"{work}/out")
-
-
-def velocity_check_stream(spark: SparkSession, d: str) -> DataFrame:
-    """The velocity rule over the order topic as a stream, state kept between micro-batches."""
-    return _velocity_stream_job(spark, d, None, None)
+    store = RunStore(spark, new_work_dir(spark, "velocity-stream"), evict_after_seconds=evict_after_seconds)
+    requests = spark.createDataFrame([], REQUESTS_SCHEMA)
+    ST.run_to_completion(start_screener(store, TB.table_path(d, "order_intake"), lambda: (_seeded(spark, d), requests)))
+    return store.velocity_verdicts()
 
 
-def velocity_state_expiry(spark: SparkSession, d: str, evict_after_seconds: float = 60.0,
-                          watermark: str = "3 hours") -> DataFrame:
-    """The streaming velocity rule with idle users' state expiring on event time."""
-    return _velocity_stream_job(spark, d, evict_after_seconds, watermark)
+def velocity_state_expiry(spark: SparkSession, d: str, evict_after_seconds: float = 60.0) -> DataFrame:
+    """The streaming velocity rule giving up the counters of closed windows; late orders still get a verdict."""
+    return velocity_check_stream(spark, d, evict_after_seconds)
 
 
 def screen_order_stream(spark: SparkSession, d: str) -> DataFrame:
@@ -577,3 +580,32 @@ def screen_order_stream(spark: SparkSession, d: str) -> DataFrame:
     ensure_utc(spark)
     return run_screener(spark, TB.table_path(d, "order_intake"), new_work_dir(spark, "screener"),
                         _live_risk_list(spark, d), TB.velocity_state(spark, d))
+
+
+# Runs that continue each other -------------------------------------------------
+
+#: Ends of the scheduled runs but the last.
+RUN_ENDS = ("2025-03-11T00:00:00Z", "2025-03-21T00:00:00Z")
+
+
+def scheduled_screening_runs(spark: SparkSession, d: str, ends: tuple[str, ...] = RUN_ENDS,
+                             work: str | None = None) -> DataFrame:
+    """Screening as scheduled runs over closed periods, each going on from what the run before stored.
+
+    With the ``work`` folder of earlier runs, those are not repeated.
+    """
+    ensure_utc(spark)
+    store = RunStore(spark, work or new_work_dir(spark, "scheduled-screening"), order="time")
+    intake, requests = TB.order_intake(spark, d, "bot_intake"), _updates(spark, d)
+    bounds = [None, *(F.to_timestamp(F.lit(end)) for end in ends), None]
+    found = []
+    for run, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
+        period, posted = intake, requests
+        if start is not None:
+            period = period.where(F.col("created_at") >= start)
+        if end is not None:
+            period, posted = period.where(F.col("created_at") < end), posted.where(F.col("posted_at") < end)
+        verdicts = FL.scheduled_run(store, run, period, TB.risk_flags(spark, d), posted,
+                                    TB.velocity_state(spark, d, "bot_state"))
+        found.append(verdicts.withColumn("run", F.lit(run)))
+    return reduce(DataFrame.unionByName, found)

@@ -30,7 +30,8 @@ def compute_reports(ledger: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = None) -> DataFrame:
+def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = None,
+                 ledger_version: int | None = None) -> DataFrame:
     """Compute the four reports from one ledger version and publish them; returns the manifest.
 
     ``ledger`` reads immutable files listed when it was created, so every
@@ -42,7 +43,7 @@ def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = No
     try:
         reports = RP.split_dashboard_aggregates(aggregates)
         reports["recent_orders"] = RP.recent_orders(ledger)
-        return S.publish_snapshots(reports, snapshot_root, version)
+        return S.publish_snapshots(reports, snapshot_root, version, ledger_version)
     finally:
         aggregates.unpersist()
 

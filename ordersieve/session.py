@@ -5,10 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: The folder that intermediate copies go to at present, if they are to be deleted together.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; all order times are UTC instants."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -34,7 +41,23 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch.get() or work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate copies made inside, once what was computed from them is stored.
+
+    Workers that run without end would otherwise fill the shared folder.
+    """
+    folder = f"{work_root(spark)}/scratch-{uuid.uuid4().hex}"
+    before = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(before)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

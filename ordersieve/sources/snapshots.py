@@ -26,7 +26,7 @@ REPORT_SCHEMAS = {
 }
 
 
-MANIFEST_SCHEMA = "snapshot string, rows bigint, folder string"
+MANIFEST_SCHEMA = "snapshot string, rows bigint, folder string, ledger_version bigint, orders bigint"
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
@@ -39,8 +39,13 @@ def _latest_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
-def publish_snapshots(reports: dict[str, DataFrame], root: str, version: int | None = None) -> DataFrame:
-    """Write the reports as one new version, unless it is published already; returns its (snapshot, rows)."""
+def publish_snapshots(reports: dict[str, DataFrame], root: str, version: int | None = None,
+                      ledger_version: int | None = None) -> DataFrame:
+    """Write the reports as one new version, unless it is published already; returns its (snapshot, rows).
+
+    The manifest also keeps the version of the ledger that the reports were
+    computed from, and how many orders it held by the report of statuses.
+    """
     spark = next(iter(reports.values())).sparkSession
     if version is None:
         latest = _latest_version(spark, root)
@@ -52,13 +57,17 @@ def publish_snapshots(reports: dict[str, DataFrame], root: str, version: int | N
             folder = f"data/v={version}/{attempt}/{name}"
             df.write.parquet(f"{root}/{folder}")
             counts.append((name, spark.read.parquet(f"{root}/{folder}").count(), folder))
-        spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(manifest)
+        orders = None
+        if "analytics_by_status" in reports:
+            stored = spark.read.parquet(f"{root}/data/v={version}/{attempt}/analytics_by_status")
+            orders = stored.agg(F.coalesce(F.sum("total_orders"), F.lit(0))).first()[0]
+        spark.createDataFrame([(*c, ledger_version, orders) for c in counts], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(manifest)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).select("snapshot", "rows")
 
 
-def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The named report from the newest complete version; empty and typed before any."""
-    version = _latest_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """The named report from a complete version, by default the newest; empty and typed before any."""
+    version = _latest_version(spark, root) if version is None else version
     if version is None:
         return spark.createDataFrame([], REPORT_SCHEMAS[name])
     entry = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest/v={version}").where(
@@ -80,3 +89,14 @@ def snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per complete snapshot version: ledger_version, version, rows of each report, orders in the ledger."""
+    if _latest_version(spark, root) is None:
+        found = spark.createDataFrame([], f"{MANIFEST_SCHEMA}, v bigint")
+    else:
+        found = spark.read.schema(f"{MANIFEST_SCHEMA}, v bigint").parquet(f"{root}/manifest")
+    return found.groupBy("ledger_version", F.col("v").alias("version"), "orders").agg(
+        *(F.sum(F.when(F.col("snapshot") == name, F.col("rows"))).alias(name) for name in REPORT_SCHEMAS)
+    ).select("ledger_version", "version", *REPORT_SCHEMAS, "orders")

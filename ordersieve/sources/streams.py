@@ -8,6 +8,8 @@ its own checkpoint, so the screener and the drain keep separate positions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,22 +62,58 @@ def read_message_stream(spark: SparkSession, path: str, schema: str, *, max_file
     return reader.parquet(file_glob(path))
 
 
+def _at(spark: SparkSession, path: str):
+    """(file system, path) of a path on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    fs, p = _at(spark, path)
     return bool(fs.exists(p))
 
 
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    fs, p = _at(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() == folders]
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return _names(spark, path, folders=True)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty when it does not exist)."""
+    return _names(spark, path, folders=False)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file, or None when there is none."""
+    fs, p = _at(spark, path)
     if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return None
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; it must not exist."""
+    fs, draft = _at(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    target = fs.create(draft, False)
+    try:
+        target.write(bytearray(text, "utf-8"))
+    finally:
+        target.close()
+    final = _at(spark, path)[1]
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(path)
 
 
 def run_to_completion(query) -> None:

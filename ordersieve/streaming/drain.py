@@ -69,8 +69,8 @@ class LedgerStore:
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         records.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
 
-    def records(self, after: int = -1, schema: str = RECORD_SCHEMA) -> DataFrame:
-        ids = [b for b in self._complete(self.batches_path, "batch_id=") if b > after]
+    def records(self, after: int = -1, schema: str = RECORD_SCHEMA, until: int | None = None) -> DataFrame:
+        ids = [b for b in self._complete(self.batches_path, "batch_id=") if b > after and (until is None or b <= until)]
         if not ids:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.batches_path}/batch_id={b}" for b in ids])
@@ -79,6 +79,13 @@ class LedgerStore:
         """The ledger with every complete batch applied."""
         return self._versioned().select(*LG.LEDGER_COLUMNS)
 
+    def after_batch(self, batch_id: int) -> DataFrame:
+        """The ledger as it stood after a batch; -1 stands for the starting table."""
+        base = max(v for v in self._complete(self.base_path, "v=") if v <= batch_id)
+        rows = self.spark.read.parquet(f"{self.base_path}/v={base}")
+        schema = RECORD_SCHEMA.replace("msg_offset", self.version_col)
+        return LG.upsert(rows, self.records(base, schema, batch_id), self.version_col).select(*LG.LEDGER_COLUMNS)
+
     def _versioned(self) -> DataFrame:
         v = self.base_version()
         base = self.spark.read.parquet(f"{self.base_path}/v={v}")

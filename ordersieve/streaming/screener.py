@@ -1,18 +1,13 @@
-"""The screening worker as two chained streaming queries.
-
-1. The tagger reads order messages, validates them, quarantines rejects, and
-   tags accepted orders with the risk flag as the list stood at each order's
-   time. It re-reads the change log every micro-batch, so risk-list changes
-   take effect without a restart. Each tagged batch is written once to
-   ``tagged/batch_id=N``; a retried batch finds it complete and skips it, so
-   the next query never sees an order twice.
-2. The scorer reads the tagged batches as a stream and applies the velocity
-   rule with per-user state (seeded from saved counters), then publishes every
-   verdict keyed by country.
-
-Both queries checkpoint their positions, so a stop and restart repeats and
-loses no verdict. ``screen_forever`` runs them in turns: the scorer only ever
-sees whole tagged batches, and takes each user's orders by arrival.
+"""The screening worker: order messages as a stream, a committed run for each micro-batch.
+
+The stream's checkpoint and the run store lie in one work folder. A batch that
+was cut off is read again with the same messages and number; if its run had
+been committed, it is not screened a second time. Reports and messages to a
+broker follow the commit and are made up for after a stop.
+
+A micro-batch is screened by the batch rules, which cut a very busy user into
+chunks, so no task holds all of one user's orders. Risk-list changes are read
+again for every batch and take effect without a restart.
 """
 
 from __future__ import annotations
@@ -21,110 +16,57 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.config import DEFAULT_SCREENING, ScreeningConfig
-from ordersieve.operators import risk as R
-from ordersieve.operators import validation as V
-from ordersieve.operators.velocity import parse_saved_state
-from ordersieve.sources.streams import (INTAKE_SCHEMA, path_exists, read_message_stream, run_to_completion,
-                                        write_messages)
-from ordersieve.streaming.velocity_stream import velocity_stream
+from ordersieve.plans.refresh import refresh_once
+from ordersieve.sources.streams import INTAKE_SCHEMA, read_message_stream, run_to_completion, write_messages
+from ordersieve.streaming.runs import RunStore
 
-TAGGED_SCHEMA = ("request_id bigint, ts timestamp, order_id string, user_id string, country_code string, "
-                 "product string, amount double, is_risk boolean")
-SCREENED_COLUMNS = ("request_id", "order_id", "user_id", "country_code", "product", "amount", "ts",
-                    "status", "reason")
+#: Returns (seeded list, change requests accepted so far).
+RiskList = Callable[[], tuple[DataFrame, DataFrame]]
 
 
-def tag_batch_fn(work: str, risk_list: Callable[[], tuple[DataFrame, DataFrame]]):
-    """foreachBatch body of the tagger. ``risk_list`` returns (seeded list, accepted requests)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{work}/tagged/batch_id={int(batch_id)}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        decoded = V.decode_orders(batch).persist()
-        try:
-            (decoded.where(~F.col("accepted")).select("request_id", "body", "errors")
-             .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={int(batch_id)}"))
-            accepted = decoded.where(F.col("accepted")).select(
-                "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
-            seeded, updates = risk_list()
-            tagged = R.risk_lookup_as_of(accepted, seeded, updates).drop("update_id")
-            tagged.write.mode("overwrite").parquet(target)
-        finally:
-            decoded.unpersist()
-    return handle
-
-
-def publish_batch_fn(work: str, topic: str | None = None, kafka_options: dict | None = None):
-    """foreachBatch body of the scorer: store verdicts and publish them as messages.
-
-    With a ``topic`` they also go to Kafka, where a retried batch may repeat its
-    messages; the ledger keeps one record per order.
-    """
-    from ordersieve.plans.messages import screened_messages
+def start_screener(store: RunStore, intake_path: str, risk_list: RiskList, saved_state: DataFrame | None = None, *,
+                   ledger: DataFrame | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
+                   processing_time: str = "3 seconds", topic: str | None = None,
+                   kafka_options: dict | None = None) -> StreamingQuery:
+    """Start screening all messages from where the store's last run ended.
 
+    With a ``ledger`` to start from, every run also upserts its verdicts and
+    refreshes the reports under ``snapshots``. With ``available_now`` false
+    the query runs until it is stopped. With a ``topic``, verdicts also go to
+    Kafka, where a batch that was stopped can repeat its messages; the ledger
+    keeps one record per order.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        screened = batch.select(*SCREENED_COLUMNS).persist()
-        try:
-            screened.write.mode("overwrite").parquet(f"{work}/screened/batch_id={int(batch_id)}")
-            messages = screened_messages(screened)
-            write_messages(messages, f"{work}/published/batch_id={int(batch_id)}", mode="overwrite")
-            if topic is not None:
-                write_messages(messages, topic, transport="kafka", kafka_options=kafka_options)
-        finally:
-            screened.unpersist()
-    return handle
-
-
-def start_tagger(spark: SparkSession, intake_path: str, work: str,
-                 risk_list: Callable[[], tuple[DataFrame, DataFrame]], max_files_per_trigger: int | None = None,
-                 kafka_options: dict | None = None):
-    stream = read_message_stream(spark, intake_path, INTAKE_SCHEMA, max_files_per_trigger=max_files_per_trigger,
+        record = store.screen(int(batch_id), batch, *risk_list(), saved_state=saved_state, ledger=ledger)
+        if topic is not None:
+            sent = store.spark.read.parquet(f"{store.root}/{record['messages']}")
+            write_messages(sent, topic, transport="kafka", kafka_options=kafka_options)
+        if ledger is not None:
+            refresh_once(store.ledger(record), f"{store.root}/snapshots", version=record["run"] + 1,
+                         ledger_version=record["run"] + 1)
+
+    stream = read_message_stream(store.spark, intake_path, INTAKE_SCHEMA, max_files_per_trigger=max_files_per_trigger,
                                  kafka_options=kafka_options)
-    return (stream.writeStream.foreachBatch(tag_batch_fn(work, risk_list))
-            .option("checkpointLocation", f"{work}/checkpoint-tagger").trigger(availableNow=True).start())
-
-
-def start_scorer(spark: SparkSession, work: str, saved_state: DataFrame | None,
-                 cfg: ScreeningConfig = DEFAULT_SCREENING, topic: str | None = None,
-                 kafka_options: dict | None = None):
-    # No limit on files: it could cut a tagged batch apart and take a user's orders out of turn.
-    tagged = spark.readStream.schema(TAGGED_SCHEMA).parquet(f"{work}/tagged/batch_id=*")
-    rows = tagged.withColumns({"_t": F.unix_micros("ts"), "_skip": F.col("is_risk")})
-    if saved_state is not None:
-        rows = rows.join(parse_saved_state(saved_state), "user_id", "left")
-    else:
-        rows = rows.withColumns({"s_anchor_us": F.lit(None).cast("long"), "s_count": F.lit(None).cast("long")})
-    scored = velocity_stream(rows, cfg)
-    out = scored.withColumn(
-        "reason", F.when(F.col("_skip"), F.lit("RISK_COUNTRY")).otherwise(F.col("_verdict"))
-    ).withColumn("status", F.when(F.col("reason") == "OK", F.lit("APPROVED")).otherwise(F.lit("BLOCKED")))
-    return (out.writeStream.foreachBatch(publish_batch_fn(work, topic, kafka_options))
-            .option("checkpointLocation", f"{work}/checkpoint-scorer").trigger(availableNow=True).start())
-
-
-def screen_order_stream(spark: SparkSession, intake_path: str, work: str,
-                        risk_list: Callable[[], tuple[DataFrame, DataFrame]],
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoint")
+            .trigger(**trigger).start())
+
+
+def screen_order_stream(spark: SparkSession, intake_path: str, work: str, risk_list: RiskList,
                         saved_state: DataFrame | None = None, cfg: ScreeningConfig = DEFAULT_SCREENING,
-                        max_files_per_trigger: int | None = None, topic: str | None = None,
-                        kafka_options: dict | None = None) -> DataFrame:
-    """Run both queries over all available messages and return every verdict."""
-    run_to_completion(start_tagger(spark, intake_path, work, risk_list, max_files_per_trigger, kafka_options))
-    if path_exists(spark, f"{work}/tagged"):
-        run_to_completion(start_scorer(spark, work, saved_state, cfg, topic, kafka_options))
-    if not path_exists(spark, f"{work}/screened"):
-        return spark.createDataFrame([], ", ".join([
-            "request_id bigint", "order_id string", "user_id string", "country_code string", "product string",
-            "amount double", "ts timestamp", "status string", "reason string"]))
-    return spark.read.parquet(f"{work}/screened/batch_id=*").select(*SCREENED_COLUMNS)
-
-
-def screen_forever(spark: SparkSession, intake_path: str, work: str,
-                   risk_list: Callable[[], tuple[DataFrame, DataFrame]], saved_state: DataFrame | None = None, *,
-                   interval: float = 3.0, cycles: int | None = None, **options) -> None:
+                        **options) -> DataFrame:
+    """Screen all messages that are there and return every verdict. ``options`` are those of ``start_screener``."""
+    store = RunStore(spark, work, cfg)
+    run_to_completion(start_screener(store, intake_path, risk_list, saved_state, **options))
+    return store.verdicts()
+
+
+def screen_forever(spark: SparkSession, intake_path: str, work: str, risk_list: RiskList,
+                   saved_state: DataFrame | None = None, *, interval: float = 3.0, cycles: int | None = None,
+                   **options) -> None:
     """Screen new messages every ``interval`` seconds, without end or for a number of cycles.
 
     A restart with the same ``work`` folder goes on where the last run stopped,

@@ -4,6 +4,7 @@ from collections import Counter
 
 from ordersieve.operators.ledger import LEDGER_COLUMNS
 from ordersieve.plans import jobs
+from ordersieve.streaming.runs import RunStore
 
 
 def _rows(frame, columns=LEDGER_COLUMNS):
@@ -47,6 +48,6 @@ def test_tiles_equal_the_single_figures(spark, odd_dir):
 def test_order_flow_run_again_screens_nothing_twice(spark, data_root, tmp_path):
     work = str(tmp_path / "flow")
     first = _rows(jobs.order_flow(spark, f"{data_root}/sf0.001", work))
-    batches = sorted(p.name for p in (tmp_path / "flow" / "screener" / "screened").iterdir())
+    runs = RunStore(spark, work).runs()
     assert _rows(jobs.order_flow(spark, f"{data_root}/sf0.001", work)) == first
-    assert sorted(p.name for p in (tmp_path / "flow" / "screener" / "screened").iterdir()) == batches
+    assert RunStore(spark, work).runs() == runs == [0]

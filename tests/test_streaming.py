@@ -11,8 +11,8 @@ from ordersieve.operators import validation as V
 from ordersieve.operators import velocity as VE
 from ordersieve.sources import streams as ST
 from ordersieve.streaming import drain as DR
-from ordersieve.streaming.screener import screen_order_stream
-from ordersieve.streaming.velocity_stream import velocity_stream
+from ordersieve.streaming.runs import REQUESTS_SCHEMA, RunStore
+from ordersieve.streaming.screener import screen_order_stream, start_screener
 
 
 def _split(df, key, path, parts):
@@ -23,27 +23,23 @@ def _split(df, key, path, parts):
             .coalesce(1).write.mode("append").parquet(path)
 
 
+def _no_requests(spark):
+    return spark.createDataFrame([], REQUESTS_SCHEMA)
+
+
 def test_velocity_stream_equals_arrival_order_batch(spark, sf001, tmp_path):
     intake = spark.read.parquet(f"{sf001}/order_intake.parquet")
     src = str(tmp_path / "intake")
     _split(intake, "request_id", src, 5)
     seeded = R.seed_risk_countries(spark.read.parquet(f"{sf001}/risk_flags.parquet"))
-    stream = ST.read_message_stream(spark, src + "/", ST.INTAKE_SCHEMA, max_files_per_trigger=1)
-    accepted = V.decode_orders(stream).where(F.col("accepted")).select(
-        "request_id", F.col("created_at").alias("ts"), *V.ORDER_COLUMNS)
-    rows = R.risk_country_lookup(accepted, seeded).where(~F.col("is_risk")).select(
-        "request_id", "user_id", "ts").withColumns({"_t": F.unix_micros("ts"), "s_anchor_us": F.lit(None).cast("long"),
-                                                    "s_count": F.lit(None).cast("long")})
-    out = velocity_stream(rows).select("request_id", "_verdict", "_anchor_us")
-    q = (out.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start(str(tmp_path / "out")))
-    ST.run_to_completion(q)
-    assert len(q.recentProgress) >= 5
-    got = {r.request_id: (r._verdict, r._anchor_us) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    # Busy users are cut into chunks of 50 orders, and the pieces of the counters folded on the way.
+    store = RunStore(spark, str(tmp_path / "work"), ScreeningConfig(hot_user_rows=50), fold_every=2)
+    ST.run_to_completion(start_screener(store, src + "/", lambda: (seeded, _no_requests(spark)), max_files_per_trigger=1))
+    assert store.runs() == [0, 1, 2, 3, 4] and len(store.latest()["counters"]) < 4
+    got = {r.request_id: (r.verdict, r.anchor) for r in store.velocity_verdicts().collect()}
     nonrisky = R.risk_country_lookup(V.validate_orders(intake), seeded).where(~F.col("is_risk")).drop("is_risk")
-    ref = VE.anchored_velocity(nonrisky, order="arrival").select(
-        "request_id", "verdict", F.unix_micros("anchor").alias("a"))
-    assert got == {r.request_id: (r.verdict, r.a) for r in ref.collect()}
+    ref = VE.anchored_velocity(nonrisky, order="arrival").select("request_id", "verdict", "anchor")
+    assert got == {r.request_id: (r.verdict, r.anchor) for r in ref.collect()}
 
 
 def test_screener_stream_equals_batch_with_history_and_saved_state(spark, sf001, tmp_path):
@@ -78,7 +74,6 @@ def test_drain_over_many_batches_equals_one_upsert(spark, sf001, tmp_path):
 
 def test_risk_request_posted_mid_stream_applies_without_restart(spark, sf001, tmp_path):
     from helpers import at
-    from ordersieve.streaming.screener import start_tagger
 
     intake = spark.read.parquet(f"{sf001}/order_intake.parquet")
     src = str(tmp_path / "intake")
@@ -98,36 +93,35 @@ def test_risk_request_posted_mid_stream_applies_without_restart(spark, sf001, tm
                 .write.mode("append").parquet(log)
         return R.seed_risk_countries(flags), spark.read.parquet(log)
 
-    work = str(tmp_path / "work")
-    ST.run_to_completion(start_tagger(spark, src + "/", work, risk_list, max_files_per_trigger=1))
-    tagged = spark.read.parquet(f"{work}/tagged/batch_id=*").withColumn("batch", F.input_file_name())
-    first = tagged.where(F.col("batch").contains("batch_id=0/") & (F.col("country_code") == "CR"))
-    later = tagged.where(~F.col("batch").contains("batch_id=0/") & (F.col("country_code") == "CR"))
+    store = RunStore(spark, str(tmp_path / "work"))
+    ST.run_to_completion(start_screener(store, src + "/", risk_list, max_files_per_trigger=1))
+    first = store.verdicts([0]).where(F.col("country_code") == "CR")
+    later = store.verdicts([1, 2]).where(F.col("country_code") == "CR")
     assert first.count() > 0 and later.count() > 0
-    assert first.where("is_risk").count() == 0
-    assert later.where("not is_risk").count() == 0
+    assert first.where("reason = 'RISK_COUNTRY'").count() == 0
+    assert later.where("reason <> 'RISK_COUNTRY'").count() == 0
 
 
-def test_idle_users_state_expires_on_event_time(spark, tmp_path):
-    from helpers import at
+def _orders(spark, rows):
+    """Order messages made up for the test, from (request_id, user, seconds)."""
+    from helpers import at, body
+
+    return spark.createDataFrame(
+        [(i, at(t), 0, "CR", body(order_id=f"o{i}", user_id=user, country_code="CR", product="CPU", amount=1.5))
+         for i, user, t in rows], ST.INTAKE_SCHEMA)
+
 
-    src = str(tmp_path / "rows")
-    schema = "request_id long, user_id string, ts timestamp"
-    # Made-up orders in three files, one micro-batch each.
-    for rows in ([(1, "a", at(0)), (2, "b", at(0))], [(3, "b", at(1000))], [(4, "c", at(2000))]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    rows = stream.withWatermark("ts", "0 seconds").withColumns({
-        "_t": F.unix_micros("ts"), "s_anchor_us": F.lit(None).cast("long"), "s_count": F.lit(None).cast("long")})
-    out = velocity_stream(rows, evict_after_seconds=60).select("request_id", "_verdict")
-    q = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start(str(tmp_path / "out")))
-    ST.run_to_completion(q)
-    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
-    # a expires once the watermark passes 60 s, b once it passes 1060 s; only c is left.
-    assert max(state_rows) == 2 and state_rows[-1] == 1, state_rows
-    got = {r.request_id: r._verdict for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    assert got == {1: "OK", 2: "OK", 3: "OK", 4: "OK"}
+def test_closed_windows_are_given_up_and_late_orders_judged(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path / "work"), evict_after_seconds=60)
+    seeded = spark.createDataFrame([("CR", False)], "country_code string, is_risk boolean")
+    batches = ([(i, "a", 0) for i in range(4)] + [(4, "b", 0)], [(5, "b", 1000), (6, "c", 990)], [(7, "a", 1), (8, "c", 1049)])
+    for run, rows in enumerate(batches):
+        store.screen(run, _orders(spark, rows), seeded, _no_requests(spark))
+    held = [sorted(r.user_id for r in store.counters(store.record(run)).collect()) for run in range(3)]
+    # Event time stands at 0, 1000 and 1049 s.
+    assert held == [["a", "b"], ["b", "c"], ["b", "c"]]
+    got = {r.request_id: r.reason for r in store.verdicts().collect()}
+    assert got == {i: "HIGH_VELOCITY" if i == 3 else "OK" for i in range(9)}
 
 
 def test_kafka_records_become_messages(spark):
@@ -160,7 +154,8 @@ def test_screen_command_goes_on_where_it_stopped(spark, data_root, tmp_path):
         V.validate_orders(intake), R.seed_risk_countries(spark.read.parquet(f"{data}/risk_flags.parquet")),
         V.validate_risk_updates(spark.read.parquet(f"{data}/risk_updates.parquet")),
         saved=VE.parse_saved_state(spark.read.parquet(f"{data}/velocity_state.parquet")), order="arrival")
-    got = spark.read.parquet(f"{work}/screened/batch_id=*")
-    assert len(list((tmp_path / "work" / "screened").glob("batch_id=*"))) == 2
+    store = RunStore(spark, work)
+    got = store.verdicts()
+    assert store.runs() == [0, 1]
     assert sorted((r.request_id, r.reason) for r in got.collect()) == sorted(
         (r.request_id, r.reason) for r in ref.collect())
