@@ -1,7 +1,7 @@
 """Ledger reports and dashboard figures.
 
 All reports read typed ledger rows (see ``scan_ledger``). Money totals are
-exact decimal sums rounded half away from zero (``functions.money``); rows
+exact sums rounded half away from zero (``functions.money``); rows
 with a null, NaN or infinite amount are left out of money totals. Groups use
 exact text: null, "", "None" and lower-case codes are groups of their own.
 Aggregations are partial/final hash aggregates; the top-k reports plan as a
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions import labels as L
-from ordersieve.functions.money import exact_mean, finite_amount, rounded_total
+from ordersieve.functions.money import BAND, TOTAL, UNITS, exact_mean, exact_totals, finite_amount
 from ordersieve.functions.timestamps import to_iso_utc
 
 LEDGER_VIEW_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount", "status", "timestamp")
@@ -24,7 +24,7 @@ LEDGER_VIEW_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount
 
 def _revenue_by(rows: DataFrame, key: str) -> DataFrame:
     fin = rows.where(finite_amount(F.col("amount")).isNotNull())
-    return (fin.groupBy(key).agg(rounded_total(F.col("amount")).alias("total_revenue"))
+    return (exact_totals(fin, [key], F.col("amount"), "total_revenue")
             .orderBy(F.desc("total_revenue"), F.asc_nulls_last(key)))
 
 
@@ -33,16 +33,19 @@ def dashboard_aggregates(ledger: DataFrame) -> DataFrame:
 
     Grouping sets expand each row three ways before the partial aggregate, so
     the ledger is read once for all three reports. ``_set`` tells the groups
-    apart (a null country is a group of its own, not a missing key).
+    apart (a null country is a group of its own, not a missing key). Money is
+    summed by group and band first, see ``functions.money``.
     """
     appr = F.when((F.col("status") == "APPROVED") & finite_amount(F.col("amount")).isNotNull(), F.col("amount"))
-    agg = ledger.select("country_code", "product", "status", appr.alias("_appr")).groupingSets(
-        [["country_code"], ["product"], ["status"]], "country_code", "product", "status"
-    ).agg(F.grouping_id().alias("_gid"), rounded_total(F.col("_appr")).alias("total_revenue"),
-          F.count(F.lit(1)).alias("total_orders"))
-    # grouping_id bits (country_code, product, status): 1 marks a column not grouped.
-    return agg.withColumn("_set", F.when(F.col("_gid") == 3, "country").when(F.col("_gid") == 5, "product")
-                          .otherwise("status"))
+    keys = ["country_code", "product", "status"]
+    parts = ledger.select(*keys, appr.alias("amount")).select(*keys, F.expr(BAND).alias("band"), F.expr(UNITS).alias("units")) \
+        .groupingSets([["country_code", "band"], ["product", "band"], ["status"]], *keys, "band").agg(
+            F.grouping_id().alias("_gid"), F.sum("units").alias("units"), F.count(F.lit(1)).alias("total_orders"))
+    # grouping_id bits (country_code, product, status, band): 1 marks a column not grouped.
+    which = F.when(F.col("_gid") == 0b0110, "country").when(F.col("_gid") == 0b1010, "product").otherwise("status")
+    pieces = F.collect_list(F.when(F.col("band").isNotNull(), F.struct("band", "units")))
+    return parts.groupBy(which.alias("_set"), *keys).agg(
+        pieces.alias("pieces"), F.sum("total_orders").alias("total_orders")).withColumn("total_revenue", F.expr(TOTAL))
 
 
 def split_dashboard_aggregates(agg: DataFrame) -> dict[str, DataFrame]:
@@ -97,9 +100,8 @@ def recent_orders(ledger: DataFrame, n: int = 10) -> DataFrame:
 def kpi_total_revenue(ledger: DataFrame) -> DataFrame:
     """Exact sum of the rounded per-country approved totals; 0 when empty."""
     per_country = approved_revenue_by_country(ledger)
-    return per_country.agg(
-        F.coalesce(F.sum(F.col("total_revenue").cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)"))
-        .cast("double").alias("total_revenue"))
+    return exact_totals(per_country, [], F.col("total_revenue"), "total").select(
+        F.coalesce("total", F.lit(0.0)).alias("total_revenue"))
 
 
 def kpi_total_orders(ledger: DataFrame) -> DataFrame:
@@ -167,9 +169,8 @@ def revenue_in_period(ledger: DataFrame, since, until) -> DataFrame:
 def filtered_reports(ledger: DataFrame, countries: Iterable[str], statuses: Iterable[str]) -> DataFrame:
     """Orders and revenue per (country, status) restricted to chosen values, before grouping."""
     kept = ledger.where(F.col("country_code").isin(*list(countries)) & F.col("status").isin(*list(statuses)))
-    return kept.groupBy("country_code", "status").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.coalesce(rounded_total(F.col("amount")), F.lit(0.0)).alias("total_revenue"))
+    return exact_totals(kept, ["country_code", "status"], F.col("amount"), "total", total_orders=F.lit(1)).select(
+        "country_code", "status", "total_orders", F.coalesce("total", F.lit(0.0)).alias("total_revenue"))
 
 
 def approx_distinct_users_by_country(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -216,10 +217,10 @@ def kpi_tiles(ledger: DataFrame) -> DataFrame:
     """The three KPI tiles with their threshold bands, from one ledger version."""
     # Revenue and orders come from one scan.
     approved = F.when(F.col("status") == "APPROVED", F.col("amount"))
-    totals = ledger.groupBy("country_code").agg(
-        rounded_total(approved).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    ).agg(F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),
-          F.coalesce(F.sum("orders").cast("double"), F.lit(0.0)).alias("total_orders"))
+    per_country = exact_totals(ledger, ["country_code"], approved, "revenue", orders=F.lit(1))
+    totals = exact_totals(per_country, [], F.col("revenue"), "revenue", orders=F.col("orders")).select(
+        F.coalesce("revenue", F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.col("orders").cast("double"), F.lit(0.0)).alias("total_orders"))
     sums = totals.select(F.inline(F.array(*[
         F.struct(F.lit(kpi).alias("kpi"), F.col(kpi).alias("value")) for kpi in ("total_revenue", "total_orders")])))
     ticket = kpi_average_ticket(ledger).select(F.lit("average_ticket").alias("kpi"),
@@ -246,8 +247,9 @@ def rejection_summary(rejections: DataFrame, intake: DataFrame) -> DataFrame:
 
 def screening_summary(screened: DataFrame) -> DataFrame:
     """Verdicts per UTC day and reason, with the amount they carry (exact, to cents)."""
-    return (screened.groupBy(F.to_date(F.col("ts")).alias("day"), "status", "reason")
-            .agg(F.count(F.lit(1)).alias("orders"), rounded_total(F.col("amount")).alias("total_amount")))
+    days = screened.withColumn("day", F.to_date(F.col("ts")))
+    return exact_totals(days, ["day", "status", "reason"], F.col("amount"), "total_amount", orders=F.lit(1)).select(
+        "day", "status", "reason", "orders", "total_amount")
 
 
 def resent_orders(screened: DataFrame) -> DataFrame:
@@ -280,28 +282,25 @@ def iso_timestamps(stored_text: DataFrame) -> DataFrame:
                               to_iso_utc(ts).alias("iso"))
 
 
-# Exact rounded revenue in SQL: decimal sum, or a double sum when a group holds
-# an amount too large for the decimal type.
-_SQL_REVENUE = """CASE WHEN MAX(CASE WHEN abs(amount) >= 1e17 THEN 1 END) IS NOT NULL
-                 THEN ROUND(SUM(amount), 2)
-                 ELSE CAST(ROUND(SUM(CASE WHEN abs(amount) < 1e17
-                                             THEN CAST(amount AS DECIMAL(28,10)) END), 2) AS DOUBLE) END"""
-_SQL_FINITE = "amount IS NOT NULL AND NOT isnan(amount) AND abs(amount) != double('inf')"
+def _revenue_query(key: str) -> str:
+    """Exact revenue per key, summed by band first (``functions.money``); {view} names the ledger view."""
+    return f"""
+        SELECT {key}, {TOTAL} AS total_revenue FROM (
+          SELECT {key}, collect_list(struct(band, units)) AS pieces FROM (
+            SELECT {key}, band, sum(units) AS units FROM (
+              SELECT {key}, {BAND} AS band, {UNITS} AS units
+              FROM {{view}} WHERE amount IS NOT NULL AND NOT isnan(amount) AND abs(amount) != double('inf'))
+            GROUP BY {key}, band)
+          GROUP BY {key})
+        ORDER BY total_revenue DESC, {key}"""
+
 
 # The three saved ad-hoc queries over the ledger view; {view} names the view.
 SAVED_QUERIES = {
-    "revenue_by_country": f"""
-        SELECT country_code, {_SQL_REVENUE} AS total_revenue
-        FROM {{view}} WHERE {_SQL_FINITE}
-        GROUP BY country_code
-        ORDER BY total_revenue DESC, country_code""",
+    "revenue_by_country": _revenue_query("country_code"),
     "orders_by_status": """
         SELECT status, COUNT(*) AS total_orders
         FROM {view}
         GROUP BY status""",
-    "revenue_by_product": f"""
-        SELECT product, {_SQL_REVENUE} AS total_revenue
-        FROM {{view}} WHERE {_SQL_FINITE}
-        GROUP BY product
-        ORDER BY total_revenue DESC, product""",
+    "revenue_by_product": _revenue_query("product"),
 }

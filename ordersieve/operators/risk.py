@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import rounded_total
+from ordersieve.functions.money import exact_totals
 from ordersieve.operators.joins import broadcast_if_small
 from ordersieve.sources.streams import path_exists
 
@@ -119,8 +119,8 @@ def risk_list_history(orders: DataFrame, seeded: DataFrame, accepted_updates: Da
               & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
     touched = made.join(broadcast_if_small(periods), inside).select(*periods.columns, "amount", F.lit(1).alias("_n"))
     opened = periods.select("*", F.lit(None).cast("double").alias("amount"), F.lit(0).alias("_n"))
-    return touched.unionByName(opened).groupBy(*periods.columns).agg(
-        F.sum("_n").alias("orders"), F.coalesce(rounded_total(F.col("amount")), F.lit(0.0)).alias("amount"))
+    return exact_totals(touched.unionByName(opened), periods.columns, F.col("amount"), "total", orders=F.col("_n")).select(
+        *periods.columns, "orders", F.coalesce("total", F.lit(0.0)).alias("amount"))
 
 
 def update_risk_countries(accepted_updates: DataFrame) -> DataFrame:
