@@ -62,11 +62,23 @@ def string_value(obj: Column, name: str, k: Column) -> Column:
     return F.when(k == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
 
 
-def text_value(obj: Column, name: str, k: Column) -> Column:
-    """The field as text: strings as they are, numbers and others as JSON text."""
+def number_text(obj: Column, name: str, source: Column) -> Column:
+    """A number as the message writes it (1e3, 1.10), where parsing would rewrite it.
+
+    The text after the key is taken if it has the parsed value, which tells it
+    from a key of the same name inside another field.
+    """
+    pattern = rf'(?<!\\)"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
+    value = F.try_variant_get(obj, f"$.{name}", "double")
+    written = F.filter(F.regexp_extract_all(source, F.lit(pattern), F.lit(1)), lambda t: t.try_cast("double") == value)
+    return F.coalesce(F.try_element_at(written, F.lit(1)), F.try_variant_get(obj, f"$.{name}", "string"))
+
+
+def text_value(obj: Column, name: str, k: Column, source: Column) -> Column:
+    """The field as text: strings as they are, numbers as ``source`` writes them, others as JSON text."""
     return (
         F.when(k == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
-        .when(is_number_kind(k), F.try_variant_get(obj, f"$.{name}", "string"))
+        .when(is_number_kind(k), number_text(obj, name, source))
         .when(k.isin("absent", "null"), F.lit(None).cast("string"))
         .otherwise(F.to_json(field(obj, name)))
     )

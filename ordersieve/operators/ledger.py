@@ -36,7 +36,7 @@ def decode_screened(feed: DataFrame) -> DataFrame:
             **{f: J.string_value(o, f, k[f]) for f in text_fields},
             "amount": J.amount_value(o, "amount", k["amount"]),
             "timestamp_text": J.string_value(o, "timestamp", k["timestamp"]),
-            **{f"_t_{f}": J.text_value(o, f, k[f]) for f in text_fields},
+            **{f"_t_{f}": J.text_value(o, f, k[f], F.col("value")) for f in text_fields},
             **{f"_k_{f}": k[f] for f in _FIELDS},
         }
 
