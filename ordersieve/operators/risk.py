@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.money import exact_totals
-from ordersieve.operators.joins import broadcast_if_small
+from ordersieve.operators.joins import broadcast_if_small, join_periods
 from ordersieve.sources.streams import path_exists
 
 # Countries forced risky by every seeding run.
@@ -80,13 +80,9 @@ def risk_intervals(accepted_updates: DataFrame) -> DataFrame:
 def risk_lookup_as_of(orders: DataFrame, seeded: DataFrame, accepted_updates: DataFrame,
                       time_col: str = "ts") -> DataFrame:
     """Add ``is_risk`` and the deciding ``update_id`` as the list stood at each order's time."""
-    ranges = broadcast_if_small(risk_intervals(accepted_updates).select(
-        F.col("country_code").alias("_r_cc"), F.col("update_id").alias("_r_id"),
-        F.col("is_risk").alias("_r_risk"), "valid_from", "valid_to"))
-    t = F.col(time_col)
-    cond = ((F.col("country_code") == F.col("_r_cc")) & (F.col("valid_from") <= t)
-            & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    tagged = orders.join(ranges, cond, "left")
+    ranges = risk_intervals(accepted_updates).select(
+        "country_code", F.col("update_id").alias("_r_id"), F.col("is_risk").alias("_r_risk"), "valid_from", "valid_to")
+    tagged = join_periods(orders, ranges, "country_code", F.col(time_col)).drop("valid_from", "valid_to")
     flags = broadcast_if_small(seeded.select(F.col("country_code").alias("_s_cc"), F.col("is_risk").alias("_s_risk")))
     tagged = tagged.join(flags, F.col("country_code") == F.col("_s_cc"), "left")
     return tagged.select(
@@ -114,10 +110,8 @@ def risk_periods(seeded: DataFrame, accepted_updates: DataFrame) -> DataFrame:
 def risk_list_history(orders: DataFrame, seeded: DataFrame, accepted_updates: DataFrame) -> DataFrame:
     """Each risk period with the number and amount of the orders made in it; periods without orders stay."""
     periods = risk_periods(seeded, accepted_updates)
-    made = orders.select(F.col("country_code").alias("_cc"), "ts", "amount")
-    inside = ((F.col("_cc") == F.col("country_code")) & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ts")))
-              & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
-    touched = made.join(broadcast_if_small(periods), inside).select(*periods.columns, "amount", F.lit(1).alias("_n"))
+    touched = join_periods(orders.select("country_code", "ts", "amount"), periods, "country_code", F.col("ts"), "inner").select(
+        *periods.columns, "amount", F.lit(1).alias("_n"))
     opened = periods.select("*", F.lit(None).cast("double").alias("amount"), F.lit(0).alias("_n"))
     return exact_totals(touched.unionByName(opened), periods.columns, F.col("amount"), "total", orders=F.col("_n")).select(
         *periods.columns, "orders", F.coalesce("total", F.lit(0.0)).alias("amount"))

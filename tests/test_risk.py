@@ -66,3 +66,24 @@ def test_change_log_appends_each_request_once(spark, tmp_path):
     more = spark.createDataFrame([(3, at(40), "CR", True)],
                                  "update_id long, posted_at timestamp, country_code string, is_risk boolean")
     assert sorted(r.update_id for r in R.append_to_change_log(more, log).collect()) == [1, 2, 3]
+
+
+def test_as_of_lookup_over_a_long_change_log(spark):
+    import random
+
+    from helpers import at
+    from ordersieve.operators import risk as R
+
+    # Requests and orders made up for the test; many share a time, one country has most of the requests.
+    rng = random.Random(4)
+    requests = [(i, at(rng.randrange(3000)), rng.choice(["CR"] * 8 + ["US", "MX"]), rng.random() < 0.5) for i in range(2000)]
+    orders = [(i, at(rng.randrange(-50, 3100)), rng.choice(["CR", "US", "MX", "PA", None])) for i in range(3000)]
+    seeded = spark.createDataFrame([("PA", True), ("CR", False)], "country_code string, is_risk boolean")
+    found = R.risk_lookup_as_of(
+        spark.createDataFrame(orders, "request_id long, ts timestamp, country_code string"), seeded,
+        spark.createDataFrame(requests, "update_id long, posted_at timestamp, country_code string, is_risk boolean"))
+    expected = {}
+    for i, t, country in orders:
+        last = max(((p, u, risky) for u, p, c, risky in requests if c == country and p <= t), default=None)
+        expected[i] = (last[2], last[1]) if last else (country == "PA", None)
+    assert {r.request_id: (r.is_risk, r.update_id) for r in found.collect()} == expected and found.count() == len(orders)
