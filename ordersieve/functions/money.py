@@ -41,11 +41,16 @@ UNITS = f"""CASE WHEN {_IS_PLAIN} THEN CAST({_PLAIN} * 1000000000 AS DECIMAL(38,
             * CAST(rpad('1', 1 + pmod({_POWER}, 9), '0') AS DECIMAL(9,0)) AS DECIMAL(38,0)) END"""
 
 
-def _carried(sign: int, rounding: int) -> str:
-    """Carry all bands into (carry, digits): what lies above the last band, and the text below it down to cents."""
+def _band_sum(sign: int, rounding: int = 0) -> tuple[str, str]:
+    """What is in band b with the carry from below, and the part of it that stays there."""
     sum_here = (f"(s.carry + {sign} * coalesce(try_element_at(map_from_entries(pieces), b), 0BD) "
                 f"+ CASE WHEN b = -1 THEN {rounding}BD ELSE 0BD END)")
-    kept = f"pmod({sum_here}, 1000000000BD)"
+    return sum_here, f"pmod({sum_here}, 1000000000BD)"
+
+
+def _carried(sign: int, rounding: int) -> str:
+    """Carry all bands into (carry, digits): what lies above the last band, and the text below it down to cents."""
+    sum_here, kept = _band_sum(sign, rounding)
     digits = f"lpad(CAST(CAST({kept} AS BIGINT) AS STRING), 9, '0')"
     return f"""aggregate(
       sequence(least(array_min(pieces.band), -1), greatest(array_max(pieces.band), -1)),
@@ -65,6 +70,42 @@ TOTAL = f"""CASE WHEN size(pieces) = 0 THEN NULL
   WHEN {_carried(1, 0)}.carry < 0 THEN 0.0D - {_as_double(-1)} ELSE {_as_double(1)} END"""
 
 
+#: The lowest band of a mean: at least 27 decimals more than the amounts have.
+_LOWEST = "(least(array_min(pieces.band), -1) - 3)"
+
+
+def _mean_as_double(sign: int) -> str:
+    """Long division of the total by n, from the top band down."""
+    sum_here, kept = _band_sum(sign)
+    bands = f"""aggregate(
+      sequence({_LOWEST}, greatest(array_max(pieces.band), -1)),
+      named_struct('carry', CAST(0 AS DECIMAL(38,0)), 'bands', CAST(array() AS ARRAY<BIGINT>)),
+      (s, b) -> named_struct('carry', CAST(({sum_here} - {kept}) / 1000000000BD AS DECIMAL(38,0)),
+                             'bands', concat(array(CAST({kept} AS BIGINT)), s.bands)))"""
+    here = "(q.rest * 1000000000BD + band)"
+    return f"""transform(array({bands}), t -> CAST(concat(
+      CAST(CAST((t.carry - pmod(t.carry, n)) / n AS DECIMAL(38,0)) AS STRING),
+      aggregate(t.bands, named_struct('rest', CAST(pmod(t.carry, n) AS DECIMAL(28,0)), 'digits', ''),
+                (q, band) -> named_struct(
+                  'rest', CAST(pmod({here}, n) AS DECIMAL(28,0)),
+                  'digits', concat(q.digits, lpad(CAST(CAST(({here} - pmod({here}, n)) / n AS BIGINT) AS STRING), 9, '0')))).digits,
+      'E', CAST(9 * {_LOWEST} AS STRING)) AS DOUBLE))[0]"""
+
+
+#: The mean of the ``n`` amounts behind ``pieces``, not rounded; null without any.
+MEAN = f"""CASE WHEN size(pieces) = 0 THEN NULL
+  WHEN {_carried(1, 0)}.carry < 0 THEN 0.0D - {_mean_as_double(-1)} ELSE {_mean_as_double(1)} END"""
+
+
+def exact_mean(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+    """One row with the mean of all finite amounts, as exact as a double can be; null without any."""
+    banded = rows.select(finite_amount(amount).alias("amount")).where("amount IS NOT NULL").select(
+        F.expr(BAND).alias("band"), F.expr(UNITS).alias("units"))
+    parts = banded.groupBy("band").agg(F.sum("units").alias("units"), F.count("*").alias("n"))
+    return parts.agg(F.collect_list(F.struct("band", "units")).alias("pieces"), F.sum("n").cast("decimal(18,0)").alias("n")).select(
+        F.expr(MEAN).alias(name))
+
+
 def exact_totals(rows: DataFrame, keys: Sequence[str], amount: Column, total: str, **sums: Column) -> DataFrame:
     """Per group, the exact total of the finite amounts to cents (null without any), and plain ``sums`` of whole numbers.
 
@@ -85,22 +126,13 @@ def finite_amount(amount: Column) -> Column:
 
 
 def rounded_total(amount: Column, scale: int = 2) -> Column:
-    """Aggregate: exact sum of finite amounts rounded half away from zero, as double."""
+    """Aggregate: sum of finite amounts rounded half away from zero, as double.
+
+    It can stand beside other aggregates, which ``exact_totals`` cannot, but is
+    exact only for amounts below 1e17 with up to ten decimals.
+    """
     fin = finite_amount(amount)
     fits = F.abs(fin) < F.lit(_DECIMAL_LIMIT)
     dec_sum = F.round(F.sum(F.when(fits, fin.cast(AMOUNT_DECIMAL))), scale).cast("double")
     big = F.max(F.when(fin.isNotNull() & ~fits, F.lit(1))).isNotNull()
     return F.when(big, F.round(F.sum(fin), scale)).otherwise(dec_sum)
-
-
-def exact_mean(amount: Column) -> Column:
-    """Aggregate: exact arithmetic mean of finite amounts, as double (not rounded)."""
-    fin = finite_amount(amount)
-    fits = F.abs(fin) < F.lit(_DECIMAL_LIMIT)
-    n = F.count(fin)
-    dec_sum = F.sum(F.when(fits, fin.cast(AMOUNT_DECIMAL)))
-    big = F.max(F.when(fin.isNotNull() & ~fits, F.lit(1))).isNotNull()
-    # Types that leave the quotient 20 decimals, more than a double holds.
-    dec_mean = F.coalesce((dec_sum.try_cast("decimal(28,10)") / n.try_cast("decimal(10,0)")).cast("double"),
-                          dec_sum.cast("double") / n)
-    return F.when(n == 0, F.lit(None).cast("double")).when(big, F.avg(fin)).otherwise(dec_mean)

@@ -110,7 +110,7 @@ def kpi_total_orders(ledger: DataFrame) -> DataFrame:
 
 def kpi_average_ticket(ledger: DataFrame, n: int = 10) -> DataFrame:
     """Exact mean amount of the n most recent orders with a finite amount."""
-    return recent_orders(ledger, n).agg(exact_mean(F.col("amount")).alias("average_ticket"))
+    return exact_mean(recent_orders(ledger, n), F.col("amount"), "average_ticket")
 
 
 def status_share(ledger: DataFrame) -> DataFrame:

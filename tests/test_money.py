@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import exact_totals
+from ordersieve.functions.money import exact_mean, exact_totals
 from ordersieve.operators import reports as RP
 from ordersieve.plans.refresh import compute_reports, saved_report
 
@@ -49,3 +49,13 @@ def test_all_forms_of_the_revenue_reports_are_exact(spark):
                   compute_reports(ledger)["analytics_by_country"], RP.revenue_by_product(ledger)):
         assert {r[0]: r[1] for r in table.collect()} == expected
     assert RP.kpi_total_revenue(ledger).first()[0] == rounded(expected.values())
+
+
+def test_means_are_exact(spark):
+    groups = list(amounts_by_group().items())[:24] + [("thirds", [1.0, 0.0, 0.0]), ("seven", [699.99] * 6 + [700.01])]
+    for name, amounts in groups:
+        table = spark.createDataFrame([(a,) for a in amounts] + [(None,), (float("inf"),)], "a double").coalesce(1)
+        with localcontext(prec=1100):
+            mean = float(sum(Decimal(repr(a)) for a in amounts) / len(amounts))
+        assert exact_mean(table, F.col("a"), "mean").first().mean == mean, name
+    assert exact_mean(table.limit(0), F.col("a"), "mean").first().mean is None
