@@ -77,15 +77,16 @@ def _normalized_columns() -> list[Column]:
     ]
 
 
-def normalize_records(feed: DataFrame, distinct: bool = True) -> DataFrame:
+def normalize_records(feed: DataFrame, distinct: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Screened records as ledger rows plus reason, one per msg_offset.
 
     Absent text keys become "", an absent amount 0.0, an absent or null status
-    UNKNOWN, an absent or null timestamp the record's publication time.
+    UNKNOWN, an absent or null timestamp the record's publication time. ``also``
+    names columns of the feed to keep.
     """
     src = feed.dropDuplicates(["msg_offset"]) if distinct else feed
     c = classify_screened(src)
-    return c.where(F.col("problem").isNull()).select("msg_offset", *_normalized_columns())
+    return c.where(F.col("problem").isNull()).select("msg_offset", *also, *_normalized_columns())
 
 
 def skip_malformed(feed: DataFrame, distinct: bool = True) -> DataFrame:

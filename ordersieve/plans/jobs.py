@@ -31,6 +31,7 @@ from ordersieve.sources import snapshots as SN
 from ordersieve.sources import streams as ST
 from ordersieve.sources import tables as TB
 from ordersieve.streaming import drain as DR
+from ordersieve.streaming.buckets import BucketedLedger
 from ordersieve.streaming.runs import REQUESTS_SCHEMA, RunStore
 from ordersieve.streaming.screener import screen_order_stream as run_screener
 from ordersieve.streaming.screener import start_screener
@@ -120,6 +121,24 @@ def snapshot_history(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTAL
     return SN.snapshot_history(spark, f"{work}/snapshots")
 
 
+def report_changes(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTALMENT_ENDS) -> DataFrame:
+    """What each day's screened orders changed in the dashboard's totals, kept up to date from changed orders alone.
+
+    Each refresh takes the whole days since the one before and goes on from its totals.
+    """
+    ensure_utc(spark)
+    store = BucketedLedger(spark, new_work_dir(spark, "bucketed-ledger"), buckets=16)
+    store.create(LG.base_rows(TB.stored_ledger(spark, d)))
+    records = LG.normalize_records(TB.screened_feed(spark, d), distinct=False, also=("published_at",)).withColumn(
+        "day", F.to_date("published_at"))
+    records = materialize(records, "records-by-day")
+    bounds = [None, *(F.to_timestamp(F.lit(end)) for end in ends), None]
+    for version, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
+        part = records if start is None else records.where(F.col("published_at") >= start)
+        store.upsert(version, part if end is None else part.where(F.col("published_at") < end))
+    return store.changes()
+
+
 def encode_records(spark: SparkSession, d: str) -> DataFrame:
     """Each ledger row as a JSON message (nulls kept, non-finite amounts as null, ISO UTC time)."""
     return RP.encode_records(_ledger(spark, d))
