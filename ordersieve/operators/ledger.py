@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions import jsonfields as J
 from ordersieve.functions.timestamps import parse_iso
+from ordersieve.operators.ranking import rank_within_key
+from ordersieve.session import materialize
 from ordersieve.sources.tables import typed_ledger
 
 LEDGER_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount", "status", "reason", "timestamp")
@@ -136,6 +138,27 @@ def upsert_orders(stored_text: DataFrame, feed: DataFrame, approved_only: bool =
     return upsert(base_rows(stored_text), records)
 
 
+def order_history(base: DataFrame, records: DataFrame) -> DataFrame:
+    """Every state that an order had in the ledger: its row in ``base``, then each record that changed it.
+
+    ``records`` are normalised, one per msg_offset, with published_at. A record
+    equal to the state before it opens none. The last state up to an offset is
+    the order's row at that time. An order's records are put in order by ranks,
+    so one that is sent again without end is spread over many tasks.
+    """
+    cols = LEDGER_COLUMNS[1:]
+    opened = {"msg_offset": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp")}
+    rows = base.select(*LEDGER_COLUMNS).withColumns(opened).unionByName(records.select(*LEDGER_COLUMNS, *opened))
+    placed = materialize(rank_within_key(rows, ["order_id"], ["msg_offset"], "_place"), "order-records")
+    before = placed.select("order_id", (F.col("_place") + 1).alias("_place"), F.struct(*cols).alias("_before"))
+    # A row without a state before it differs from null.
+    changes = placed.join(before, ["order_id", "_place"], "left").where(~F.struct(*cols).eqNullSafe(F.col("_before")))
+    states = materialize(rank_within_key(changes.drop("_before"), ["order_id"], ["_place"], "state"), "order-states")
+    following = states.select("order_id", (F.col("state") - 1).alias("state"), F.col("published_at").alias("valid_to"))
+    return states.join(following, ["order_id", "state"], "left").select(
+        "order_id", F.col("state").cast("int").alias("state"), *cols, "msg_offset", F.col("published_at").alias("valid_from"), "valid_to")
+
+
 def ledger_differences(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Orders whose latest record the ledger lacks ("missing") or holds with other values ("different").
 

@@ -60,6 +60,22 @@ def screen_with_risk_history(accepted: DataFrame, seeded: DataFrame, accepted_up
     return apply_rules(flagged, cfg, saved=saved, order=order).select(*SCREENED_COLUMNS)
 
 
+def settled_corrections(live: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENING, *,
+                        saved: DataFrame | None = None) -> DataFrame:
+    """Verdicts of live screening that differ once every order is taken at its own time.
+
+    Live screening counts an order in the window open on its arrival. Here the
+    orders that reached the velocity rule are judged again by time, from the
+    same ``saved`` counters. Those whose reason changes are returned, each with
+    its live_reason and settled_reason.
+    """
+    reached = live.where(~F.col("reason").isin(RISK_COUNTRY, SUSPICIOUS_AMOUNT)).withColumnRenamed("reason", "live_reason")
+    settled = anchored_velocity(reached.drop("status"), cfg, saved=saved)
+    return settled.where(F.col("verdict") != F.col("live_reason")).select(
+        "request_id", "order_id", "user_id", "country_code", "product", "amount", "ts", "live_reason",
+        F.col("verdict").alias("settled_reason"))
+
+
 def enrich_orders(screened: DataFrame) -> DataFrame:
     """The screener's outgoing record: order fields, status, reason, screened_at."""
     return screened.select("request_id", "order_id", "user_id", "country_code", "product", "amount",

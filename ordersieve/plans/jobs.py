@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.config import ScreeningConfig
+from ordersieve.operators import customers as CU
 from ordersieve.operators import ledger as LG
 from ordersieve.operators import reports as RP
 from ordersieve.operators import risk as R
@@ -124,10 +125,12 @@ def snapshot_history(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTAL
 def report_changes(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTALMENT_ENDS) -> DataFrame:
     """What each day's screened orders changed in the dashboard's totals, kept up to date from changed orders alone.
 
-    Each refresh takes the whole days since the one before and goes on from its totals.
+    Each refresh takes the whole days since the one before, goes on from its
+    totals and publishes the reports.
     """
     ensure_utc(spark)
-    store = BucketedLedger(spark, new_work_dir(spark, "bucketed-ledger"), buckets=16)
+    work = new_work_dir(spark, "bucketed-ledger")
+    store = BucketedLedger(spark, f"{work}/ledger", buckets=16)
     store.create(LG.base_rows(TB.stored_ledger(spark, d)))
     records = LG.normalize_records(TB.screened_feed(spark, d), distinct=False, also=("published_at",)).withColumn(
         "day", F.to_date("published_at"))
@@ -135,7 +138,8 @@ def report_changes(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTALME
     bounds = [None, *(F.to_timestamp(F.lit(end)) for end in ends), None]
     for version, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
         part = records if start is None else records.where(F.col("published_at") >= start)
-        store.upsert(version, part if end is None else part.where(F.col("published_at") < end))
+        record = store.upsert(version, part if end is None else part.where(F.col("published_at") < end))
+        SN.publish_snapshots(store.reports(record), f"{work}/snapshots", version, ledger_version=version)
     return store.changes()
 
 
@@ -213,6 +217,12 @@ def screening_summary(spark: SparkSession, d: str) -> DataFrame:
     return RP.screening_summary(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))
 
 
+def lost_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected orders that no later or earlier message got through, to save the sale."""
+    ensure_utc(spark)
+    return CU.lost_orders(materialize(V.decode_orders(TB.order_intake(spark, d)), "decoded"))
+
+
 def order_receipts(spark: SparkSession, d: str) -> DataFrame:
     """A queued receipt per accepted order message."""
     return V.order_receipts(_accepted(spark, d))
@@ -303,6 +313,13 @@ def upsert_orders(spark: SparkSession, d: str) -> DataFrame:
     return materialize(LG.upsert_orders(TB.stored_ledger(spark, d), TB.screened_feed(spark, d)), "ledger-version")
 
 
+def order_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every state each order has had in the ledger, and since when."""
+    ensure_utc(spark)
+    records = LG.normalize_records(TB.screened_feed(spark, d), also=("published_at",))
+    return LG.order_history(LG.base_rows(TB.stored_ledger(spark, d)), records)
+
+
 def ledger_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     """Screened orders that the ledger lacks or holds with other values, as after a lost write."""
     ensure_utc(spark)
@@ -545,6 +562,11 @@ def resent_order_audit(spark: SparkSession, d: str) -> DataFrame:
     return RP.resent_orders(screen_orders(spark, d))
 
 
+def customer_lockouts(spark: SparkSession, d: str) -> DataFrame:
+    """Times in which a customer got no order through, with their worth and end."""
+    return CU.customer_lockouts(screen_orders(spark, d))
+
+
 def enrich_orders(spark: SparkSession, d: str) -> DataFrame:
     """Screened orders as the screener passes them on, with the screening time."""
     return SC.enrich_orders(SC.screen_orders(_accepted(spark, d), _seeded(spark, d)))
@@ -601,6 +623,18 @@ def screen_order_stream(spark: SparkSession, d: str) -> DataFrame:
                         _live_risk_list(spark, d), TB.velocity_state(spark, d))
 
 
+def late_order_corrections(spark: SparkSession, d: str, topic: str | None = None) -> DataFrame:
+    """Live verdicts that change once late orders are taken at their own time, published like any verdict."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "late-orders")
+    state = TB.velocity_state(spark, d, "bot_state")
+    live = run_screener(spark, TB.table_path(d, "bot_intake"), f"{work}/live", _live_risk_list(spark, d), state)
+    found = materialize(SC.settled_corrections(live, saved=VE.parse_saved_state(state)), "corrections")
+    status = F.when(F.col("settled_reason") == "OK", SC.APPROVED).otherwise(SC.BLOCKED)
+    MS.publish_screened(found.withColumns({"status": status, "reason": F.col("settled_reason")}), topic or f"{work}/topic")
+    return found
+
+
 # Runs that continue each other -------------------------------------------------
 
 #: Ends of the scheduled runs but the last.

@@ -1,12 +1,12 @@
-"""A ledger in buckets, with report totals that follow it.
+"""A ledger in buckets, with reports that follow it.
 
 Orders are dealt to buckets by their order_id. An upsert reads and rewrites only
 the buckets that hold changed orders; all others keep their files. What changed
-also updates the report totals, so a refresh does not read the ledger.
+also updates the report totals, and each bucket keeps its latest orders beside it,
+so a refresh of the reports does not read the ledger.
 
 Everything an upsert writes goes to a folder of its own. A small record then
-commits the version: it names the folder that each bucket's rows are in, the
-totals and what changed in them. A cut-off upsert has no record and nobody reads
+commits the version: it names the folder that each bucket is in, the totals and what changed in them. A cut-off upsert has no record and nobody reads
 its folder; repeating a committed one changes nothing. One worker writes at a time.
 """
 
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators import totals as T
 from ordersieve.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ordersieve.operators.reports import recent_orders
 from ordersieve.session import materialize, scratch_space
 from ordersieve.sources.streams import list_files, read_text, write_text_once
 
 ROW_SCHEMA = f"{LEDGER_SCHEMA}, msg_offset bigint"
 CHANGES_SCHEMA = "day date, snapshot string, name string, before double, after double"
+#: Latest orders that each bucket keeps: as many as the report shows.
+RECENT = 10
 
 
 class BucketedLedger:
@@ -58,8 +61,8 @@ class BucketedLedger:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
 
-    def _rows(self, record: dict, buckets: set[int] | None = None) -> DataFrame:
-        return self._read(ROW_SCHEMA, [f"{folder}/bucket={b}" for folder, held in record["buckets"].items()
+    def _rows(self, record: dict, buckets: set[int] | None = None, part: str = "ledger") -> DataFrame:
+        return self._read(ROW_SCHEMA, [f"{folder}/{part}/bucket={b}" for folder, held in record["buckets"].items()
                                        for b in held if buckets is None or b in buckets])
 
     def ledger(self, record: dict | None = None) -> DataFrame:
@@ -70,14 +73,23 @@ class BucketedLedger:
         """The totals behind the reports, see ``operators.totals``."""
         return self._read(T.TOTALS_SCHEMA, [(record or self.latest())["totals"]])
 
+    def reports(self, record: dict | None = None) -> dict[str, DataFrame]:
+        """The four dashboard reports of a version, from its totals and each bucket's latest orders."""
+        record = record or self.latest()
+        return T.reports_from(self.totals(record)) | {"recent_orders": recent_orders(self._rows(record, part="recent"), RECENT)}
+
     def changes(self) -> DataFrame:
         """What each day changed in the reports, over all versions."""
         records = [self.record(v) for v in self.versions()]
         return self._read(CHANGES_SCHEMA, [r["changes"] for r in records if r["changes"]])
 
-    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+    def _write_buckets(self, rows: DataFrame, own: str, buckets: set[int]) -> None:
         (rows.withColumn("bucket", self._bucket()).repartition("bucket").sortWithinPartitions("bucket", "order_id")
-         .write.partitionBy("bucket").parquet(f"{self.root}/{folder}"))
+         .write.partitionBy("bucket").parquet(f"{self.root}/{own}/ledger"))
+        written = self._rows({"buckets": {own: sorted(buckets)}}).withColumn("bucket", self._bucket())
+        newest = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("timestamp"), F.desc("order_id"))
+        (written.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= RECENT).drop("_n")
+         .write.partitionBy("bucket").parquet(f"{self.root}/{own}/recent"))
 
     def _buckets_of(self, rows: DataFrame) -> set[int]:
         return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
@@ -92,11 +104,11 @@ class BucketedLedger:
         if done is not None:
             return done
         own = f"data/0-{uuid.uuid4().hex[:12]}"
-        self._write_buckets(rows.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("msg_offset")), f"{own}/ledger")
-        stored = self.spark.read.parquet(f"{self.root}/{own}/ledger") if not rows.isEmpty() else self._read(ROW_SCHEMA, [])
-        T.totals_of(stored.withColumn("sign", F.lit(1))).write.parquet(f"{self.root}/{own}/totals")
-        return self._commit(0, {"version": 0, "buckets": {f"{own}/ledger": sorted(self._buckets_of(stored))},
-                                "totals": f"{own}/totals", "changes": None})
+        held = self._buckets_of(rows)
+        self._write_buckets(rows.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("msg_offset")), own, held)
+        record = {"version": 0, "buckets": {own: sorted(held)}, "totals": f"{own}/totals", "changes": None}
+        T.totals_of(self._rows(record).withColumn("sign", F.lit(1))).write.parquet(f"{self.root}/{own}/totals")
+        return self._commit(0, record)
 
     def upsert(self, version: int, records: DataFrame) -> dict:
         """Store the records of one or more whole days as the next version; returns its record.
@@ -123,7 +135,7 @@ class BucketedLedger:
             last = states.where("until IS NULL").select("order_id", *columns)
             stored = self._rows(before, changed)
             self._write_buckets(stored.select("order_id", *columns).join(last, "order_id", "left_anti").unionByName(last),
-                                f"{own}/ledger")
+                                own, changed)
             replaced = stored.join(states.groupBy("order_id").agg(F.min("day").alias("day")), "order_id")
             groups = ("day", "country_code", "product", "status", "amount")
             moves = (states.select(*groups, F.lit(1).alias("sign"))
@@ -134,7 +146,7 @@ class BucketedLedger:
             T.changed_figures(self.totals(before), steps).write.parquet(f"{self.root}/{own}/changes")
             kept = {folder: [b for b in held if b not in changed] for folder, held in before["buckets"].items()}
             return self._commit(version, {
-                "version": version, "buckets": {f: held for f, held in kept.items() if held} | {f"{own}/ledger": sorted(changed)},
+                "version": version, "buckets": {f: held for f, held in kept.items() if held} | {own: sorted(changed)},
                 "totals": f"{own}/totals", "changes": f"{own}/changes"})
 
 

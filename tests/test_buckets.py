@@ -8,7 +8,6 @@ import brute as B
 import pytest
 from helpers import at, rows_of
 from ordersieve.operators import reports as RP
-from ordersieve.operators.totals import reports_from
 from ordersieve.plans import jobs
 from ordersieve.streaming.buckets import BucketedLedger
 
@@ -81,6 +80,8 @@ def test_an_upsert_rewrites_only_the_buckets_it_changes(spark, tmp_path):
     expected = [r for r in rows if r[0] != "o7"] + [("o7", "u", "US", "p", 1e17, "APPROVED", "OK", at(0))]
     assert rows_of(store.ledger().collect()) == rows_of(expected)
     assert rows_of(store.ledger(first).collect()) == rows_of(rows)
+    latest = [r.order_id for r in store.reports()["recent_orders"].collect()]
+    assert latest == [f"o{i}" for i in range(199, 189, -1)]
     # The same records again, as a repeated and as a new version, change neither files nor totals.
     before, changes = _files(tmp_path), store.changes().count()
     assert store.upsert(1, change) == second
@@ -94,9 +95,9 @@ def test_reports_from_totals_equal_reports_from_the_ledger(spark, tmp_path):
                                      ("c", "u", None, "q", float("nan"), None, None, at(0))])
     store.upsert(1, spark.createDataFrame([(1, date(2024, 1, 1), "a", "u", "CR", "p", -1e-9, "BLOCKED", "X", at(0)),
                                            (2, date(2024, 1, 1), "c", "u", None, "q", 2.5, "APPROVED", "OK", at(0))], RECORD))
-    found, ledger = reports_from(store.totals()), store.ledger()
+    found, ledger = store.reports(), store.ledger()
     expected = {"analytics_by_country": RP.approved_revenue_by_country(ledger), "analytics_by_status": RP.orders_by_status(ledger),
-                "analytics_by_product": RP.approved_revenue_by_product(ledger)}
+                "analytics_by_product": RP.approved_revenue_by_product(ledger), "recent_orders": RP.recent_orders(ledger)}
     assert {k: rows_of(v.collect()) for k, v in found.items()} == {k: rows_of(v.collect()) for k, v in expected.items()}
     assert rows_of(found["analytics_by_country"].collect()) == rows_of([("CR", 0.3), (None, 2.5)])
 
