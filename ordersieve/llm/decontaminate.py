@@ -138,14 +138,16 @@ def _covered(spans: pd.Series) -> pd.Series:
     return spans.map(count)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, block_items: int = 20_000) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, block_items: int = 20_000,
+                  block_bytes: int = 50_000_000) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit, items, contaminated.
 
     n_hit counts the words inside any occurrence of an item's window of
     ``window`` consecutive words (an item of fewer words is one window), and
     items names the items with such windows. The benchmark is a stated set of
-    queries: it is read in blocks of ``block_items`` items, the only part ever
-    sent to all tasks, and each block is searched in all documents.
+    queries: it is read in blocks of about ``block_items`` items or ``block_bytes``
+    of text, whichever is less. A block is the only part ever sent to all tasks,
+    and each is searched in all documents.
 
     Only doc_id, text and item_id, text are read. A null text has no words;
     items without an item_id or text are ignored; equal (doc_id, text) rows
@@ -153,7 +155,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, bl
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
-    blocks = max(1, math.ceil(items.count() / block_items))
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(1, math.ceil(size["items"] / block_items), math.ceil(size["bytes"] / block_bytes))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()

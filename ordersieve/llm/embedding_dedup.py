@@ -118,14 +118,16 @@ def _compare(min_cosine: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, sample: int = 50_000,
-                           cell_vectors: int = 2_000, max_cells: int = 4_096, block: int = 1_500) -> DataFrame:
+                           sample_numbers: int = 20_000_000, cell_vectors: int = 2_000, max_cells: int = 4_096,
+                           block: int = 1_500) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors with equal, non-null labels are linked when their cosine is at
     least ``min_cosine``; component_id is the smallest vec_id reachable and
-    kept marks it. Centres are fitted on at most ``sample`` vectors; all
-    vectors are compared. There are as many cells as leave one about
-    ``cell_vectors`` vectors of a label. No link across a border is missed.
+    kept marks it. Centres are fitted on at most ``sample`` vectors with at most
+    ``sample_numbers`` components in all; all vectors are compared. There are as
+    many cells as leave one about ``cell_vectors`` vectors of a label. No link
+    across a border is missed.
     Equal vectors are compared once and counted as often as they occur.
 
     Only vec_id, embedding and label are read. Vectors that are null, empty,
@@ -143,9 +145,10 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
     # Size of the label that a vector has on average, so that few large labels count and many small ones don't.
     sizes = classes.groupBy("label").count().agg(
         F.sum("count").alias("total"), F.sum(F.col("count").cast("double") * F.col("count")).alias("squares")).first()
-    fitted = classes.orderBy(F.xxhash64("id")).limit(sample).select("unit").toPandas()["unit"]
     if sizes["total"]:
-        points = np.stack(fitted)
+        length = classes.select(F.size("unit")).first()[0]
+        fitted = classes.orderBy(F.xxhash64("id")).limit(max(1, min(sample, sample_numbers // length)))
+        points = np.stack(fitted.select("unit").toPandas()["unit"])
         cells = int(sizes["squares"] / sizes["total"] / cell_vectors)
         centres = spherical_kmeans(points, max(1, min(max_cells, len(points), cells)))
         placed = materialize(classes.mapInPandas(

@@ -61,8 +61,8 @@ def test_near_duplicates_of_nothing(documents):
 def test_decontamination_equals_a_plain_search(spark, documents, sample_docs, data_root):
     bench = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet")
     items = [(r.item_id, r.text) for r in bench.collect()]
-    for block_items in (20_000, 9):
-        rows = decontaminate(documents(sample_docs), bench, block_items=block_items).collect()
+    for limit in ({}, {"block_items": 9}, {"block_bytes": 600}):
+        rows = decontaminate(documents(sample_docs), bench, **limit).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == contamination(sample_docs, items)
         assert any(r.contaminated for r in rows)
 
