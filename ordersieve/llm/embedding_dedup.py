@@ -1,26 +1,30 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
-Vectors are assigned to the nearest of a set of unit centres, label by label.
-Two similar vectors can still fall on two sides of a cell border, so every
-vector also visits the cells whose border is close to it. Cells are cut into
-blocks, and pairs of blocks are compared by matrix products, so a crowded cell
-spreads over many tasks. Only link counts and spanning links leave a task,
-never all pairs.
+Equal vectors are found by a digest and compared once. The others are dealt to a
+few large blocks, label by label, and a task compares two blocks, so a vector is
+sent only as often as its label has blocks. Inside a task, vectors are put into
+the cell of their nearest centre, and a cell is compared only with the vectors
+that are close enough to its border. Only link counts and spanning links leave
+a task, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm.components import connected_components
+from ordersieve.llm.workers import leaves_no_memory
 from ordersieve.session import materialize
 
+#: Vectors that are compared with each other at once.
+TILE = (1_024, 8_192)
+
 
 def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10, seed: int = 0) -> np.ndarray:
     """k unit centres that maximise the cosine of each vector to its nearest centre."""
@@ -34,92 +38,113 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10, seed: int =
     return centres
 
 
-def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Vectors of length 1; unusable ones are dropped."""
-    for frame in batches:
-        units = []
-        for v in frame["embedding"]:
-            x = np.array(v, float)
-            x = x / np.abs(x).max() if len(x) and np.isfinite(x).all() and x.any() else None
-            units.append(None if x is None else x / np.linalg.norm(x))
-        yield frame[["vec_id", "label"]].assign(unit=units).dropna(subset=["unit"])
-
-
-def _visits(centres: np.ndarray, min_cosine: float):
-    """Each vector once per cell that may hold a partner; home marks its own cell, visited lists all.
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """The rows with length 1, in double precision."""
+    x = vectors.astype(float)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+@leaves_no_memory
+def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Usable vectors with a digest that is equal for equal directions."""
+    for batch in batches:
+        vectors = batch["embedding"]
+        sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+        digests = np.full(len(sizes), None, object)
+        for size in np.unique(sizes[sizes > 0]):
+            rows = np.flatnonzero(sizes == size)
+            found = values[starts[rows][:, None] + np.arange(size)]
+            usable = np.isfinite(found).all(axis=1) & found.any(axis=1)
+            # A zero has no sign.
+            units = _units(found[usable]) + 0.0
+            digests[rows[usable]] = [blake2b(unit.tobytes(), digest_size=16).digest() for unit in units]
+        batch = batch.append_column("digest", pa.array(digests, pa.binary()))
+        yield batch.filter(batch["digest"].is_valid())
+
+
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first member of each one's group, after linking a with b."""
+    while True:
+        x, y = root[a], root[b]
+        if (x == y).all():
+            return root
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _compare(centres: np.ndarray, min_cosine: float):
+    """Links between two blocks of a label, or within one, as counts and spanning links.
 
     Two linked vectors are at most a chord of length sqrt(2 - 2 * min_cosine)
-    apart. A border between them cuts that chord, so one of the two is within
-    half of it from the border, and it suffices that vectors visit from there.
+    apart, so a vector linked into a cell is no further than that from the
+    border between its own cell and that one. Products are taken in single
+    precision; pairs near the limit are decided in double precision.
     """
-    gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    reach = np.sqrt(2 - 2 * min_cosine) / 2 + 1e-9
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            if not len(frame):
-                continue
-            near = np.stack(frame["unit"]) @ centres.T
-            home = near.argmax(axis=1)
-            behind = near[np.arange(len(near)), home][:, None] - near
-            row, cell = np.nonzero(behind <= gaps[home] * reach)
-            visited = np.split(cell, np.searchsorted(row, np.arange(1, len(frame))))
-            yield frame.iloc[row].assign(cell=cell, home=home[row], visited=[visited[r] for r in row])
-    return run
-
-
-def _counted_elsewhere(visited: list[np.ndarray], home: np.ndarray, cell: int) -> np.ndarray:
-    """(visitor of this cell's own vectors, row) pairs that also meet in the row's home, a cell of lower number."""
-    lower = np.unique(home[home < cell])
-    # The last column stands for homes from this cell on.
-    meets = np.zeros((len(visited), len(lower) + 1), bool)
-    for i, cells in enumerate(visited):
-        meets[i, :-1] = np.isin(lower, cells)
-    return meets[:, np.where(home < cell, np.searchsorted(lower, home), len(lower))]
-
-
-def _compare(min_cosine: float):
-    """Links between two blocks of a cell, or within one, as counts and spanning links.
-
-    A cell's own vectors are compared with all its visitors. A pair that meets
-    in the home cells of both counts in the one of lower number only.
-    """
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id", kind="stable")
-        ids, home, block, copies = (frame[c].to_numpy() for c in ("id", "home", "block", "copies"))
-        cell, one, other = (frame[c].iloc[0] for c in ("cell", "one", "other"))
-        units = np.stack(frame["unit"])
-        left = np.flatnonzero(home == cell)
-        linked = units[left] @ units.T >= min_cosine
-        linked &= (home != cell)[None, :] | (ids[None, :] > ids[left][:, None])
-        if one != other:
-            linked &= block[None, :] != block[left][:, None]
-        rows = np.flatnonzero(linked.any(axis=1))
-        linked, left = linked[rows], left[rows]
-        linked &= ~_counted_elsewhere([frame["visited"].iloc[i] for i in left], home, cell)
-        right = np.flatnonzero(linked.any(axis=0))
-        linked = linked[:, right]
-        n = np.zeros(len(ids), np.int64)
-        n[left] += linked @ copies[right]
-        n[right] += copies[left] @ linked
-        # Smallest linked vector on either side, until nothing changes: one link per vector spans the group.
-        low = np.arange(len(ids))
-        while True:
-            before = low.copy()
-            least = np.where(linked, low[right][None, :], len(ids)).min(axis=1, initial=len(ids))
-            low[left] = np.minimum(low[left], least)
-            least = np.where(linked, low[left][:, None], len(ids)).min(axis=0, initial=len(ids))
-            low[right] = np.minimum(low[right], least)
-            if (low == before).all():
-                break
-        found = n > 0
-        return pd.DataFrame({"id": ids[found], "n": n[found], "to": ids[low[found]]})
+    chord = np.sqrt(2 - 2 * min_cosine)
+    slack = 1e-5 + 2e-7 * centres.shape[1]
+    small = centres.astype(np.float32)
+
+    def run(table: pa.Table) -> pa.Table:
+        vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+        units = np.empty(vectors.shape, np.float32)
+        home, nearest = np.empty(len(table), np.int64), np.empty(len(table), np.float32)
+        for i in range(0, len(table), TILE[1]):
+            part = slice(i, i + TILE[1])
+            units[part] = _units(vectors[part])
+            near = units[part] @ small.T
+            home[part], nearest[part] = near.argmax(axis=1), near.max(axis=1)
+        one, other = table["one"][0].as_py(), table["other"][0].as_py()
+        block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
+        left = np.flatnonzero(block == one)
+        left = left[np.argsort(home[left], kind="stable")]
+        right = left if one == other else np.flatnonzero(block == other)
+        right_units, right_home, right_nearest = units[right], home[right], nearest[right]
+        n, root = np.zeros(len(table)), np.arange(len(table))
+        ends = np.flatnonzero(np.diff(home[left], append=-1)) + 1
+        for start, end in zip([0, *ends], ends):
+            cell = home[left[start]]
+            behind = right_nearest - right_units @ small[cell]
+            gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres[cell]))
+            reached = np.flatnonzero(behind <= gaps[right_home] * chord + slack)
+            for i in range(start, end, TILE[0]):
+                rows = np.arange(i, min(i + TILE[0], end))
+                # Within a block, each vector meets those that come after it.
+                met = reached[np.searchsorted(reached, i):] if one == other else reached
+                for j in range(0, len(met), TILE[1]):
+                    columns = met[j:j + TILE[1]]
+                    cosines = units[left[rows]] @ right_units[columns].T
+                    linked = cosines >= min_cosine - slack
+                    if one == other and columns[0] <= rows[-1]:
+                        linked &= columns[None, :] > rows[:, None]
+                    if not linked.any():
+                        continue
+                    close = np.nonzero(linked & (cosines < min_cosine + slack))
+                    for k in range(0, len(close[0]), TILE[1]):
+                        r, c = close[0][k:k + TILE[1]], close[1][k:k + TILE[1]]
+                        exact = (_units(vectors[left[rows[r]]]) * _units(vectors[right[columns[c]]])).sum(axis=1)
+                        linked[r, c] = exact >= min_cosine
+                    r, c = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+                    linked = linked[np.ix_(r, c)]
+                    a, b = left[rows[r]], right[columns[c]]
+                    n[a] += linked @ copies[b].astype(float)
+                    n[b] += copies[a].astype(float) @ linked
+                    # One link each first, so that few are left where all are linked with all.
+                    root = _merge(root, a, b[linked.argmax(axis=1)])
+                    r, c = np.nonzero(linked & (root[a][:, None] != root[b][None, :]))
+                    root = _merge(root, a[r], b[c])
+        found = np.flatnonzero(n)
+        ids = table["id"].to_numpy()
+        return pa.table({"id": ids[found], "n": n[found].astype(np.int64), "to": ids[root[found]]})
     return run
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, sample: int = 50_000,
                            sample_numbers: int = 20_000_000, cell_vectors: int = 2_000, max_cells: int = 4_096,
-                           block: int = 1_500) -> DataFrame:
+                           block: int = 100_000, block_numbers: int = 25_000_000) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     Vectors with equal, non-null labels are linked when their cosine is at
@@ -130,39 +155,55 @@ def near_duplicate_vectors(vectors: DataFrame, *, min_cosine: float = 0.93, samp
     across a border is missed.
     Equal vectors are compared once and counted as often as they occur.
 
+    A label is cut into blocks of about ``block`` vectors, but into four at most
+    unless they would hold more than ``block_numbers`` components: every vector
+    is sent once for each block of its label.
+
     Only vec_id, embedding and label are read. Vectors that are null, empty,
     zero or hold null or non-finite components link with nothing, as do null
     labels. Vectors of different lengths are an error. Rows with a null vec_id
     are left out. Repeated rows each give a row and count as linked with each
     other.
     """
-    rows = vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label")).where("vec_id is not null")
-    units = materialize(rows.where("label is not null and embedding is not null")
-                        .mapInPandas(_unit_vectors, "vec_id bigint, label string, unit array<double>"), "units")
-    classes = materialize(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-                          "classes")
-    members = units.join(classes, ["label", "unit"]).select("vec_id", "id", "copies")
+    number = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
+    rows = vectors.select("vec_id", F.col("embedding").cast(f"array<{number}>").alias("embedding"),
+                          F.col("label").cast("string").alias("label")).where("vec_id is not null")
+    usable = rows.where("label is not null and embedding is not null").mapInArrow(
+        _with_digests, f"vec_id bigint, embedding array<{number}>, label string, digest binary")
+    digests = materialize(usable.select("vec_id", "label", "digest", F.size("embedding").alias("length")), "digests")
+    classes = materialize(digests.groupBy("label", "digest").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.max("length").alias("length")), "classes")
+    repeated = classes.where("copies > 1").drop("length")
+    members = digests.join(repeated, ["label", "digest"], "left").select(
+        "vec_id", F.coalesce("id", "vec_id").alias("id"), F.coalesce("copies", F.lit(1)).alias("copies"))
     # Size of the label that a vector has on average, so that few large labels count and many small ones don't.
-    sizes = classes.groupBy("label").count().agg(
-        F.sum("count").alias("total"), F.sum(F.col("count").cast("double") * F.col("count")).alias("squares")).first()
+    label_sizes = classes.groupBy("label").agg(F.count("*").alias("n"), F.min("length").alias("low"), F.max("length").alias("high"))
+    sizes = label_sizes.agg(F.sum("n").alias("total"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares"),
+                            F.min("low").alias("low"), F.max("high").alias("high")).first()
     if sizes["total"]:
-        length = classes.select(F.size("unit")).first()[0]
-        fitted = classes.orderBy(F.xxhash64("id")).limit(max(1, min(sample, sample_numbers // length)))
-        points = np.stack(fitted.select("unit").toPandas()["unit"])
+        length = sizes["high"]
+        if sizes["low"] != length:
+            raise ValueError(f"vectors have different lengths: {sizes['low']} and {length}")
+        points = max(1, min(sample, sample_numbers // length))
+        # Few vectors are sorted for the sample, and more than it takes.
+        share = min(1.0, max(2 * points, 1_000) / sizes["total"])
+        drawn = F.xxhash64("vec_id")
+        fitted = usable.where(F.pmod(drawn, F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["label", "digest"])
+        fitted = fitted.orderBy(drawn).limit(points).select("embedding").toArrow()["embedding"].combine_chunks()
+        fitted = _units(fitted.flatten().to_numpy().reshape(-1, length))
         cells = int(sizes["squares"] / sizes["total"] / cell_vectors)
-        centres = spherical_kmeans(points, max(1, min(max_cells, len(points), cells)))
-        placed = materialize(classes.mapInPandas(
-            _visits(centres, min_cosine),
-            "label string, unit array<double>, id bigint, copies bigint, cell int, home int, visited array<int>"), "cells")
-        cell_sizes = materialize(placed.groupBy("label", "cell").agg(
-            F.ceil(F.count("*") / block).cast("int").alias("blocks")), "cell-sizes")
-        spread = placed.join(cell_sizes, ["label", "cell"]).withColumn(
-            "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        meetings = spread.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            "label", "cell", "id", "unit", "copies", "home", "visited", "block",
+        centres = spherical_kmeans(fitted, max(1, min(max_cells, len(fitted), cells)))
+        largest = max(1, block_numbers // length)
+        blocks = F.greatest(F.least(F.ceil(F.col("n") / block), F.lit(4)), F.ceil(F.col("n") / largest)).cast("int")
+        blocks = materialize(label_sizes.select("label", blocks.alias("blocks")), "blocks")
+        distinct = usable.groupBy("label", "digest").agg(
+            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector"))
+        dealt = distinct.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        meetings = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+            "label", "id", "copies", "vector", "block",
             F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-        found = materialize(meetings.groupBy("label", "cell", "one", "other").applyInPandas(
-            _compare(min_cosine), "id bigint, n bigint, to bigint"), "links")
+        found = materialize(meetings.groupBy("label", "one", "other").applyInArrow(
+            _compare(centres, min_cosine), "id bigint, n bigint, to bigint"), "links")
         labels = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
         counts = found.groupBy("id").agg(F.sum("n").alias("n"))
         members = (members.join(counts, "id", "left").join(labels.withColumnRenamed("node", "id"), "id", "left")

@@ -52,6 +52,20 @@ def test_vectors_that_vary_in_few_directions_keep_links_across_cells(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected_links(rows)
 
 
+def test_intermediate_copies_of_vectors_stay_small(spark):
+    # Made-up vectors in all directions: nearly every cell border is close to every vector.
+    values = np.random.default_rng(5).normal(size=(4_000, 64))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(values)], VECTORS)
+    folder = spark.conf.get("spark.checkpoint.dir")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    near_duplicate_vectors(frame, cell_vectors=100)
+    assert stored() - before < 4_000 * 64 * 4
+
+
 def test_repeated_vectors_give_as_many_rows(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
     found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
