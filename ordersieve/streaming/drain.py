@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ordersieve.operators import ledger as LG
 from ordersieve.sources.streams import (SCREENED_SCHEMA, list_subdirs, path_exists, read_message_stream,
                                         run_to_completion)
+from ordersieve.sources.tables import spread_small_input
 
 RECORD_SCHEMA = ("msg_offset bigint, order_id string, user_id string, country_code string, product string, "
                  "amount double, status string, reason string, timestamp timestamp")
@@ -109,7 +110,7 @@ def drain_batch_fn(store: LedgerStore, quarantine_path: str, approved_only: bool
                    after_batch: Callable[[DataFrame, int], None] | None = None, compact_every: int | None = None):
     """The foreachBatch body of the drain; compacts the store every ``compact_every`` batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = LG.classify_screened(batch).persist()
+        classified = LG.classify_screened(spread_small_input(batch)).persist()
         try:
             (classified.where(F.col("problem").isNotNull())
              .select("msg_offset", "published_at", "value", "problem")

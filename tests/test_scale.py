@@ -83,6 +83,13 @@ def test_a_damaged_file_fails_the_drain(spark, data_root, tmp_path):
         DR.drain_to_ledger(spark, str(tmp_path / "feed"), base, str(tmp_path / "work"))
 
 
+def test_a_batch_from_one_file_is_decoded_by_several_tasks(spark, data_root, tmp_path):
+    feed = spark.read.schema(SCREENED_SCHEMA).parquet(f"{data_root}/sf0.001/screened_feed.parquet").coalesce(1)
+    store = DR.LedgerStore(spark, str(tmp_path / "ledger"))
+    DR.drain_batch_fn(store, str(tmp_path / "quarantine"))(feed, 0)
+    assert len(list((tmp_path / "ledger/batches/batch_id=0").glob("part-*"))) > 1
+
+
 def test_a_published_version_never_changes(spark, tmp_path):
     def report(n):
         return {"analytics_by_status": spark.createDataFrame([("APPROVED", n)], "status string, total_orders bigint")}
@@ -103,7 +110,7 @@ def test_each_ledger_folder_has_its_own_table(spark, data_root):
 def test_average_ticket_keeps_all_digits(spark):
     from ordersieve.functions.money import exact_mean
     amounts = spark.createDataFrame([(100.0,), (0.0,), (0.0,)], "amount double")
-    assert amounts.agg(exact_mean(F.col("amount"))).first()[0] == 100 / 3
+    assert exact_mean(amounts, F.col("amount"), "mean").first()[0] == 100 / 3
 
 
 def test_busy_account_gets_the_same_verdicts_in_chunks(spark, data_root):
