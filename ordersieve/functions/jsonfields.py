@@ -26,16 +26,17 @@ def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
     ``try_parse_json`` stops after the first complete value and ignores what
-    follows, so the text is parsed wrapped two ways: as ``{"v": text}`` and as
-    ``[text]``. Anything after the object breaks one of them: a ``}`` closes
-    the array form early, a ``]`` the object form, and a comma either adds a
-    second array element or leaves the object form without a key.
+    follows, so the text is parsed as ``[text]``. After the object, a ``}``
+    breaks that form and a comma adds a second element. Only a ``]`` can close
+    it early, so text that has one must also parse as ``{"v": text}``, which a
+    ``]`` after the object breaks.
     """
     starts = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = as_element.isNotNull() & F.try_variant_get(as_element, "$[1]", "variant").isNull()
-    return F.when(starts & alone, F.try_variant_get(as_member, "$.v", "variant"))
+    alone = F.try_variant_get(as_element, "$[1]", "variant").isNull()
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = ~F.contains(text, F.lit("]")) | as_member.isNotNull()
+    return F.when(starts & alone & whole, F.try_variant_get(as_element, "$[0]", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -98,7 +99,8 @@ def is_finite(x: Column) -> Column:
 
 
 def decode_once(raw: DataFrame, text_col: str, fields: tuple[str, ...],
-                build: Callable[[Column, dict[str, Column]], dict[str, Column]]) -> DataFrame:
+                build: Callable[[Column, dict[str, Column]], dict[str, Column]],
+                values: Callable[[Column, dict[str, Column]], dict[str, Column]] | None = None) -> DataFrame:
     """Parse ``text_col`` once per row and add the columns ``build`` returns.
 
     The parsed VARIANT and the per-field kinds are produced by generators
@@ -106,9 +108,15 @@ def decode_once(raw: DataFrame, text_col: str, fields: tuple[str, ...],
     later filters on decoded columns cannot be pushed below the parse and
     re-run it per reference. ``build``'s columns are plain projections, so
     columns a query does not use are pruned and the rest are code-generated.
+    What several of them refer to and is slow to read, such as a number or a
+    time, belongs in ``values``: it is computed once per row in the same way.
     """
     parsed = raw.select(*raw.columns, F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias("_obj")))))
     kinds = F.struct(*[kind(F.col("_obj"), f).alias(f"_k_{f}") for f in fields])
     typed = parsed.select(*raw.columns, "_obj", F.inline(F.array(kinds)))
-    built = build(F.col("_obj"), {f: F.col(f"_k_{f}") for f in fields})
+    found = {f: F.col(f"_k_{f}") for f in fields}
+    if values is not None:
+        slow = F.struct(*[c.alias(n) for n, c in values(F.col("_obj"), found).items()])
+        typed = typed.select("*", F.inline(F.array(slow)))
+    built = build(F.col("_obj"), found)
     return typed.select(*raw.columns, *[c.alias(n) for n, c in built.items()])

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def fits_broadcast(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a side has few enough rows to be sent to every task."""
+    return side.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side and finding it within ``limit``.
 
     The count runs over a small lookup table (a risk list, a hot-user list);
     larger sides fall back to the planner's shuffle join.
     """
-    n = side.limit(limit + 1).count()
-    return F.broadcast(side) if n <= limit else side
+    return F.broadcast(side) if fits_broadcast(side, limit) else side
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, key: str, time: Column, how: str = "left") -> DataFrame:

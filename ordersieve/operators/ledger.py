@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions import jsonfields as J
 from ordersieve.functions.timestamps import parse_iso
+from ordersieve.operators.joins import fits_broadcast
 from ordersieve.operators.ranking import rank_within_key
 from ordersieve.session import materialize
 from ordersieve.sources.tables import typed_ledger
@@ -22,27 +23,34 @@ LEDGER_COLUMNS = ("order_id", "user_id", "country_code", "product", "amount", "s
 LEDGER_SCHEMA = ("order_id string, user_id string, country_code string, product string, amount double, status string, "
                  "reason string, timestamp timestamp")
 _FIELDS = ("order_id", "user_id", "country_code", "product", "amount", "status", "reason", "timestamp")
+#: So many records are upserted without shuffling the ledger: their keys take a few megabytes.
+FEW_RECORDS = 100_000
 
 
 def decode_screened(feed: DataFrame) -> DataFrame:
     """Decode every screened record (copies included) into typed text fields.
 
     Adds malformed, the string fields (null unless a JSON string), amount
-    (JSON number or decimal text), timestamp_text, and private per-field kinds
-    and texts used by normalisation.
+    (JSON number or decimal text), timestamp_text, and private per-field kinds,
+    texts and the time used by normalisation.
     """
     def build(o: Column, k: dict[str, Column]) -> dict[str, Column]:
         text_fields = ("order_id", "user_id", "country_code", "product", "status", "reason")
         return {
             "malformed": o.isNull(),
             **{f: J.string_value(o, f, k[f]) for f in text_fields},
-            "amount": J.amount_value(o, "amount", k["amount"]),
+            "amount": F.col("_v_amount"),
             "timestamp_text": J.string_value(o, "timestamp", k["timestamp"]),
+            "_time": F.col("_v_time"),
             **{f"_t_{f}": J.text_value(o, f, k[f], F.col("value")) for f in text_fields},
             **{f"_k_{f}": k[f] for f in _FIELDS},
         }
 
-    return J.decode_once(feed, "value", _FIELDS, build)
+    def values(o: Column, k: dict[str, Column]) -> dict[str, Column]:
+        return {"_v_amount": J.amount_value(o, "amount", k["amount"]),
+                "_v_time": parse_iso(J.string_value(o, "timestamp", k["timestamp"]))}
+
+    return J.decode_once(feed, "value", _FIELDS, build, values)
 
 
 def _kind(f: str) -> Column:
@@ -52,7 +60,7 @@ def _kind(f: str) -> Column:
 def _problem(d: DataFrame) -> Column:
     amount_ok = (_kind("amount") == "absent") | J.is_finite(F.col("amount"))
     ts_ok = _kind("timestamp").isin("absent", "null") | (
-        (_kind("timestamp") == "STRING") & parse_iso(F.col("timestamp_text")).isNotNull())
+        (_kind("timestamp") == "STRING") & F.col("_time").isNotNull())
     return (
         F.when(F.col("malformed"), F.lit("not_json"))
         .when(_kind("order_id").isin("absent", "null"), F.lit("no_order_id"))
@@ -75,7 +83,7 @@ def _normalized_columns() -> list[Column]:
         F.coalesce(F.col("_t_status"), F.lit("UNKNOWN")).alias("status"),
         F.col("_t_reason").alias("reason"),
         F.when(_kind("timestamp").isin("absent", "null"), F.col("published_at"))
-        .otherwise(parse_iso(F.col("timestamp_text"))).alias("timestamp"),
+        .otherwise(F.col("_time")).alias("timestamp"),
     ]
 
 
@@ -105,7 +113,7 @@ def base_rows(stored_text: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("reason"), "timestamp")
 
 
-def upsert(base: DataFrame, records: DataFrame, version_col: str = "msg_offset") -> DataFrame:
+def upsert(base: DataFrame, records: DataFrame, version_col: str = "msg_offset", few: bool | None = None) -> DataFrame:
     """Latest row per order_id: the record with the greatest ``version_col`` replaces the base row.
 
     When the base has ``version_col`` too, a record replaces its row only if it
@@ -114,20 +122,32 @@ def upsert(base: DataFrame, records: DataFrame, version_col: str = "msg_offset")
 
     Only the incoming records are reduced per key (``max_by``, a partial
     aggregate, so a hot key is combined map-side). Base rows are kept by an
-    anti-join against the updated keys, so when a batch is small its key set
-    is broadcast at run time and the large ledger is never shuffled.
+    anti-join against the updated keys. The keys of a ``few`` records (counted
+    unless the caller knows) are broadcast, so the large ledger is not
+    shuffled. The keys of many would fill every task's memory: they are merged
+    with the ledger, and both uses of the reduced records share one shuffle.
     """
     versioned = version_col in base.columns
+    few = fits_broadcast(records, FEW_RECORDS) if few is None else few
     cols = [c for c in LEDGER_COLUMNS if c != "order_id"] + [version_col] * versioned
-    latest = records.groupBy("order_id").agg(
+    latest = records.where("order_id IS NOT NULL").groupBy("order_id").agg(
         F.max_by(F.struct(*cols), F.col(version_col).cast("long")).alias("_row"))
-    latest = latest.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    stored = base.select("order_id", *cols)
+    replaced = F.col("b.order_id") == F.col("l.order_id")
+    if versioned:
+        held, sent = F.col(f"b.{version_col}"), F.col(f"l._row.{version_col}")
+        outdated = replaced & (held >= sent)
+        replaced = replaced & (held.isNull() | (sent > held))
+    if few:
+        keys = F.broadcast(latest.alias("l"))
+    else:
+        # Asking for the whole row keeps this side equal to the other use of the records, which lets Spark share the shuffle.
+        keys, replaced = latest.alias("l").hint("merge"), replaced & F.col("l._row").isNotNull()
+    kept = stored.alias("b").join(keys, replaced, "left_anti")
     if versioned:
-        stored = base.select("order_id", F.col(version_col).alias("_stored"))
-        latest = latest.join(stored, "order_id", "left").where(
-            F.col("_stored").isNull() | (F.col(version_col) > F.col("_stored"))).drop("_stored")
-    kept = base.select("order_id", *cols).join(latest.select("order_id"), "order_id", "left_anti")
-    return kept.unionByName(latest)
+        newer = stored.where(F.col(version_col).isNotNull()).select("order_id", version_col)
+        latest = latest.alias("l").join(newer.alias("b"), outdated, "left_anti")
+    return kept.unionByName(latest.select("order_id", *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
 def upsert_orders(stored_text: DataFrame, feed: DataFrame, approved_only: bool = False) -> DataFrame:
@@ -135,7 +155,8 @@ def upsert_orders(stored_text: DataFrame, feed: DataFrame, approved_only: bool =
     records = normalize_records(feed, distinct=False)
     if approved_only:
         records = records.where(F.col("status") == "APPROVED")
-    return upsert(base_rows(stored_text), records)
+    # Messages are counted without decoding them.
+    return upsert(base_rows(stored_text), records, few=fits_broadcast(feed, FEW_RECORDS))
 
 
 def order_history(base: DataFrame, records: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ def _string_field_error(k: Column, name: str) -> Column:
     )
 
 
-def _amount_error(obj: Column, k: Column, strict: bool) -> Column:
+def _amount_error(obj: Column, k: Column, value: Column, strict: bool) -> Column:
     text = F.try_variant_get(obj, "$.amount", "string")
-    value = J.amount_value(obj, "amount", k)
     is_num = J.is_number_kind(k)
     err = F.when(k == "absent", _error("amount", "missing", "Field required"))
     if strict:
@@ -65,7 +64,7 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
     null; amount reads a JSON number or decimal text.
     """
     def build(o: Column, k: dict[str, Column]) -> dict[str, Column]:
-        cc = J.string_value(o, "country_code", k["country_code"])
+        cc, amount = J.string_value(o, "country_code", k["country_code"]), F.col("_amount")
         cc_err = (
             _string_field_error(k["country_code"], "country_code")
             .when(F.length(cc) < 2, _error("country_code", "string_too_short",
@@ -78,9 +77,8 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
             _string_field_error(k["user_id"], "user_id"),
             cc_err,
             _string_field_error(k["product"], "product"),
-            _amount_error(o, k["amount"], strict),
+            _amount_error(o, k["amount"], amount, strict),
         ))
-        amount = J.amount_value(o, "amount", k["amount"])
         amount_kind_ok = J.is_number_kind(k["amount"])
         if not strict:
             amount_kind_ok = amount_kind_ok | (k["amount"] == "STRING")
@@ -98,7 +96,10 @@ def decode_orders(raw: DataFrame, body_col: str = "body", strict: bool = False)
             "errors": errors,
         }
 
-    return J.decode_once(raw, body_col, (*ORDER_TEXT_FIELDS, "country_code", "amount"), build)
+    def values(o: Column, k: dict[str, Column]) -> dict[str, Column]:
+        return {"_amount": J.amount_value(o, "amount", k["amount"])}
+
+    return J.decode_once(raw, body_col, (*ORDER_TEXT_FIELDS, "country_code", "amount"), build, values)
 
 
 def validate_orders(intake: DataFrame, strict: bool = False) -> DataFrame:
