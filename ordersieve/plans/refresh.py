@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators import reports as RP
-from ordersieve.session import materialize
+from ordersieve.session import materialize, scratch_space
 from ordersieve.sources import snapshots as S
 
 log = logging.getLogger(__name__)
@@ -31,14 +31,21 @@ def compute_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_once(ledger: DataFrame, snapshot_root: str, version: int | None = None,
-                 ledger_version: int | None = None) -> DataFrame:
+                 ledger_version: int | None = None, computed: bool = False) -> DataFrame:
     """Compute the four reports from one ledger version and publish them; returns the manifest.
 
     ``ledger`` reads immutable files listed when it was created, so every
     report sees the same version without copying it. The three grouped reports
     come from one scan (grouping sets); only their small result is cached
     while the snapshots are written. Recent orders is a distributed top-k.
+
+    A ``computed`` ledger is not stored yet, such as the result of an upsert.
+    It is written once for all reports, and the copy is deleted afterwards.
     """
+    if computed:
+        with scratch_space(ledger.sparkSession):
+            copy = materialize(ledger.select(*RP.LEDGER_VIEW_COLUMNS), "ledger-to-report")
+            return refresh_once(copy, snapshot_root, version, ledger_version)
     aggregates = RP.dashboard_aggregates(ledger).persist()
     try:
         reports = RP.split_dashboard_aggregates(aggregates)

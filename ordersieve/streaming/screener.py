@@ -46,7 +46,7 @@ def start_screener(store: RunStore, intake_path: str, risk_list: RiskList, saved
             write_messages(sent, topic, transport="kafka", kafka_options=kafka_options)
         if ledger is not None:
             refresh_once(store.ledger(record), f"{store.root}/snapshots", version=record["run"] + 1,
-                         ledger_version=record["run"] + 1)
+                         ledger_version=record["run"] + 1, computed=bool(record["ledger_records"]))
 
     stream = read_message_stream(store.spark, intake_path, INTAKE_SCHEMA, max_files_per_trigger=max_files_per_trigger,
                                  kafka_options=kafka_options)
