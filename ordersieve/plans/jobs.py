@@ -118,7 +118,8 @@ def snapshot_history(spark: SparkSession, d: str, ends: tuple[str, ...] = INSTAL
         part = feed if start is None else feed.where(F.col("published_at") >= start)
         part = part if end is None else part.where(F.col("published_at") < end)
         store.write_batch(LG.normalize_records(part, distinct=False), batch)
-        RF.refresh_once(store.after_batch(batch), f"{work}/snapshots", version=batch + 2, ledger_version=batch + 1)
+        RF.refresh_once(store.after_batch(batch), f"{work}/snapshots", version=batch + 2, ledger_version=batch + 1,
+                        computed=True)
     return SN.snapshot_history(spark, f"{work}/snapshots")
 
 
@@ -347,7 +348,7 @@ def drain_and_refresh(spark: SparkSession, d: str) -> DataFrame:
     base = LG.base_rows(TB.stored_ledger(spark, d))
 
     def refresh(ledger: DataFrame, batch_id: int) -> None:
-        RF.refresh_once(ledger, f"{work}/snapshots", version=int(batch_id) + 1)
+        RF.refresh_once(ledger, f"{work}/snapshots", version=int(batch_id) + 1, computed=True)
 
     final = DR.drain_to_ledger(spark, TB.table_path(d, "screened_feed"), base, work, after_batch=refresh)
     return RP.approved_revenue_by_country(final)
