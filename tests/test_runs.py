@@ -12,6 +12,7 @@ from ordersieve.operators import screening as SC
 from ordersieve.operators import validation as V
 from ordersieve.operators import velocity as VE
 from ordersieve.plans import jobs
+from ordersieve.plans.refresh import refresh_once
 from ordersieve.plans.replay import replay_orders
 from ordersieve.session import materialize, scratch_space, work_root
 from ordersieve.sources import snapshots as SN
@@ -150,3 +151,24 @@ def test_replay_answers_every_accepted_record(spark, tmp_path):
                    (2, 0): (topic, "CR", "HIGH_VELOCITY"), (2, 1): (topic, "PA", "RISK_COUNTRY")}
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
     assert {(r.partition, r.offset) for r in spark.read.parquet(str(tmp_path / "q")).collect()} == {(1, 1), (0, 2)}
+
+
+def test_a_large_run_is_folded_into_the_ledger(spark, parts, tmp_path):
+    store = RunStore(spark, str(tmp_path / "work"))
+    _screen_all(spark, store, parts[:1])
+    record = store.record(0)
+    assert record["ledger_records"] == []
+    assert sorted(r.order_id for r in store.ledger(record).collect()) == ["o1", "o2", "o3", "old", "stored"]
+
+
+def test_a_refresh_computes_an_upserted_ledger_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    ledger = spark.createDataFrame([(f"o{i}", "u", "CR", "CPU", 1.0, "APPROVED", None, at(i)) for i in range(3)], LG.LEDGER_SCHEMA)
+    refresh_once(ledger.mapInPandas(counted, LG.LEDGER_SCHEMA), str(tmp_path / "snapshots"), computed=True)
+    assert read.value == 3
