@@ -3,7 +3,9 @@
 Orders are dealt to buckets by their order_id. An upsert reads and rewrites only
 the buckets that hold changed orders; all others keep their files. What changed
 also updates the report totals, and each bucket keeps its latest orders beside it,
-so a refresh of the reports does not read the ledger.
+so a refresh of the reports does not read the ledger. A bucket's rows are shuffled
+once: rows that an upsert replaces are written beside the new ones, marked as such,
+so that the totals can take them back. The next upsert of the bucket drops them.
 
 Everything an upsert writes goes to a folder of its own. A small record then
 commits the version: it names the folder that each bucket is in, the totals and what changed in them. A cut-off upsert has no record and nobody reads
@@ -25,6 +27,8 @@ from ordersieve.session import materialize, scratch_space
 from ordersieve.sources.streams import list_files, read_text, write_text_once
 
 ROW_SCHEMA = f"{LEDGER_SCHEMA}, msg_offset bigint"
+#: A ``replaced`` row is no longer in the ledger; ``since`` is the day from which the order's new rows stand.
+STORED_SCHEMA = f"{ROW_SCHEMA}, replaced boolean, since date"
 CHANGES_SCHEMA = "day date, snapshot string, name string, before double, after double"
 #: Latest orders that each bucket keeps: as many as the report shows.
 RECENT = 10
@@ -61,9 +65,12 @@ class BucketedLedger:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
 
+    def _stored(self, record: dict, buckets: set[int] | None = None, part: str = "ledger") -> DataFrame:
+        return self._read(STORED_SCHEMA, [f"{folder}/{part}/bucket={b}" for folder, held in record["buckets"].items()
+                                          for b in held if buckets is None or b in buckets])
+
     def _rows(self, record: dict, buckets: set[int] | None = None, part: str = "ledger") -> DataFrame:
-        return self._read(ROW_SCHEMA, [f"{folder}/{part}/bucket={b}" for folder, held in record["buckets"].items()
-                                       for b in held if buckets is None or b in buckets])
+        return self._stored(record, buckets, part).where("replaced IS NOT TRUE").drop("replaced", "since")
 
     def ledger(self, record: dict | None = None) -> DataFrame:
         """The ledger as a version holds it, the latest by default."""
@@ -84,8 +91,12 @@ class BucketedLedger:
         return self._read(CHANGES_SCHEMA, [r["changes"] for r in records if r["changes"]])
 
     def _write_buckets(self, rows: DataFrame, own: str, buckets: set[int]) -> None:
-        (rows.withColumn("bucket", self._bucket()).repartition("bucket").sortWithinPartitions("bucket", "order_id")
-         .write.partitionBy("bucket").parquet(f"{self.root}/{own}/ledger"))
+        """Write whole buckets; a ``new`` row, with the day ``since`` which it counts, replaces the others of its order."""
+        same_order = Window.partitionBy("bucket", "order_id")
+        replaced = F.col("order_id").isNotNull() & ~F.col("new") & F.bool_or("new").over(same_order)
+        (rows.withColumn("bucket", self._bucket()).repartition("bucket")
+         .withColumns({"replaced": replaced, "since": F.min("since").over(same_order)}).drop("new")
+         .sortWithinPartitions("bucket", "order_id").write.partitionBy("bucket").parquet(f"{self.root}/{own}/ledger"))
         written = self._rows({"buckets": {own: sorted(buckets)}}).withColumn("bucket", self._bucket())
         newest = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("timestamp"), F.desc("order_id"))
         (written.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= RECENT).drop("_n")
@@ -105,7 +116,7 @@ class BucketedLedger:
             return done
         own = f"data/0-{uuid.uuid4().hex[:12]}"
         held = self._buckets_of(rows)
-        self._write_buckets(rows.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("msg_offset")), own, held)
+        self._write_buckets(_unchanged(rows.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("msg_offset"))), own, held)
         record = {"version": 0, "buckets": {own: sorted(held)}, "totals": f"{own}/totals", "changes": None}
         T.totals_of(self._rows(record).withColumn("sign", F.lit(1))).write.parquet(f"{self.root}/{own}/totals")
         return self._commit(0, record)
@@ -132,11 +143,9 @@ class BucketedLedger:
             if not changed:
                 return self._commit(version, before | {"version": version, "changes": None})
 
-            last = states.where("until IS NULL").select("order_id", *columns)
-            stored = self._rows(before, changed)
-            self._write_buckets(stored.select("order_id", *columns).join(last, "order_id", "left_anti").unionByName(last),
-                                own, changed)
-            replaced = stored.join(states.groupBy("order_id").agg(F.min("day").alias("day")), "order_id")
+            last = states.where("until IS NULL").select("order_id", *columns, "since", F.lit(True).alias("new"))
+            self._write_buckets(_unchanged(self._rows(before, changed)).unionByName(last), own, changed)
+            replaced = self._stored({"buckets": {own: sorted(changed)}}).where("replaced").withColumn("day", F.col("since"))
             groups = ("day", "country_code", "product", "status", "amount")
             moves = (states.select(*groups, F.lit(1).alias("sign"))
                      .unionByName(states.where("until IS NOT NULL").withColumn("day", F.col("until")).select(*groups, F.lit(-1).alias("sign")))
@@ -150,12 +159,20 @@ class BucketedLedger:
                 "totals": f"{own}/totals", "changes": f"{own}/changes"})
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"since": F.lit(None).cast("date"), "new": F.lit(False)})
+
+
 def _new_states(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records that replaced an order's row, with the day ``until`` which they stood (null for the last)."""
+    """The records that replaced an order's row, with the day ``until`` which they stood (null for the last).
+
+    ``since`` is the day of the order's first one.
+    """
     days = Window.partitionBy("order_id").orderBy("day")
-    known = stored.groupBy("order_id").agg(F.max("msg_offset").alias("_stored"))
+    # Rows of the first ledger have no offset and are older than any record.
+    known = stored.where("msg_offset IS NOT NULL").groupBy("order_id").agg(F.max("msg_offset").alias("_stored"))
     earlier = F.max("msg_offset").over(days.rowsBetween(Window.unboundedPreceding, -1))
     newest = F.greatest(F.col("_stored"), F.col("_earlier"))
     return (sent.withColumn("_earlier", earlier).join(known, "order_id", "left")
             .where(newest.isNull() | (F.col("msg_offset") > newest)).drop("_stored", "_earlier")
-            .withColumn("until", F.lead("day").over(days)))
+            .withColumns({"until": F.lead("day").over(days), "since": F.min("day").over(Window.partitionBy("order_id"))}))

@@ -115,3 +115,29 @@ def test_an_empty_ledger_and_a_stopped_upsert(spark, tmp_path):
     assert rows_of(store.changes().collect()) == rows_of(
         [(date(2024, 1, 1), s, n, None, 1.0) for s, n in (("analytics_by_country", "CR"), ("analytics_by_status", "APPROVED"),
                                                           ("analytics_by_product", "p"))])
+
+
+def test_stored_rows_are_shuffled_once_by_an_upsert(spark, tmp_path, monkeypatch):
+    rows = [(f"o{i % 150}", "u", "CR", "p", 1.0 * i, "APPROVED", None, at(i)) for i in range(200)]
+    store = _store(spark, tmp_path, rows)
+    plans, write = [], store._write_buckets
+
+    def watched(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *where)
+
+    monkeypatch.setattr(store, "_write_buckets", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as with more changed orders than fit a broadcast
+    try:
+        sent = [(i, date(2024, 1, 1 + i % 2), f"o{i}", "u", "US", "p", 2.0, "APPROVED", "OK", at(0)) for i in range(100)]
+        store.upsert(1, spark.createDataFrame(sent, RECORD))
+        store.upsert(2, spark.createDataFrame([(100, date(2024, 1, 3), "o7", "u", "PA", "p", 3.0, "APPROVED", "OK", at(0))], RECORD))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and not any("Exchange" in plan or "Join" in plan for plan in plans)
+    # Orders stored twice are replaced whole, and each replaced row leaves the totals once.
+    expected = [r for r in rows if int(r[0][1:]) >= 100] + [r[2:] for r in sent if r[2] != "o7"] + [("o7", "u", "PA", "p", 3.0, "APPROVED", "OK", at(0))]
+    assert rows_of(store.ledger().collect()) == rows_of(expected)
+    revenue = {r.country_code: r.total_revenue for r in store.reports()["analytics_by_country"].collect()}
+    assert revenue == {"CR": sum(r[4] for r in rows if int(r[0][1:]) >= 100), "US": 198.0, "PA": 3.0}
