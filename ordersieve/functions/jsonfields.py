@@ -22,7 +22,12 @@ NON_FINITE_TEXT = r"(?i)^[+-]?(inf|infinity|nan)$"
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse_object(text: Column) -> Column:
+def in_brackets(text: Column) -> Column:
+    """VARIANT of ``[text]``, the form in which ``object_alone`` takes a text."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def object_alone(text: Column, as_element: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
     ``try_parse_json`` stops after the first complete value and ignores what
@@ -32,7 +37,6 @@ def parse_object(text: Column) -> Column:
     ``]`` after the object breaks.
     """
     starts = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     alone = F.try_variant_get(as_element, "$[1]", "variant").isNull()
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     whole = ~F.contains(text, F.lit("]")) | as_member.isNotNull()
@@ -46,12 +50,8 @@ def field(obj: Column, name: str) -> Column:
 
 def kind(obj: Column, name: str) -> Column:
     """'absent', 'null', or the variant type name (STRING, BIGINT, DECIMAL(p,s), ...)."""
-    v = field(obj, name)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .otherwise(F.schema_of_variant(v))
-    )
+    # A JSON null has the type VOID. Inside the type of an object or array the word is of no account.
+    return F.coalesce(F.replace(F.schema_of_variant(field(obj, name)), F.lit("VOID"), F.lit("null")), F.lit("absent"))
 
 
 def is_number_kind(k: Column) -> Column:
@@ -111,7 +111,10 @@ def decode_once(raw: DataFrame, text_col: str, fields: tuple[str, ...],
     What several of them refer to and is slow to read, such as a number or a
     time, belongs in ``values``: it is computed once per row in the same way.
     """
-    parsed = raw.select(*raw.columns, F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias("_obj")))))
+    # A column of its own, since the check and the object both read it.
+    bracketed = raw.withColumn("_in_brackets", in_brackets(F.col(text_col)))
+    whole = object_alone(F.col(text_col), F.col("_in_brackets"))
+    parsed = bracketed.select(*raw.columns, F.inline(F.array(F.struct(whole.alias("_obj")))))
     kinds = F.struct(*[kind(F.col("_obj"), f).alias(f"_k_{f}") for f in fields])
     typed = parsed.select(*raw.columns, "_obj", F.inline(F.array(kinds)))
     found = {f: F.col(f"_k_{f}") for f in fields}

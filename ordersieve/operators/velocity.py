@@ -7,8 +7,8 @@ as HIGH_VELOCITY without changing the state. An order with ``t - anchor >= W``
 opens a new window. Blocked orders never extend a window.
 
 Each anchor depends on the previous one, so no SQL window frame computes it.
-The rule runs as a sequential scan inside Arrow-batched ``mapInPandas`` tasks
-over data hash-partitioned by user and sorted. A user with more orders than
+The rule runs as a sequential scan inside ``mapInArrow`` tasks over data
+hash-partitioned by user and sorted. A user with more orders than
 ``hot_user_rows`` (one bot may hold a large share of all orders) is cut into
 chunks of roughly that many orders (range partitioning on user and order, so
 chunk sizes follow counts, not time) and no task holds the whole user:
@@ -25,12 +25,14 @@ user's first chunk. The result is identical to one sequential scan per user.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,42 +196,41 @@ def _compose_fn(max_orders: int):
     return compose
 
 
-def _scan_fn(window_us: int, max_orders: int, out_cols: list[str]):
-    def scan(batches):
-        cur, has, anchor, count = None, False, 0, 0
-        for pdf in batches:
-            users = pdf["user_id"].tolist()
-            buckets = pdf["_bucket"].tolist()
-            virt = pdf["_virtual"].tolist()
-            va = pdf["_v_anchor"].tolist()
-            vc = pdf["_v_count"].tolist()
-            ts = pdf["_t"].tolist()
-            n = len(users)
-            out_a = [0] * n
-            out_c = [0] * n
-            out_v = [None] * n
-            for i in range(n):
-                key = (users[i], buckets[i])
-                if key != cur:
-                    cur, has = key, False
-                if virt[i]:
-                    has, anchor, count = True, int(va[i]), int(vc[i])
-                    continue
-                t = ts[i]
-                if not has or t - anchor >= window_us:
+def _scan_fn(window_us: int, max_orders: int, columns: list[str]):
+    """The rule over sorted rows. Only its own columns become Python values; the others pass through as they are."""
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, has, anchor, count = None, False, 0, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            users, buckets = batch.column("user_id"), batch.column("_bucket").to_numpy()
+            codes = users.dictionary_encode("encode").indices.to_numpy()
+            first = np.ones(len(codes), dtype=bool)
+            first[1:] = (codes[1:] != codes[:-1]) | (buckets[1:] != buckets[:-1])
+            first[0] = (users[0].as_py(), buckets[0]) != last
+            last = (users[-1].as_py(), buckets[-1])
+            anchors, counts, blocked = [], [], []
+            state = (batch.column(c).to_numpy(zero_copy_only=False).tolist() for c in ("_virtual", "_v_anchor", "_v_count", "_t"))
+            for new, virtual, v_anchor, v_count, t in zip(first.tolist(), *state):
+                over = False
+                if new:
+                    has = False
+                if virtual:
+                    has, anchor, count = True, v_anchor, v_count
+                elif not has or t - anchor >= window_us:
                     has, anchor, count = True, t, 1
-                    out_v[i] = OK
                 elif count < max_orders:
                     count += 1
-                    out_v[i] = OK
                 else:
-                    out_v[i] = HIGH_VELOCITY
-                out_a[i] = anchor
-                out_c[i] = count
-            res = pdf.assign(_anchor_us=out_a, _count=out_c, _verdict=out_v)
-            res = res[~res["_virtual"].astype(bool)]
-            if len(res):
-                yield res[out_cols]
+                    over = True
+                anchors.append(anchor)
+                counts.append(count)
+                blocked.append(over)
+            # An order without a time has no anchor: from_pandas reads NaN as null.
+            judged = pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(anchors, pa.int64(), from_pandas=True), pa.array(counts, pa.int64()),
+                 pc.if_else(pa.array(blocked), HIGH_VELOCITY, OK)], [*columns, "_anchor_us", "_count", "_verdict"])
+            yield judged.filter(pc.invert(batch.column("_virtual")))
     return scan
 
 
@@ -305,22 +306,20 @@ def anchored_velocity(orders: DataFrame, cfg: ScreeningConfig = DEFAULT_SCREENIN
         entries = saved_df.select(*cold_cols)
 
     real = keyed.withColumns({
-        "_virtual": F.lit(False), "_v_anchor": F.lit(None).cast("long"), "_v_count": F.lit(None).cast("long")})
-    # Whole numbers stay free of nulls: pandas would turn the column into floats and change large ids.
+        "_virtual": F.lit(False), "_v_anchor": F.lit(0).cast("long"), "_v_count": F.lit(0).cast("long")})
+    # Whole numbers stay free of nulls: numpy would turn the column into floats.
     virtual = entries.withColumn("_virtual", F.lit(True)).withColumns(
         {f.name: F.lit(0).cast(f.dataType) for f in real.schema.fields
          if isinstance(f.dataType, T.IntegralType) and f.name not in entries.columns})
     stream = real.unionByName(virtual, allowMissingColumns=True)
 
-    out_fields = [T.StructField(f.name, f.dataType, True) for f in real.schema.fields]
-    out_schema = T.StructType(out_fields + [
+    out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in orders.schema.fields] + [
         T.StructField("_anchor_us", T.LongType()), T.StructField("_count", T.LongType()),
         T.StructField("_verdict", T.StringType())])
-    out_cols = [f.name for f in out_schema.fields]
     sort_spec = ["user_id", "_bucket", F.col("_virtual").desc()] + sort_cols
     scanned = (stream.repartition("user_id", "_bucket")
                .sortWithinPartitions(*sort_spec)
-               .mapInPandas(_scan_fn(W, M, out_cols), out_schema))
+               .mapInArrow(_scan_fn(W, M, orders.columns), out_schema))
     return scanned.select(
         *orders.columns,
         F.timestamp_micros("_anchor_us").alias("anchor"),

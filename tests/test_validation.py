@@ -169,3 +169,10 @@ def test_random_bodies_follow_the_rules(spark):
     accepted = {r.request_id for r in V.validate_orders(df).collect()}
     assert accepted == {i for i, b in enumerate(bodies) if not B.order_errors(b)}
     assert 10 < len(accepted) < 390
+
+
+def test_message_is_parsed_once(spark):
+    messages = spark.range(3).selectExpr("id AS request_id", "CAST(id AS STRING) AS body")
+    plan = V.decode_orders(messages)._jdf.queryExecution().optimizedPlan().toString()
+    # The other parse is for text that has a closing bracket.
+    assert plan.count("parseJson(concat([") == 1
